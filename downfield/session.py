@@ -1,0 +1,41 @@
+"""Creating a Spark session, and the few things the library needs from a running one."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# No result depends on these, so any other session works as well.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_MAX_CONCURRENT_JOBS = 8
+
+
+def session_builder(app_name: str = "downfield") -> SparkSession.Builder:
+    """A session builder with the recommended settings; sizing is left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in running]

@@ -1,0 +1,86 @@
+"""Paths on whichever file system the cluster uses, reached through Hadoop's client."""
+
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_FINISHED_MARKER = "_SUCCESS"
+_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below `folder`, which may be a URI."""
+    return posixpath.join(folder, *names)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which is the same however the path was spelled."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job wrote the folder to the end."""
+    return exists(spark, join(folder, _FINISHED_MARKER))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating missing folders."""
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, but nothing that Spark did not write."""
+    foreign = [
+        name
+        for name in entries(rows.sparkSession, path)
+        if not name.startswith(_SPARK_OUTPUT_PREFIXES)
+    ]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
+    return rows.write.mode("overwrite").option("path", str(path))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet in place of earlier output, and return the stored table."""
+    replacing_writer(rows, path).format("parquet").save()
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -1,0 +1,26 @@
+"""Tables made from Python values: fitted coefficients, lists of rules, or no rows at all."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """A table of the given rows.
+
+    It travels as Arrow, so the optimiser knows its exact size and no Python worker is needed to
+    read it.
+    """
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, which the optimiser removes from the joins and unions it enters."""
+    return spark.createDataFrame([], schema).limit(0)

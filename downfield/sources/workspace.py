@@ -1,0 +1,66 @@
+"""The library's place in the folder that all machines of the cluster share.
+
+The cluster names that folder in `spark.checkpoint.dir`. Intermediate tables go there, so they
+outlive any executor, and so does the output of a job that was not told where to put it.
+"""
+
+import functools
+import hashlib
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from downfield.sources import files
+
+log = logging.getLogger(__name__)
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="downfield-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The library's root in the shared folder. Only a local session may leave it unnamed."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return files.join(folder, "downfield")
+    if context.master == "local" or context.master.startswith("local["):
+        return _single_machine_folder()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def job_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """Where a job keeps its output: the chosen folder, or else a new one for this run."""
+    folder = chosen or files.join(shared_folder(spark), "output", f"{job}-{uuid.uuid4().hex}")
+    log.info("%s keeps its output in %s", job, folder)
+    return str(folder)
+
+
+def snapshot_folder(spark: SparkSession, data_dir: str, chosen: str | None = None) -> str:
+    """Where snapshots of `data_dir` lie: the chosen folder, or else one that every run finds."""
+    if chosen:
+        return str(chosen)
+    digest = hashlib.sha256(files.qualified(spark, data_dir).encode()).hexdigest()
+    return files.join(shared_folder(spark), "snapshots", digest[:16])
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the application ends."""
+    folder = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several readers, and cut their lineage.
+
+    Unlike a cache, the written table survives the loss of executors, and unlike a checkpoint it
+    lets every reader skip the columns and row groups it does not need.
+    """
+    return files.write_table(rows, scratch_folder(rows.sparkSession))
