@@ -8,15 +8,20 @@ pay no attention to scale, which makes them a second opinion that the tests hold
 import re
 from importlib import resources
 
-_PACKAGES = ("downfield.plans", "downfield.streaming")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_STATEMENTS = {
+    file.name.removesuffix(".sql"): file
+    for package in ("downfield.plans", "downfield.streaming")
+    for file in (resources.files(package) / "sql").iterdir()
+}
+
+
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _STATEMENTS
 
 
 def sql_definition(name: str) -> str:
     """The statement of that name, with all that it includes filled in."""
-    for package in _PACKAGES:
-        statement = resources.files(package) / "sql" / f"{name}.sql"
-        if statement.is_file():
-            text = statement.read_text(encoding="utf-8")
-            return _INCLUDE.sub(lambda included: sql_definition(included[1]), text)
-    raise KeyError(f"There is no SQL definition named {name}")
+    text = _STATEMENTS[name].read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda included: sql_definition(included[1]), text)
