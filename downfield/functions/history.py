@@ -1,7 +1,7 @@
 """What a player's neighbouring games say about a game.
 
-Every function takes the window that runs over one player's games in order of play. Neighbours are
-rows, not calendar weeks: they reach across byes, injuries and seasons.
+`career` is the window that runs over one player's games in order of play. Neighbours are rows, not
+calendar weeks: they reach across byes, injuries and seasons.
 """
 
 from collections.abc import Collection, Iterable
@@ -10,6 +10,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from downfield.columns import LABEL, MOMENTUM, POINTS
+from downfield.functions.numeric import mean_of_known
 
 # Stats carried over from the previous game, in the order of the feature table.
 LAGGED_STATS = (
@@ -66,17 +67,38 @@ def lag_columns(available: Collection[str], career: WindowSpec) -> dict[str, Col
     }
 
 
-def rolling_columns(available: Collection[str], career: WindowSpec) -> dict[str, Column]:
-    """Trailing means of each available stat, and momentum: the last score against the short mean.
+def recent_values(available: Collection[str], career: WindowSpec) -> dict[str, Column]:
+    """Each available averaged stat in each of the previous games, as input to `rolling_columns`.
+
+    Spark evaluates a sliding frame anew for every row. Fetching the values once and averaging them
+    in generated code gives the same means in less than half the time.
+    """
+    return {
+        _games_ago(stat, back): F.lag(stat, back).over(career)
+        for stat in AVERAGED_STATS
+        if stat in available
+        for back in range(1, LONG_SPAN + 1)
+    }
+
+
+def rolling_columns(available: Collection[str]) -> dict[str, Column]:
+    """Trailing means of the `recent_values`, and momentum: the last score against the short mean.
 
     A null uses up its place in the span, and a single known value is enough for a mean.
     """
-    frames = {span: previous_games(career, span) for span in SPANS}
+
+    def trailing_mean(stat: str, span: int) -> Column:
+        return mean_of_known([_games_ago(stat, back) for back in range(span, 0, -1)])
+
     columns = {
-        name: F.avg(stat).over(frames[span])
+        name: trailing_mean(stat, span)
         for name, (stat, span) in ROLLING_FEATURES.items()
         if stat in available
     }
     if POINTS in available:
-        columns[MOMENTUM] = F.lag(POINTS).over(career) - F.avg(POINTS).over(frames[SHORT_SPAN])
+        columns[MOMENTUM] = F.col(_games_ago(POINTS, 1)) - trailing_mean(POINTS, SHORT_SPAN)
     return columns
+
+
+def _games_ago(stat: str, back: int) -> str:
+    return f"_{stat}_{back}_ago"

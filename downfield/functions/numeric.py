@@ -4,7 +4,7 @@ These expressions are assembled as SQL text: the Column API makes several calls
 every operator, which adds up to a noticeable wait over forty features.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,13 @@ def missing_flags(names: Iterable[str]) -> Column:
     return F.expr(f"array({flags})")
 
 
+def mean_of_known(names: Sequence[str]) -> Column:
+    """The mean of those of the columns that are not null; null if all are."""
+    total = " + ".join(f"coalesce(double({_quoted(name)}), 0D)" for name in names)
+    count = " + ".join(f"int({_quoted(name)} IS NOT NULL)" for name in names)
+    return F.expr(f"try_divide({total}, {count})")
+
+
 def standardised(name: str, mean: float, scale: float) -> Column:
     """The column's distance from `mean`, in units of `scale`."""
     return F.expr(f"({_quoted(name)} - {_literal(mean)}) / {_literal(scale)}")

@@ -68,14 +68,24 @@ def add_label(games: DataFrame) -> DataFrame:
 
 def add_lags(games: DataFrame) -> DataFrame:
     """Add the previous game's points and usage, for the stats that the table has."""
-    played = careers(games, reach=1)
-    return played.with_columns(history.lag_columns(games.columns, played.window())).rows()
+    return with_lags(careers(games, reach=1)).rows()
 
 
 def add_rolling_means(games: DataFrame) -> DataFrame:
     """Add trailing means and momentum, for the stats that the table has."""
-    played = careers(games, reach=history.LONG_SPAN)
-    return played.with_columns(history.rolling_columns(games.columns, played.window())).rows()
+    return with_rolling_means(careers(games, reach=history.LONG_SPAN)).rows()
+
+
+def with_lags(played: Sequences) -> Sequences:
+    """`add_lags` as one of several steps that share the careers' shuffle and sort."""
+    return played.with_columns(history.lag_columns(played.frame.columns, played.window()))
+
+
+def with_rolling_means(played: Sequences) -> Sequences:
+    """`add_rolling_means` as one of several steps that share the careers' shuffle and sort."""
+    stats = played.frame.columns
+    recent = history.recent_values(stats, played.window())
+    return played.with_columns(recent).with_columns(history.rolling_columns(stats)).without(*recent)
 
 
 def drop_unlabelled(games: DataFrame) -> DataFrame:

@@ -21,7 +21,13 @@ from downfield.columns import (
 )
 from downfield.functions import history
 from downfield.functions.scoring import POINT_VALUES
-from downfield.operators.careers import careers, keep_full_seasons, player_column
+from downfield.operators.careers import (
+    careers,
+    keep_full_seasons,
+    player_column,
+    with_lags,
+    with_rolling_means,
+)
 from downfield.operators.enrich import add_game_context, add_opportunity, add_position
 from downfield.operators.lines import RECEIVER, drop_return_only, keep_positions, score
 from downfield.operators.sequences import Sequences
@@ -97,9 +103,7 @@ def labelled_careers(
 
 def with_history(played: Sequences) -> DataFrame:
     """The games of the careers, with lags, trailing means and momentum."""
-    stats, career = played.frame.columns, played.window()
-    columns = history.lag_columns(stats, career) | history.rolling_columns(stats, career)
-    return played.with_columns(columns).rows()
+    return with_rolling_means(with_lags(played)).rows()
 
 
 def keep_model_columns(

@@ -14,7 +14,6 @@ completed with the totals of the earlier slices. Results are exact wherever the
 chain of windows and filters still takes a single shuffle.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -35,6 +34,7 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
+_PASSED = "_marks_passed"
 _TIE_BREAK = "_tie_break"
 _UNCUT = -1
 
@@ -209,41 +209,44 @@ def _cuts_among(
         candidates.frame.groupBy(*landmarks.keys, F.floor(number / spacing))
         .agg(F.min(F.array(start, position, end)).alias("marks"))
         .withColumn("key_hash", F.xxhash64(*landmarks.keys))
-        .withColumn("marks_json", F.to_json("marks", _EXACT_JSON))
+        .withColumn("marks_json", F.transform("marks", lambda mark: F.to_json(mark, _EXACT_JSON)))
     )
 
 
 def _cut(whole: Sequences, cuts: Sequence[Row]) -> Sequences:
     """Give every row its slice, and a borrowed copy of it to the slice across a nearby cut."""
-    names = [*whole.keys, *whole.order]
-    marks = F.flatten(
-        F.from_json(
-            F.lit(f"[{','.join(cut.marks_json for cut in cuts)}]"),
-            ArrayType(ArrayType(whole.frame.select(*names).schema)),
-            _EXACT_JSON,
-        )
+    counted = _count_marks_passed(
+        whole.frame,
+        [*whole.keys, *whole.order],
+        [mark for cut in cuts for mark in cut.marks_json],
+        F.xxhash64(*whole.keys).isin(sorted({cut.key_hash for cut in cuts})),
     )
-    is_cut = F.xxhash64(*whole.keys).isin(sorted({cut.key_hash for cut in cuts}))
-    passed = F.when(is_cut, _count_up_to(F.struct(*names), marks, 3 * len(cuts)))
 
     # Of a cut's three marks, the first adds the next slice to those that hold a row, the second
     # makes that slice the owner, and the third drops the previous slice.
-    first, own, last = (F.expr(f"int((_passed + {ahead}) div 3)") for ahead in range(3))
+    first, own, last = (F.expr(f"int(({_PASSED} + {ahead}) div 3)") for ahead in range(3))
     holders = F.coalesce(F.sequence(first, last), F.array(F.lit(_UNCUT)))
     frame = (
-        whole.frame.withColumn("_passed", passed)
-        .withColumn(_SLICE, F.explode(holders))
+        counted.withColumn(_SLICE, F.explode(holders))
         .withColumn(_BORROWED, F.col(_SLICE) != F.coalesce(own, F.lit(_UNCUT)))
-        .drop("_passed")
+        .drop(_PASSED)
     )
     return replace(whole, frame=frame, is_sliced=True)
 
 
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = [2**power for power in range(int(math.log2(length)), -1, -1)]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+def _count_marks_passed(
+    rows: DataFrame, position: Sequence[str], marks: Sequence[str], is_cut: Column
+) -> DataFrame:
+    """Add how many of the sorted marks lie at or before each row; null unless `is_cut`.
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search that settles one bit of the count per step. Unrolled like this, it runs
+    as generated code, about ten times faster than a loop in a higher-order function.
+    """
+    marks_type, passed = ArrayType(rows.select(*position).schema), F.col(_PASSED)
+    rows = rows.withColumn(_PASSED, F.when(is_cut, 0))
+    for bit in reversed(range(len(marks).bit_length())):
+        pivots = ",".join(marks[2**bit - 1 :: 2 ** (bit + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), marks_type, _EXACT_JSON), passed)
+        is_beyond = F.when(pivot <= F.struct(*position), 1).otherwise(0)
+        rows = rows.withColumn(_PASSED, 2 * passed + is_beyond)
+    return rows
