@@ -55,9 +55,14 @@ def label_column(career: WindowSpec) -> dict[str, Column]:
     return {LABEL: F.lead(POINTS).over(career)}
 
 
+def of_next_game(name: str) -> str:
+    """What a column is called once it has been copied from the next game."""
+    return f"next_{name}"
+
+
 def next_game_columns(names: Iterable[str], career: WindowSpec) -> dict[str, Column]:
     """`next_<name>` for each name: its value in the game that supplies the label."""
-    return {f"next_{name}": F.lead(name).over(career) for name in names}
+    return {of_next_game(name): F.lead(name).over(career) for name in names}
 
 
 def lag_columns(available: Collection[str], career: WindowSpec) -> dict[str, Column]:

@@ -1,7 +1,5 @@
 """Models that MLlib trains: boosted trees for points, and the chance of a big game."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -38,16 +36,17 @@ def train_boosted_trees(
     return Pipeline(stages=[_assembler(train), boosting]).fit(train)
 
 
-def learn_probability(train: DataFrame, outcome: str, penalty: float = 0.003) -> Column:
+def learn_probability(train: DataFrame, outcome: str, penalty: float = 0.01) -> Column:
     """Fit a logistic regression of a boolean column, and return its formula for the probability.
 
     The intercept is unpenalised, so the mean probability matches the outcome's rate in `train`.
     """
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col(outcome).cast("double").alias("label", metadata=two_classes)
-    logistic = LogisticRegression(family="binomial", regParam=penalty, tol=1e-5)
-    fitted = logistic.fit(_assembler(train).transform(train).select("features", label))
-    if math.isinf(fitted.intercept):
-        return F.lit(float(fitted.intercept > 0))
+    examples = _assembler(train).transform(train).select("features", label)
+    (rate,) = examples.agg(F.avg("label")).first()
+    if rate in (0, 1):
+        return F.lit(rate)
+    fitted = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4).fit(examples)
     log_odds = weighted_sum(feature_names(train), fitted.coefficients.toArray(), fitted.intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -1,5 +1,6 @@
 """Audits of the raw tables and of what the feature build makes of them."""
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,7 @@ def dataset_shape(
 
 def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead the labels really lie, and how often they come from a later split."""
-    games = MODELLING.careers(Sources(spark, data_dir), ["season", "week"]).rows()
+    games = replace(MODELLING, from_next_game=["season", "week"]).careers(Sources(spark, data_dir))
     seasons_ahead = F.col("next_season") - F.col("season")
     weeks_ahead = F.col("next_week") - F.col("week")
     gap = (
@@ -106,11 +107,13 @@ def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(weeks_ahead == 1, "next_week")
         .otherwise("same_week")
     )
-    return games.groupBy(
-        split_of("season").alias("split"),
-        split_of("next_season").alias("label_split"),
-        gap.alias("gap"),
-    ).agg(F.count("*").alias("row_count"), F.avg(LABEL).alias("mean_label"))
+    kinds = {"split": split_of("season"), "label_split": split_of("next_season"), "gap": gap}
+    return (
+        games.rows()
+        .withColumns(kinds)
+        .groupBy(*kinds)
+        .agg(F.count("*").alias("row_count"), F.avg(LABEL).alias("mean_label"))
+    )
 
 
 def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.functions.history import of_next_game
 from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.feature_table import (
     complete_features,
@@ -39,6 +40,7 @@ class Build:
         min_games: Labelled games that a player needs in a season for it to count; 0 for none.
         with_opportunity: Whether to add expected-production metrics, if that source is there.
         keep_unlabelled: Whether games without a label stay, such as each player's newest.
+        from_next_game: Columns to copy, as `next_<name>`, from the game that supplies the label.
         lines_table: The table of box scores.
     """
 
@@ -47,9 +49,10 @@ class Build:
     min_games: int | None = DEFAULT_MIN_GAMES
     with_opportunity: bool = False
     keep_unlabelled: bool = False
+    from_next_game: Sequence[str] = ()
     lines_table: str = "player_stats"
 
-    def careers(self, sources: Sources, from_next_game: Sequence[str] = ()) -> Sequences:
+    def careers(self, sources: Sources) -> Sequences:
         """The table's games with their labels, before any features are added."""
         lines = sources.table(self.lines_table, self.seasons)
         players = None if "position" in lines.columns else sources.if_available("players")
@@ -58,7 +61,7 @@ class Build:
             self.min_games,
             keep_unlabelled=self.keep_unlabelled,
             per=self._grouping,
-            from_next_game=from_next_game,
+            from_next_game=self.from_next_game,
         )
 
     def games(self, sources: Sources) -> DataFrame:
@@ -73,7 +76,8 @@ class Build:
             schedules = sources.if_available("schedules", self.seasons)
         if self.with_opportunity:
             opportunity = sources.if_available("ff_opportunity", self.seasons)
-        return complete_features(games, schedules, opportunity, leading=self._grouping)
+        leading = [*self._grouping, *map(of_next_game, self.from_next_game)]
+        return complete_features(games, schedules, opportunity, leading)
 
     @property
     def _grouping(self) -> list[str]:

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from downfield.columns import LABEL, LINE_KEYS, POINTS
 from downfield.functions.calendar import utc_date
-from downfield.functions.history import SPANS
+from downfield.functions.history import SPANS, of_next_game
 from downfield.functions.situation import dome_flag, home_flag, injury_status
 from downfield.operators.as_of import add_last_known
 from downfield.operators.enrich import first_listings
 from downfield.operators.form import add_usage_trends, add_volatility, smoothed_points
 from downfield.operators.lines import scored_receiver_lines
 from downfield.operators.teams import trailing_weekly_means
-from downfield.plans.datasets import TRAINING
+from downfield.plans.datasets import TRAINING, Build
 from downfield.sources.tables import Sources
 from downfield.sources.workspace import materialize
 
 UNLIKELY_TO_PLAY = ("out", "doubtful")
 
 
-def _of_next_game(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def _as_next_game(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Rename columns, or all of them, to match those copied from the game being predicted."""
-    return table.withColumnsRenamed({name: f"next_{name}" for name in names or table.columns})
+    return table.withColumnsRenamed({name: of_next_game(name) for name in names or table.columns})
 
 
 def player_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def opponent_defense_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next opponent gave up to wide receivers in its five weeks before that game."""
     sources = Sources(spark, data_dir)
     defense_week = ["opponent_team", "season", "week"]
-    keys = [f"next_{name}" for name in defense_week]
-    games = TRAINING.careers(sources, defense_week).rows(*LINE_KEYS, *keys)
+    keys = list(map(of_next_game, defense_week))
+    games = Build(from_next_game=defense_week).careers(sources).rows(*LINE_KEYS, *keys)
     defenses = trailing_weekly_means(
         scored_receiver_lines(sources.player_stats()), "opponent_team", [POINTS, "rec_yds"]
     )
-    return games.join(_of_next_game(defenses, defense_week), keys, "left").select(
+    return games.join(_as_next_game(defenses, defense_week), keys, "left").select(
         *LINE_KEYS,
         F.col("next_opponent_team").alias("next_opponent"),
         F.zeroifnull("weeks").alias("defense_games"),
@@ -91,13 +91,13 @@ def opponent_defense_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_game_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue, betting lines and days of rest for the game being predicted, not the one played."""
     sources = Sources(spark, data_dir)
-    games = TRAINING.careers(sources, ["season", "week", "game_id", "team"]).rows()
+    games = Build(from_next_game=["season", "week", "game_id", "team"]).careers(sources).rows()
     listings = first_listings(
         sources.schedules(), "kickoff_at", "home_team", "roof", "spread_line", "total_line"
     )
     return (
         games.join(listings, "game_id", "left")
-        .join(_of_next_game(listings), "next_game_id", "left")
+        .join(_as_next_game(listings), "next_game_id", "left")
         .select(
             *LINE_KEYS,
             "next_season",
@@ -119,14 +119,15 @@ def injury_filtered_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     keys = ["player_id", "next_season", "next_week"]
-    kickoffs = _of_next_game(first_listings(sources.schedules(), "kickoff_at"))
+    kickoffs = _as_next_game(first_listings(sources.schedules(), "kickoff_at"))
     games = materialize(
-        TRAINING.careers(sources, ["season", "week", "game_id"])
+        Build(from_next_game=["season", "week", "game_id"])
+        .careers(sources)
         .rows()
         .join(kickoffs, "next_game_id", "left")
         .select(*LINE_KEYS, LABEL, "next_season", "next_week", "next_kickoff_at")
     )
-    reports = _of_next_game(sources.injuries(), ["season", "week"]).select(
+    reports = _as_next_game(sources.injuries(), ["season", "week"]).select(
         F.col("gsis_id").alias("player_id"),
         "next_season",
         "next_week",

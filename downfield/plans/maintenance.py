@@ -112,16 +112,17 @@ def append_new_season(
     """Extend a feature table stored up to `closed_season` with the games played since.
 
     The end of every career is stored beside the table, so an append does not read the closed
-    seasons again. It gives new games their history, and the last old game its label. Appended
-    rows have `is_new` set.
+    seasons again. It gives new games their history, and the last old game its label. Appended rows
+    are those whose label comes from an open season. They have `is_new` set, and a later append
+    repairs them if more lines of their season have come in.
     """
-    sources, build = Sources(spark, data_dir), Build(min_games=0)
+    sources, build = Sources(spark, data_dir), Build(min_games=0, from_next_game=["season"])
     folder = job_folder(spark, "append_new_season", table_dir)
     games = offensive_games(sources.player_stats())
     closed = games.where(F.col("season") <= closed_season)
-
-    first_rows = build.features(sources.with_box_scores(closed)).withColumn("is_new", F.lit(False))
-    table = _stored_features(files.join(folder, "features"), first_rows)
+    table = _stored_features(
+        files.join(folder, "features"), build.features(sources.with_box_scores(closed))
+    )
 
     # Each game with points labels the one before it, so one more of them spans a full history.
     tails = read_through(
@@ -130,11 +131,10 @@ def append_new_season(
         lambda: career_tails(closed, LONG_SPAN + 1, F.col(POINTS).isNotNull()),
     )
     recent = tails.unionByName(games.where(F.col("season") > closed_season))
-    candidates = build.features(sources.with_box_scores(recent))
-    table.upsert(
-        candidates.join(table.read(), "stat_id", "left_anti").withColumn("is_new", F.lit(True))
-    )
-    return table.read()
+    is_new = F.col("next_season") > closed_season
+    appended = build.features(sources.with_box_scores(recent)).where(is_new)
+    table.replace(table.read().where(is_new), appended)
+    return table.read().withColumn("is_new", is_new).drop("next_season")
 
 
 def _stored_features(path: str, first_rows: DataFrame) -> KeyedTable:

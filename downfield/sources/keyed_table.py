@@ -68,10 +68,6 @@ class KeyedTable:
         untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest.where(~F.col(_DELETED)).select(*self.schema.names))
 
-    def has_version(self, version: int) -> bool:
-        """Whether that version, or a later one, has been written to the end."""
-        return version < self._next_version()
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
     ) -> None:

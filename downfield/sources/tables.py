@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.columns import require
 from downfield.sources import files, workspace
 from downfield.sources.literals import empty_table
 from downfield.sources.schemas import SCHEMAS
@@ -109,4 +110,7 @@ class Sources:
             rows = self.spark.read.parquet(landed_path(self.spark, self.data_dir, name))
         elif (rows := self.restated[name]) is None:
             raise MissingTableError(f"The table {name} is switched off")
-        return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
+        if seasons is None:
+            return rows
+        require(rows, ["season"], f"Cutting {name} to some seasons")
+        return rows.where(F.col("season").isin(list(seasons)))

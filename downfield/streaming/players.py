@@ -60,7 +60,7 @@ def stream_next_game_labels(
 
     def take_in(batch: DataFrame, version: int) -> None:
         earliest = batch.groupBy(*_PLAYER).agg(F.min(F.struct(*_ORDER)).alias("earliest"))
-        successor = F.struct(*(F.col(f"next_{name}").alias(name) for name in _ORDER))
+        successor = F.struct(*(F.col(history.of_next_game(name)).alias(name) for name in _ORDER))
         reopened = (
             table.read(before=version)
             .join(splittable(earliest), _PLAYER)

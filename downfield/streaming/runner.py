@@ -18,6 +18,9 @@ from downfield.sources.schemas import SCHEMAS
 from downfield.sources.tables import Sources, landed_path
 from downfield.sources.workspace import job_folder
 
+# By default Spark skips a file whose timestamp is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -56,7 +59,7 @@ class StreamRun:
     def feed(self, table: str) -> DataFrame:
         """A landed table as a stream of its files, with its declared schema."""
         path = landed_path(self.spark, self.data_dir, table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not files.is_folder(self.spark, path):
