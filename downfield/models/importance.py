@@ -11,8 +11,9 @@ from downfield.columns import LABEL
 from downfield.models.scoring import Model
 from downfield.models.tasks import ship_library, to_matrix
 from downfield.operators.model_rows import random_draw
+from downfield.session import shuffle_partitions
 
-_BLOCK_ROWS = 1_024
+_BLOCK_ROWS = 512
 
 
 def permutation_importance(
@@ -37,9 +38,12 @@ def permutation_importance(
 
     ship_library(spark)
     label_scatter = F.lit(variance and variance * count).cast("double")
+    blocks = max(math.ceil(count / _BLOCK_ROWS), 1)
     return (
         rows.select(*model.features, LABEL, random_draw(rows, "block", seed).alias("_place"))
-        .withColumn("_block", F.floor(F.col("_place") * math.ceil(count / _BLOCK_ROWS)))
+        .withColumn("_block", F.floor(F.col("_place") * blocks))
+        # Blocks take long for their size, so Spark must not merge their partitions by size.
+        .repartition(min(blocks, shuffle_partitions(spark)), "_block")
         .groupBy("_block")
         .applyInArrow(shuffle_block, "feature string, baseline double, increase double")
         .groupBy("feature")

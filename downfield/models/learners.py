@@ -21,9 +21,13 @@ def _assembler(train: DataFrame) -> VectorAssembler:
 
 
 def train_boosted_trees(
-    train: DataFrame, trees: int = 30, depth: int = 3, learning_rate: float = 0.1
+    train: DataFrame, trees: int = 12, depth: int = 3, learning_rate: float = 0.2
 ) -> PipelineModel:
-    """Gradient-boosted regression trees with squared-error loss; the model adds `prediction`."""
+    """Gradient-boosted regression trees with squared-error loss; the model adds `prediction`.
+
+    Every level of every tree is a pass over the rows. Next-game points are so noisy that more or
+    deeper trees than the defaults barely lower the validation error.
+    """
     boosting = GBTRegressor(
         labelCol=LABEL,
         lossType="squared",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.operators.careers import order_of_play, player_column
+from downfield.columns import PLAYER_NAMES, ROW_IDS, find, present
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,9 @@ def shape(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def preview(games: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows by player, season and week."""
-    return games.orderBy(player_column(games), *order_of_play(games)).limit(count)
+    """The first rows by player, season and week, as far as the table has those columns."""
+    order = present(games, [find(games, PLAYER_NAMES), "season", "week", *ROW_IDS])
+    return games.orderBy(*(order or games.columns)).limit(count)
 
 
 def report(title: str, summary: DataFrame) -> None:

@@ -27,7 +27,7 @@ from downfield.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.downfield.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 65_536
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 128
 _SLICES_PER_PARTITION = 4
 _LANDMARKS_PER_SLICE = 256
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -178,8 +178,10 @@ def _choose_cuts(
     positions = whole.frame.select(*whole.keys, *whole.order)
     sample = positions.sample(spacing / max(min_slice_rows, spacing), seed=0).persist()
     try:
-        wanted = max_cuts * spacing
-        landmarks = sample.sample(wanted / max(sample.count(), wanted), seed=2**20).distinct()
+        sampled = sample.count()
+        if sampled < 2 * spacing:
+            return []
+        landmarks = sample.sample(min(max_cuts * spacing / sampled, 1.0), seed=2**20).distinct()
         cuts = _cuts_among(replace(whole, frame=landmarks), spacing, reach, cut_inside)
         return cuts.orderBy("marks").limit(2 * max_cuts).select("key_hash", "marks_json").collect()
     finally:
