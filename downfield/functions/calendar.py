@@ -24,7 +24,7 @@ def split_of(season: str, splits: Mapping[str, tuple[int, int]] = SPLIT_SEASONS)
 
 def is_before(season: int, week: int) -> Column:
     """Whether a row lies strictly before the given week."""
-    return (F.col("season") < season) | ((F.col("season") == season) & (F.col("week") < week))
+    return F.expr(f"season < {season:d} OR (season = {season:d} AND week < {week:d})")
 
 
 def is_regular_season() -> Column:

@@ -22,75 +22,93 @@ def adjusted_ratings(lines: DataFrame, penalty: float = 10.0, tolerance: float =
 
     A rating is the season's mean plus the entity's effect, within `tolerance` of the exact fit.
     """
-    matchups = materialize(
-        lines.dropna(subset=[*_PLAYER, *_DEFENSE, POINTS])
-        .groupBy("season", "player_id", "opponent_team")
-        .agg(F.count("*").alias("games"), F.sum(POINTS).alias("points"))
-    )
-    means = materialize(
-        matchups.groupBy("season").agg((F.sum("points") / F.sum("games")).alias("mean"))
-    )
-    centred = matchups.join(means, "season").withColumn(
-        "surplus", F.col("points") - F.col("games") * F.col("mean")
-    )
-
-    defenses = _defense_effects(matchups, _equations(centred, penalty), penalty, tolerance)
+    matchups = materialize(_matchups(lines))
+    defenses = _defense_effects(matchups, penalty, tolerance)
     players = _player_effects(
-        centred.join(defenses.select(*_DEFENSE, "effect"), _DEFENSE),
+        matchups.join(defenses.select(*_DEFENSE, "effect"), _DEFENSE),
         F.col("surplus") - F.col("games") * F.col("effect"),
         penalty,
     )
-    effects = _listed(players, "player", "player_id").unionByName(
-        _listed(defenses, "defense", "opponent_team")
+    return _rated(players, "player", "player_id").unionByName(
+        _rated(defenses, "defense", "opponent_team")
     )
-    rating = (F.col("mean") + F.col("effect")).alias("rating")
-    return effects.join(means, "season").select("season", "kind", "entity", "games", rating)
 
 
-def _listed(effects: DataFrame, kind: str, entity: str) -> DataFrame:
+def _matchups(lines: DataFrame) -> DataFrame:
+    """The `games` of each player against each defense, and their `surplus` over the `mean`."""
+    games = lines.dropna(subset=[*_PLAYER, *_DEFENSE, POINTS])
+    season_means = games.groupBy("season").agg(F.avg(POINTS).alias("mean"))
+    return (
+        games.groupBy("season", "player_id", "opponent_team")
+        .agg(F.count("*").alias("games"), F.sum(POINTS).alias("points"))
+        .join(F.broadcast(season_means), "season")
+        .withColumn("surplus", F.col("points") - F.col("games") * F.col("mean"))
+    )
+
+
+def _rated(effects: DataFrame, kind: str, entity: str) -> DataFrame:
     return effects.select(
-        "season", F.lit(kind).alias("kind"), F.col(entity).alias("entity"), "games", "effect"
+        "season",
+        F.lit(kind).alias("kind"),
+        F.col(entity).alias("entity"),
+        "games",
+        (F.col("mean") + F.col("effect")).alias("rating"),
     )
 
 
 def _player_effects(matchups: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """The effect with which each player best explains an amount of points per matchup."""
+    """The `effect` with which each player best explains an amount of points per matchup."""
     games = F.sum("games")
     return matchups.groupBy(*_PLAYER).agg(
-        games.alias("games"), (F.sum(amount) / (games + penalty)).alias("effect")
+        games.alias("games"),
+        F.any_value("mean").alias("mean"),
+        (F.sum(amount) / (games + penalty)).alias("effect"),
     )
 
 
 def _left_to_defenses(matchups: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """Each defense's `games`, and the `rest` of an amount once the players explain their part."""
-    players = _player_effects(matchups, amount, penalty).drop("games")
-    rest = F.sum(amount - F.col("games") * F.col("effect"))
+    """Per defense, the `rest` of an amount once the players have explained their part of it.
+
+    `diagonal` is the defense's own entry in the linear system.
+    """
+    games = F.col("games")
+    players = _player_effects(matchups, amount, penalty).select(
+        *_PLAYER, "effect", (games + penalty).alias("inertia")
+    )
     return (
         matchups.join(splittable(players), _PLAYER)
         .groupBy(*_DEFENSE)
-        .agg(F.sum("games").alias("games"), rest.alias("rest"))
+        .agg(
+            F.sum(games).alias("games"),
+            F.any_value("mean").alias("mean"),
+            F.sum(amount - games * F.col("effect")).alias("rest"),
+            (F.sum(games * (1 - games / F.col("inertia"))) + penalty).alias("diagonal"),
+        )
     )
 
 
-def _equations(centred: DataFrame, penalty: float) -> DataFrame:
-    """The solver's state at its start, with all defense effects at 0."""
-    rests = materialize(_left_to_defenses(centred, F.col("surplus"), penalty))
-    zero = F.lit(0.0)
-    return rests.withColumnRenamed("rest", "residual").withColumns(
-        {"effect": zero, "direction": zero}
-    )
+def _with_response(state: DataFrame, matchups: DataFrame, penalty: float) -> DataFrame:
+    """Add `response`: the system's matrix times the vector `direction`."""
+    direction = F.col("direction")
+    pushed = matchups.join(state.select(*_DEFENSE, "direction"), _DEFENSE)
+    rests = _left_to_defenses(pushed, F.col("games") * direction, penalty)
+    joined = state.join(rests.select(*_DEFENSE, "rest"), _DEFENSE)
+    return joined.withColumn("response", F.col("rest") + penalty * direction).drop("rest")
 
 
-def _defense_effects(
-    matchups: DataFrame, state: DataFrame, penalty: float, tolerance: float
-) -> DataFrame:
-    """Conjugate gradients, preconditioned by each defense's games.
+def _defense_effects(matchups: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients from all effects at 0, preconditioned by the diagonal.
 
     Every row of the system is diagonally dominant by at least the penalty. So no effect is further
     from the solution than the largest residual divided by the penalty, which is the stopping rule.
     """
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    scaled = residual / (F.col("games") + penalty)
+    scaled = residual / F.col("diagonal")
+    state = (
+        materialize(_left_to_defenses(matchups, F.col("surplus"), penalty))
+        .withColumnRenamed("rest", "residual")
+        .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    )
     previous_energy = None
     for _ in range(_MAX_ITERATIONS):
         energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()
@@ -99,13 +117,7 @@ def _defense_effects(
 
         memory = energy / previous_energy if previous_energy else 0.0
         state = state.withColumn("direction", scaled + memory * direction)
-        pushed = matchups.join(state.select(*_DEFENSE, "direction"), _DEFENSE)
-        rests = _left_to_defenses(pushed, F.col("games") * direction, penalty).drop("games")
-        state = materialize(
-            state.join(rests, _DEFENSE)
-            .withColumn("response", F.col("rest") + penalty * direction)
-            .drop("rest")
-        )
+        state = materialize(_with_response(state, matchups, penalty))
 
         step = energy / state.agg(F.sum(direction * response)).first()[0]
         state = state.withColumns(

@@ -123,23 +123,19 @@ def latest_games_as_of(
     before each target can stand at all, so a player has at most one row per target in the window.
     """
     player, order, targets = player_column(games), order_of_play(games), sorted(set(weeks))
-    calendar = F.lit([list(target) for target in targets])
-    played = F.array("season", "week")
     first, index = F.col("_first"), F.col("_index")
-    dated = games.select(
-        player,
-        *order,
-        *columns,
-        F.size(F.filter(calendar, lambda target: target <= played)).alias("_first"),
+    next_target = F.coalesce(*(F.when(is_before(*week), at) for at, week in enumerate(targets)))
+    dated = games.where(is_before(*targets[-1])).select(
+        player, *order, *columns, next_target.alias("_first")
     )
-    standing = last_per_key(dated.where(first < len(targets)), [player, "_first"], order)
     replaced = F.lead(first, 1, len(targets)).over(Window.partitionBy(player).orderBy(first))
     return (
-        standing.withColumn("_indexes", F.sequence(first, replaced - 1))
+        last_per_key(dated, [player, "_first"], order)
+        .withColumn("_indexes", F.sequence(first, replaced - 1))
         .withColumn("_index", F.explode("_indexes"))
         .select(
-            calendar[index][0].alias("target_season"),
-            calendar[index][1].alias("target_week"),
+            F.lit([season for season, _ in targets])[index].alias("target_season"),
+            F.lit([week for _, week in targets])[index].alias("target_week"),
             player,
             *order,
             *columns,

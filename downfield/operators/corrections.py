@@ -35,9 +35,9 @@ def corrected_lines(lines: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def affected_players(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The `player_id` of everyone who ever held a corrected line, possibly several times."""
+    """The `player_id` of everyone who ever held a corrected line."""
     originals = having_keys_of(lines.select("stat_id", "player_id"), corrections, ["stat_id"])
-    return originals.select("player_id").unionByName(corrections.select("player_id"))
+    return originals.select("player_id").unionByName(corrections.select("player_id")).distinct()
 
 
 def line_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def offensive_games(
     return drop_return_only(keep_positions(add_position(scored, players), positions))
 
 
+def keep_build_inputs(games: DataFrame) -> DataFrame:
+    """Narrow `offensive_games` to the columns that the rest of the build reads."""
+    identity = [*ROW_IDS, player_column(games), "position", *DESCRIPTIVE_COLUMNS]
+    return games.select(*present(games, [*identity, "game_id", *history.LAGGED_STATS]))
+
+
 def labelled_careers(
     games: DataFrame,
     min_games: int | None = 0,

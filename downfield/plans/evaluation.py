@@ -79,16 +79,23 @@ def ridge_permutation_importance(
     return permutation_importance(in_split(rows, TEST), chosen_ridge(rows, model_path))
 
 
-def mlp_permutation_importance(
-    spark: SparkSession, data_dir: str, *, top: int = 15, model_path: str | None = None
+def mlp_feature_importance(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
-    """The features whose shuffling lowers the neural network's test R2 the most."""
+    """How much the test R2 of the neural network falls when each feature is shuffled."""
     rows = model_rows(Sources(spark, data_dir))
     if model_path:
         network = load_model(spark, Network, model_path)
     else:
         network = train_network(in_split(rows, TRAIN))
-    importance = permutation_importance(in_split(rows, TEST), network)
+    return permutation_importance(in_split(rows, TEST), network)
+
+
+def mlp_permutation_importance(
+    spark: SparkSession, data_dir: str, *, top: int = 15, model_path: str | None = None
+) -> DataFrame:
+    """The features whose shuffling lowers the neural network's test R2 the most."""
+    importance = mlp_feature_importance(spark, data_dir, model_path=model_path)
     return top_k(importance, "importance", top, tie_break="feature")
 
 

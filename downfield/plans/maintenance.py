@@ -13,7 +13,7 @@ from downfield.columns import LABEL, POINTS
 from downfield.functions.history import LONG_SPAN
 from downfield.operators.careers import career_tails
 from downfield.operators.corrections import affected_players, corrected_lines, line_changes
-from downfield.operators.feature_table import offensive_games
+from downfield.operators.feature_table import keep_build_inputs, offensive_games
 from downfield.operators.joins import having_keys_of, union_all
 from downfield.plans.datasets import TRAINING, Build
 from downfield.session import concurrently
@@ -22,7 +22,7 @@ from downfield.sources.box_score_table import BoxScoreTable
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.snapshots import read_through
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import job_folder
+from downfield.sources.workspace import job_folder, materialize, scratch_folder
 
 
 def merge_stat_corrections(
@@ -50,16 +50,13 @@ def snapshot_drift(
     return line_changes(old, corrected_lines(old.limit(0), corrections))
 
 
-def rebuild_from_snapshot(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
-) -> DataFrame:
+def rebuild_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what corrections do to the training table, and that snapshots shield a build from them.
 
     Run 'first' freezes the source as landed. With the source corrected, run 'again' builds from
     those snapshots and run 'fresh' from new ones. Each run is summed up per season.
     """
-    folder = job_folder(spark, "rebuild_from_snapshot", work_dir)
-    kept, new = files.join(folder, "kept"), files.join(folder, "new")
+    kept, new = scratch_folder(spark), scratch_folder(spark)
     landed = Sources(spark, data_dir)
     corrected = landed.with_box_scores(corrected_lines(landed.player_stats(), landed.corrections()))
 
@@ -99,7 +96,7 @@ def refresh_training_dataset(
     table = _stored_features(folder, TRAINING.features(sources))
 
     lines, corrections = sources.player_stats(), sources.corrections()
-    players = affected_players(lines, corrections)
+    players = materialize(affected_players(lines, corrections))
     their_lines = corrected_lines(having_keys_of(lines, players, ["player_id"]), corrections)
     rebuilt = TRAINING.features(sources.with_box_scores(their_lines))
     table.replace(having_keys_of(table.read(), players, ["player_id"]), rebuilt)
@@ -118,7 +115,7 @@ def append_new_season(
     """
     sources, build = Sources(spark, data_dir), Build(min_games=0, from_next_game=["season"])
     folder = job_folder(spark, "append_new_season", table_dir)
-    games = offensive_games(sources.player_stats())
+    games = keep_build_inputs(offensive_games(sources.player_stats()))
     closed = games.where(F.col("season") <= closed_season)
     table = _stored_features(
         files.join(folder, "features"), build.features(sources.with_box_scores(closed))

@@ -11,7 +11,7 @@ WITH ranked AS (
     WINDOW weekly AS (PARTITION BY season, week)
 )
 SELECT season, week, count(*) AS row_count,
-    CASE WHEN var_pop(by_prediction) * var_pop(by_actual) > 0 THEN corr(by_prediction, by_actual) END
+    if(var_pop(by_prediction) * var_pop(by_actual) > 0, corr(by_prediction, by_actual), NULL)
         AS spearman,
     count(*) FILTER (is_hit) AS top_hits
 FROM ranked GROUP BY ALL

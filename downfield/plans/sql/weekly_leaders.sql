@@ -1,11 +1,5 @@
 -- The 25 best receiver games of each week.
-WITH newest AS (
-    SELECT * FROM ({{scored_receiver_lines}}) WHERE player_id IS NOT NULL
-    QUALIFY stat_id = max(stat_id) OVER (PARTITION BY player_id, season, week)
-)
 SELECT season, week,
-    row_number() OVER (
-        PARTITION BY season, week ORDER BY 10 * rec + rec_yds + 60 * rec_td DESC, stat_id
-    )::INTEGER AS rank,
+    row_number() OVER (PARTITION BY season, week ORDER BY tenths DESC, stat_id)::INTEGER AS rank,
     stat_id, player_id, player_display_name, team, ppr_points
-FROM newest QUALIFY rank <= 25
+FROM ({{weekly_games}}) QUALIFY rank <= 25

@@ -12,7 +12,7 @@ from downfield.models.ratings import adjusted_ratings
 from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.enrich import add_game_context
 from downfield.operators.lines import keep_positions, score, scored_receiver_lines
-from downfield.operators.ranking import last_per_key, top_per_key
+from downfield.operators.ranking import last_per_key, top_k, top_per_key
 from downfield.operators.teams import depth_chart
 from downfield.sources.tables import Sources
 from downfield.sources.workspace import materialize
@@ -27,18 +27,29 @@ USAGE_PROFILE = {
     "mean_carries": "carries",
 }
 
+_LEADER_COLUMNS = ("stat_id", "player_id", "player_display_name", "team", POINTS)
 _QUANTILE_ACCURACY = 2_000
 _DISTINCT_COUNT_ERROR = 0.0125
 
 
+def _weekly_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scored game per identified receiver and week, from the newest of its lines."""
+    lines = scored_receiver_lines(Sources(spark, data_dir).player_stats())
+    identified = lines.dropna(subset="player_id").select("season", "week", *_LEADER_COLUMNS)
+    return last_per_key(identified, PLAYER_WEEK, ["stat_id"])
+
+
 def weekly_leaders(spark: SparkSession, data_dir: str, *, top: int = 25) -> DataFrame:
     """The best receiver games of every week. Of a player's lines in a week, the newest counts."""
-    shown = ["stat_id", "player_id", "player_display_name", "team", POINTS]
-    lines = scored_receiver_lines(Sources(spark, data_dir).player_stats())
-    identified = lines.dropna(subset="player_id").select("season", "week", *shown)
-    games = last_per_key(identified, PLAYER_WEEK, ["stat_id"])
-    leaders = top_per_key(games, ["season", "week"], [in_tenths(POINTS).desc(), "stat_id"], top)
-    return leaders.select("season", "week", "rank", *shown)
+    best_first = [in_tenths(POINTS).desc(), "stat_id"]
+    leaders = top_per_key(_weekly_games(spark, data_dir), ["season", "week"], best_first, top)
+    return leaders.select("season", "week", "rank", *_LEADER_COLUMNS)
+
+
+def all_time_leaders(spark: SparkSession, data_dir: str, *, top: int = 25) -> DataFrame:
+    """The best receiver games of all seasons."""
+    games = _weekly_games(spark, data_dir).withColumn("tenths", in_tenths(POINTS))
+    return top_k(games, "tenths", top, tie_break="stat_id").drop("tenths")
 
 
 def target_competition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,11 +107,11 @@ def test_seasons_are_cut_before_labels_and_history(spark, landed):
 
 
 def test_another_position_can_be_built(spark, league_dir):
-    expected = by_definition(league_dir, "position_training_datasets").to_pandas()
+    rows = by_definition(league_dir, "position_training_datasets").to_pandas()
 
     result = training_dataset(spark, league_dir, position="TE")
 
-    assert values(result, "stat_id", "stat_id") == sorted(expected.stat_id[expected.position == "TE"])
+    assert values(result, "stat_id", "stat_id") == sorted(rows.stat_id[rows.position == "TE"])
 
 
 @pytest.mark.parametrize("absent", ["player_id", "season", "week", "rec", "rec_yds", "rec_td"])

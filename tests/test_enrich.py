@@ -57,7 +57,9 @@ def test_lines_are_unchanged_without_a_schedule_to_join(table):
 
 def test_lines_get_one_row_per_registered_position(table):
     games = table("player_id string", ("A",), ("B",), ("unregistered",), (None,))
-    players = table("gsis_id string, pos string", ("A", "WR"), ("A", "WR"), ("A", "RB"), ("B", None))
+    players = table(
+        "gsis_id string, pos string", ("A", "WR"), ("A", "WR"), ("A", "RB"), ("B", None)
+    )
 
     placed = enrich.add_position(games, players).orderBy("player_id", "position")
 
@@ -89,7 +91,10 @@ def test_metrics_are_picked_from_the_schema(table, numeric, picked):
 
 def test_every_match_gives_a_row_and_null_ids_never_match(table, weekly):
     source = table(
-        f"{KEYS}, expected_yards double", ("A", 2024, 1, 55.0), ("A", 2024, 1, 56.0), (None, 2024, 1, 9.0)
+        f"{KEYS}, expected_yards double",
+        ("A", 2024, 1, 55.0),
+        ("A", 2024, 1, 56.0),
+        (None, 2024, 1, 9.0),
     )
 
     paired = enrich.add_opportunity(weekly, source)
@@ -103,7 +108,9 @@ def test_keys_of_another_type_still_match(table, weekly):
     assert values(enrich.add_opportunity(weekly, source), "xp_", "player_id") == [None, None, 3]
 
 
-@pytest.mark.parametrize("schema", ["player_id string, season int, proj int", f"{KEYS}, note string"])
+@pytest.mark.parametrize(
+    "schema", ["player_id string, season int, proj int", f"{KEYS}, note string"]
+)
 def test_a_source_without_all_keys_or_any_metric_adds_nothing(table, weekly, schema):
     assert enrich.add_opportunity(weekly, table(schema)) is weekly
 

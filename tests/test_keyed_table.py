@@ -50,9 +50,8 @@ def test_repeating_a_numbered_write_does_nothing(table, stored):
 
 def test_a_failed_write_leaves_the_earlier_version(spark, table, stored):
     stored.upsert(table(SCHEMA, (1, "kept")), version=1)
-    doomed = spark.range(4).select(
-        F.col("id").cast("int"), F.when(F.col("id") == 3, F.raise_error("stop")).otherwise("x").alias("name")
-    )
+    name = F.when(F.col("id") == 3, F.raise_error("stop")).otherwise("lost")
+    doomed = spark.range(4).withColumns({"name": name, "id": F.col("id").cast("int")})
 
     with pytest.raises(PySparkException):
         stored.upsert(doomed, version=2)

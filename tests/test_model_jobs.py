@@ -194,6 +194,17 @@ def test_network_is_about_as_accurate_as_ridge_and_is_kept(spark, held_out, netw
     np.testing.assert_allclose(kept.predict(inputs), result.prediction, atol=1e-9)
 
 
+def test_training_stops_ten_epochs_after_the_last_real_gain(spark, sample_dir, network_run):
+    curve = training.mlp_learning_curve(spark, sample_dir).orderBy("epoch").toPandas()
+
+    kept = load_model(spark, Network, network_run[0])
+    np.testing.assert_allclose(curve.holdout_rmse, kept.learning_curve, rtol=1e-6)
+    assert curve.holdout_rmse.min() < curve.holdout_rmse[0]
+    unexplained = (curve.holdout_rmse / kept.label_scaler.scale[0]) ** 2
+    real_gains = curve.epoch[unexplained < unexplained.cummin().shift() - 1e-4]
+    assert curve.epoch.max() == real_gains.max() + 10
+
+
 def test_network_importance_matches_whole_table_shuffles(spark, sample_dir, held_out, network_run):
     path, _ = network_run
     network, random = load_model(spark, Network, path), np.random.default_rng(0)

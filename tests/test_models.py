@@ -71,7 +71,8 @@ def test_ridge_agrees_with_mllib(rows):
 
     model = Ridge.fit(moments, [*varying, "constant"], alpha=10)
 
-    fitted = regression.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(rows))
+    assembler = VectorAssembler(inputCols=varying, outputCol="features")
+    fitted = regression.fit(assembler.transform(rows))
     np.testing.assert_allclose(model.weights, [*fitted.coefficients, 0], atol=1e-9)
     assert model.rmse(moments) == pytest.approx(fitted.summary.rootMeanSquaredError)
 
@@ -121,8 +122,9 @@ def test_backpropagation_matches_finite_differences():
         size = sum(np.square(layer[:-1]).sum() for layer in moved.layers)
         return (np.square(misses).sum() + penalty * size) / (2 * len(batch))
 
-    nudges = 1e-6 * np.eye(len(network.parameters))
-    slopes = [(loss(network.parameters + at) - loss(network.parameters - at)) / 2e-6 for at in nudges]
+    start = network.parameters
+    nudges = 1e-6 * np.eye(len(start))
+    slopes = [(loss(start + nudge) - loss(start - nudge)) / 2e-6 for nudge in nudges]
     np.testing.assert_allclose(network.gradient(batch, penalty), slopes, atol=1e-6)
 
 

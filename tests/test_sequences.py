@@ -131,7 +131,8 @@ def test_the_last_known_event_lies_strictly_before_the_row(table):
     def at(micros):
         return datetime(2024, 9, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
-    rows = [(number, "A", at(number)) for number in range(1, 7)] + [(7, "A", None), (8, None, at(9))]
+    rows = [(number, "A", at(number)) for number in range(1, 7)]
+    rows += [(7, "A", None), (8, None, at(9))]
     events = [(1, "A", at(2)), (3, "A", at(4)), (2, "A", at(4)), (8, "A", None), (9, None, at(0))]
 
     result = add_last_known(

@@ -86,7 +86,7 @@ def test_an_export_keeps_awkward_values_apart(table, tmp_path):
 @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(
-        st.none() | st.text(st.sampled_from(',"\\\r\n\t\0 #a﻿') | st.characters(codec="utf-8")),
+        st.none() | st.text(st.sampled_from(',"\\\r\n\t\0 #a\ufeff') | st.characters(codec="utf-8")),
         min_size=50,
     )
 )
