@@ -1,30 +1,32 @@
 """The command line: `python -m downfield JOB DATA_DIR [options]`.
 
-Every job is a command, and its keyword parameters are that command's options.
+Every job is a command, and its keyword parameters are that command's options. A parameter that
+bundles several choices in a dataclass gives one option for each of them.
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from downfield.catalog import JOBS, Job
-from downfield.session import session_builder
-from downfield.sources.files import write_table
+from downfield.catalog import JOBS
+from downfield.runtime.files import write_table
+from downfield.runtime.session import session_builder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or store its result."""
     options = vars(_parser().parse_args(arguments))
-    name, show, save = options.pop("job"), options.pop("show"), options.pop("save")
+    name, show, save = options["job"], options["show"], options["save"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("downfield").setLevel(logging.INFO)
 
-    result: DataFrame = JOBS[name](session_builder(f"downfield {name}").getOrCreate(), **options)
+    job, data_dir = JOBS[name], options["data_dir"]
+    spark = session_builder(f"downfield {name}").getOrCreate()
+    result = job(spark, data_dir, **_arguments_for(job, options))
     if save:
         result = write_table(result, save)
     if show:
@@ -37,16 +39,24 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("data_dir", help="the folder with a <table>.parquet for each table")
+        command.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to print")
+        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        _add_options(command, job)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", help="the folder that holds <table>.parquet for each table")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
+def _optional_parameters(function: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in _optional_parameters(function):
+        if dataclasses.is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+        else:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 default=parameter.default,
@@ -55,6 +65,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
+def _arguments_for(function: Callable, options: dict[str, object]) -> dict[str, object]:
+    arguments = {}
+    for parameter in _optional_parameters(function):
+        if dataclasses.is_dataclass(bundle := parameter.annotation):
+            arguments[parameter.name] = bundle(**_arguments_for(bundle, options))
+        else:
+            arguments[parameter.name] = options[parameter.name]
+    return arguments
+
+
 def _parsing_of(annotation: object) -> dict:
     """How argparse is to read an option of the annotated type."""
     origin = typing.get_origin(annotation)

@@ -1,24 +1,26 @@
 """Time in the football calendar, which is the pair (season, week), and UTC days."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
-# The first and last season of each split.
-SPLIT_SEASONS = {TRAIN: (2015, 2021), VALIDATION: (2022, 2022), TEST: (2023, 2024)}
+Splits = Mapping[str, Sequence[int]]
+
+# The seasons of each split, unless a study chooses others.
+SPLIT_SEASONS = {TRAIN: tuple(range(2015, 2022)), VALIDATION: (2022,), TEST: (2023, 2024)}
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 _SECONDS_PER_DAY = 86_400
 
 
-def split_of(season: str, splits: Mapping[str, tuple[int, int]] = SPLIT_SEASONS) -> Column:
+def split_of(season: str, splits: Splits = SPLIT_SEASONS) -> Column:
     """The name of the split that a season belongs to; null if it belongs to none."""
     return F.coalesce(
-        *(F.when(F.col(season).between(*bounds), name) for name, bounds in splits.items())
+        *(F.when(F.col(season).isin(list(members)), name) for name, members in splits.items())
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from downfield.columns import LABEL
 from downfield.models.scoring import Model
-from downfield.models.tasks import ship_library, to_matrix
 from downfield.operators.model_rows import random_draw
-from downfield.session import shuffle_partitions
+from downfield.runtime.session import shuffle_partitions
+from downfield.runtime.tasks import ship_library, to_matrix
 
 _BLOCK_ROWS = 512
 

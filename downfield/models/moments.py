@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from downfield.models.tasks import summarise, to_matrix
+from downfield.runtime.tasks import summarise, to_matrix
 
 # Values this close, relative to their size, differ only by floating-point error.
 _SAME_VALUE = 1e-13

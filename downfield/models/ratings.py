@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from downfield.columns import POINTS
 from downfield.operators.joins import splittable
-from downfield.sources.workspace import materialize
+from downfield.runtime.workspace import materialize
 
 _PLAYER, _DEFENSE = ["season", "player_id"], ["season", "opponent_team"]
 _MAX_ITERATIONS = 200

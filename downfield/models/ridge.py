@@ -20,7 +20,7 @@ from downfield.functions.numeric import dot_product, weighted_sum
 from downfield.models.moments import Moments, moments_by
 from downfield.models.scaling import NoRowsError, Scaler
 from downfield.operators.model_rows import feature_names, in_split
-from downfield.sources.literals import small_table
+from downfield.runtime.literals import small_table
 
 ALPHAS = (0.1, 1.0, 10.0)
 

@@ -7,8 +7,8 @@ from typing import TypeVar
 import numpy as np
 from pyspark.sql import SparkSession
 
-from downfield.sources import files
-from downfield.sources.literals import small_table
+from downfield.runtime import files
+from downfield.runtime.literals import small_table
 
 Fitted = TypeVar("Fitted")
 

@@ -15,7 +15,7 @@ from downfield.functions.numeric import finite_or_null
 from downfield.functions.scoring import in_tenths
 from downfield.operators.joins import null_safe_join, splittable
 from downfield.operators.sequences import Sequences, sequences
-from downfield.sources.workspace import materialize
+from downfield.runtime.workspace import materialize
 
 # Powers of ten within which doubles stay clear of overflow, and below which they become zero.
 _SAFE_MAGNITUDE = 200

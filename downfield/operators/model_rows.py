@@ -1,12 +1,10 @@
 """From the feature table to rows that a model can learn from."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.columns import LABEL, PLAYER_ID_NAMES, ROW_IDS, numeric_columns, present
-from downfield.functions.calendar import SPLIT_SEASONS, split_of
+from downfield.functions.calendar import SPLIT_SEASONS, Splits, split_of
 from downfield.functions.history import SHORT_SPAN
 from downfield.functions.numeric import all_finite
 
@@ -25,6 +23,9 @@ ID_COLUMNS = (
     "split",
 )
 
+# Those of them that are only there for people to read.
+DISPLAY_COLUMNS = ("player_name", "player_display_name", "team", "opponent_team", "home_away")
+
 
 def feature_names(rows: DataFrame) -> list[str]:
     """The model's inputs: every numeric column that is neither an id nor the label."""
@@ -49,7 +50,7 @@ def keep_complete(rows: DataFrame) -> DataFrame:
     return rows.where(all_finite([*feature_names(rows), LABEL]))
 
 
-def add_split(rows: DataFrame, splits: Mapping[str, tuple[int, int]] = SPLIT_SEASONS) -> DataFrame:
+def add_split(rows: DataFrame, splits: Splits = SPLIT_SEASONS) -> DataFrame:
     """Add each row's `split`, and drop seasons that belong to none.
 
     A row goes by its own season, so a player's last row of a split can take its label from the
@@ -63,9 +64,9 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
-def to_model_rows(features: DataFrame) -> DataFrame:
+def to_model_rows(features: DataFrame, splits: Splits = SPLIT_SEASONS) -> DataFrame:
     """The complete rows of a feature table, split by season and arranged by role."""
-    return arrange_by_role(add_split(keep_complete(features)))
+    return arrange_by_role(add_split(keep_complete(features), splits))
 
 
 def random_draw(rows: DataFrame, *purpose: Column | str | int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from downfield.columns import PLAYER_WEEK, require
 from downfield.operators.joins import splittable
 from downfield.operators.lines import SHORT_NAMES
-from downfield.sources.workspace import materialize
+from downfield.runtime.workspace import materialize
 
 REPEATED_KEY = "repeated_key"
 

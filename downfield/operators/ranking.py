@@ -30,7 +30,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `count` rows of each key, with their `rank` from 1.
 
-    Spark applies the limit before the shuffle too, so each task sends `count` rows per key.
+    Spark applies a limit of up to 1,000 before the shuffle too, so each task sends only `count`
+    rows per key.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

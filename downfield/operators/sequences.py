@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from downfield.operators.joins import null_safe_join
-from downfield.session import shuffle_partitions
+from downfield.runtime.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.downfield.minSliceRows"
 
@@ -69,7 +69,10 @@ class Sequences:
         return replace(self, frame=self.frame.where(condition))
 
     def with_earlier_sums(self, values: Mapping[str, Column], *within: str) -> "Sequences":
-        """Add the sum of each value over all earlier rows of the sequence; 0 if there are none."""
+        """Add the sum of each value over all earlier rows of the sequence; 0 if there are none.
+
+        The sums start anew whenever one of the leading order columns named in `within` changes.
+        """
         summed = self._with_earlier(values, within, F.sum, _add_known)
         return summed.with_columns({name: F.zeroifnull(name) for name in values})
 
@@ -106,11 +109,10 @@ class Sequences:
             .groupBy(*scope, _SLICE)
             .agg(*(aggregate(value).alias(carried[name]) for name, value in values.items()))
             .withColumns({name: aggregate(name).over(earlier_slices) for name in carried.values()})
+            .dropna(how="all", subset=list(carried.values()))
         )
-        # With a row per slice, the carry is as small as the list of cuts. `within` can multiply it.
-        joined = null_safe_join(
-            local.frame, carry if within else F.broadcast(carry), [*scope, _SLICE], "left"
-        )
+        # Only one group straddles each cut, so the carry has no more rows than there are cuts.
+        joined = null_safe_join(local.frame, F.broadcast(carry), [*scope, _SLICE], "left")
         complete = joined.withColumns({name: combine(name, carried[name]) for name in values})
         return replace(self, frame=complete.drop(*carried.values()))
 
@@ -242,7 +244,7 @@ def _count_marks_passed(
     """Add how many of the sorted marks lie at or before each row; null unless `is_cut`.
 
     This is a binary search that settles one bit of the count per step. Unrolled like this, it runs
-    as generated code, about ten times faster than a loop in a higher-order function.
+    as generated code, several times faster than a loop in a higher-order function.
     """
     marks_type, passed = ArrayType(rows.select(*position).schema), F.col(_PASSED)
     rows = rows.withColumn(_PASSED, F.when(is_cut, 0))

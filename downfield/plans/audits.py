@@ -16,13 +16,13 @@ from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.feature_table import labelled_careers, offensive_games
 from downfield.operators.joins import union_all
 from downfield.operators.lines import keep_positions
-from downfield.operators.model_rows import feature_names, in_split, to_model_rows
-from downfield.plans.datasets import MODELLING, modelling_dataset
-from downfield.session import concurrently
-from downfield.sources import files
-from downfield.sources.literals import small_table
+from downfield.operators.model_rows import feature_names, in_split
+from downfield.plans.recipes import STANDARD, Study
+from downfield.runtime import files
+from downfield.runtime.literals import small_table
+from downfield.runtime.session import map_in_parallel
+from downfield.runtime.workspace import job_folder
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import job_folder
 
 # The key that each side table should be unique in, and its unique row number if it has one.
 _SIDE_TABLE_KEYS = {
@@ -58,7 +58,7 @@ def source_quality_report(
             .withColumns({"source": F.lit(name), "checked_rows": F.lit(table.count()).cast("long")})
         )
 
-    counts = union_all(concurrently(spark, check, tables))
+    counts = union_all(map_in_parallel(spark, check, tables))
     return counts.select("source", "rule", "checked_rows", "failed_rows")
 
 
@@ -95,9 +95,9 @@ def dataset_shape(
     )
 
 
-def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_gap_audit(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """How far ahead the labels really lie, and how often they come from a later split."""
-    games = replace(MODELLING, from_next_game=["season", "week"]).careers(Sources(spark, data_dir))
+    build = replace(study.build, from_next_game=["season", "week"])
     seasons_ahead = F.col("next_season") - F.col("season")
     weeks_ahead = F.col("next_week") - F.col("week")
     gap = (
@@ -107,21 +107,28 @@ def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(weeks_ahead == 1, "next_week")
         .otherwise("same_week")
     )
-    kinds = {"split": split_of("season"), "label_split": split_of("next_season"), "gap": gap}
+    kinds = {
+        "split": split_of("season", study.splits),
+        "label_split": split_of("next_season", study.splits),
+        "gap": gap,
+    }
     return (
-        games.rows()
+        build.careers(study.sources(spark, data_dir))
+        .rows()
         .withColumns(kinds)
         .groupBy(*kinds)
         .agg(F.count("*").alias("row_count"), F.avg(LABEL).alias("mean_label"))
     )
 
 
-def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_missingness(
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD
+) -> DataFrame:
     """Per season, the rows that lack each feature, and those that lack nothing else.
 
     Rows are counted by their pattern of gaps first, so only the patterns are split up by feature.
     """
-    rows = modelling_dataset(spark, data_dir)
+    rows = study.features(spark, data_dir)
     features, count, is_missing = feature_names(rows), F.col("count"), F.col("is_missing")
     is_only_gap = F.size(F.array_remove("gaps", False)) == 1
     return (
@@ -140,12 +147,14 @@ def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD
+) -> DataFrame:
     """Pearson's correlation of every pair among features and label, over the train rows.
 
     It is null if either column is constant.
     """
-    rows = to_model_rows(modelling_dataset(spark, data_dir))
+    rows = study.rows(spark, data_dir)
     names = sorted([*feature_names(rows), LABEL])
     train = moments_of(in_split(rows, TRAIN), names)
     return small_table(
@@ -155,9 +164,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """Each feature's mean and spread per season, measured in deviations of the train rows."""
-    rows = to_model_rows(modelling_dataset(spark, data_dir))
+    rows = study.rows(spark, data_dir)
     features = feature_names(rows)
     seasons = moments_by(rows, features, ["split", "season"])
     train = [moments for (split, _), moments in seasons.items() if split == TRAIN]

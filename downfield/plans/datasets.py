@@ -1,93 +1,23 @@
 """Building labelled feature tables from the landed tables, and exporting them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.functions.history import of_next_game
 from downfield.operators.careers import DEFAULT_MIN_GAMES
-from downfield.operators.feature_table import (
-    complete_features,
-    labelled_careers,
-    offensive_games,
-    with_history,
-)
 from downfield.operators.inspection import report, report_overview, shape
 from downfield.operators.joins import union_all
 from downfield.operators.lines import RECEIVER
-from downfield.operators.model_rows import to_model_rows
-from downfield.operators.sequences import Sequences
-from downfield.session import concurrently
-from downfield.sources import files
+from downfield.plans.recipes import STANDARD, Build, Study
+from downfield.runtime import files
+from downfield.runtime.session import map_in_parallel
+from downfield.runtime.workspace import job_folder, materialize
 from downfield.sources.csv_files import write_csv
 from downfield.sources.tables import Seasons, Sources
-from downfield.sources.workspace import job_folder, materialize
 
 PASS_CATCHERS = (RECEIVER, "TE", "RB")
-MODELLING_SEASONS = tuple(range(2015, 2025))
 EXPORT_SEASONS = {"training": (2021, 2022, 2023, 2024), "evaluation": (2025,)}
 
 
-@dataclass(frozen=True)
-class Build:
-    """The choices that define a feature table.
-
-    Attributes:
-        seasons: All tables are cut to these first, so labels and history never reach outside.
-        positions: A player who appears at several of them has a separate career at each.
-        min_games: Labelled games that a player needs in a season for it to count; 0 for none.
-        with_opportunity: Whether to add expected-production metrics, if that source is there.
-        keep_unlabelled: Whether games without a label stay, such as each player's newest.
-        from_next_game: Columns to copy, as `next_<name>`, from the game that supplies the label.
-        lines_table: The table of box scores.
-    """
-
-    seasons: Seasons = None
-    positions: Sequence[str] = (RECEIVER,)
-    min_games: int | None = DEFAULT_MIN_GAMES
-    with_opportunity: bool = False
-    keep_unlabelled: bool = False
-    from_next_game: Sequence[str] = ()
-    lines_table: str = "player_stats"
-
-    def careers(self, sources: Sources) -> Sequences:
-        """The table's games with their labels, before any features are added."""
-        lines = sources.table(self.lines_table, self.seasons)
-        players = None if "position" in lines.columns else sources.if_available("players")
-        return labelled_careers(
-            offensive_games(lines, self.positions, players),
-            self.min_games,
-            keep_unlabelled=self.keep_unlabelled,
-            per=self._grouping,
-            from_next_game=self.from_next_game,
-        )
-
-    def games(self, sources: Sources) -> DataFrame:
-        """The table's games with their labels and history."""
-        return with_history(self.careers(sources))
-
-    def features(self, sources: Sources, games: DataFrame | None = None) -> DataFrame:
-        """The feature table; or only its rows for a selection of `games`, at less cost."""
-        games = self.games(sources) if games is None else games
-        schedules = opportunity = None
-        if "game_id" in games.columns:
-            schedules = sources.if_available("schedules", self.seasons)
-        if self.with_opportunity:
-            opportunity = sources.if_available("ff_opportunity", self.seasons)
-        leading = [*self._grouping, *map(of_next_game, self.from_next_game)]
-        return complete_features(games, schedules, opportunity, leading)
-
-    @property
-    def _grouping(self) -> list[str]:
-        return ["position"] if len(self.positions) > 1 else []
-
-
-TRAINING = Build()
-MODELLING = Build(MODELLING_SEASONS, min_games=0, with_opportunity=True)
-
-
 def training_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +34,7 @@ def training_dataset(
     With an `output_path` the table is also exported as CSV, replacing earlier output. With a
     `snapshot_dir` the sources are read through snapshots, so the build can be repeated later.
     """
-    build = Build(seasons, [position], min_games, with_opportunity)
+    build = Build(seasons, [position], min_games, with_opportunity=with_opportunity)
     features = build.features(Sources(spark, data_dir, snapshot_dir))
     return write_csv(features, output_path) if output_path else features
 
@@ -120,23 +50,20 @@ def archive_training_dataset(
 
     Positions come from the player register. Features whose inputs the layout lacks are left out.
     """
-    build = Build(positions=[position], min_games=min_games, lines_table="archive_stats")
+    build = Build(
+        positions=[position], min_games=min_games, with_context=False, lines_table="archive_stats"
+    )
     return build.features(Sources(spark, data_dir))
 
 
-def modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input of all models: every labelled game of 2015-2024, with expected production."""
-    return MODELLING.features(Sources(spark, data_dir))
-
-
-def model_rows(sources: Sources, build: Build = MODELLING) -> DataFrame:
-    """The complete rows of a build, split by season and stored for repeated passes."""
-    return materialize(to_model_rows(build.features(sources)))
+def modelling_dataset(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
+    """The input of all models: every labelled game of a study, with its expected production."""
+    return study.features(spark, data_dir)
 
 
-def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """The model-ready table: ids, split, numeric features and label, for complete rows only."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = materialize(study.rows(spark, data_dir))
     report("Shape of each split", shape(rows, by=["split"]))
     return rows
 
@@ -148,7 +75,7 @@ def export_sets(sources: Sources, output_dir: str) -> dict[str, DataFrame]:
         features = Build(EXPORT_SEASONS[name], min_games=0).features(sources)
         return write_csv(features, files.join(output_dir, name))
 
-    exports = concurrently(sources.spark, export, EXPORT_SEASONS)
+    exports = map_in_parallel(sources.spark, export, EXPORT_SEASONS)
     return dict(zip(EXPORT_SEASONS, exports, strict=True))
 
 
@@ -166,7 +93,7 @@ def train_eval_export(
     """
     sources = Sources(spark, data_dir).frozen(snapshot_dir)
     exports = export_sets(sources, job_folder(spark, "train_eval_export", output_dir))
-    concurrently(spark, lambda name: report_overview(f"the {name} set", exports[name]), exports)
+    map_in_parallel(spark, lambda name: report_overview(f"the {name} set", exports[name]), exports)
     return union_all(
         [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in exports.items()]
     )
@@ -185,5 +112,5 @@ def position_training_datasets(
     def export(position: str) -> None:
         write_csv(features.where(F.col("position") == position), files.join(folder, position))
 
-    concurrently(spark, export, PASS_CATCHERS)
+    map_in_parallel(spark, export, PASS_CATCHERS)
     return features

@@ -18,11 +18,11 @@ from downfield.models.store import load_model
 from downfield.models.uncertainty import add_intervals, bootstrap_errors
 from downfield.operators import diagnostics
 from downfield.operators.feature_table import CONTEXT_FEATURES, USAGE_FEATURES
-from downfield.operators.model_rows import feature_names, in_split, to_model_rows
+from downfield.operators.model_rows import feature_names, in_split
 from downfield.operators.ranking import top_k
-from downfield.plans.datasets import model_rows, modelling_dataset
-from downfield.sources.literals import small_table
-from downfield.sources.tables import Sources
+from downfield.plans.recipes import STANDARD, Study
+from downfield.runtime.literals import small_table
+from downfield.runtime.workspace import materialize
 
 
 def chosen_ridge(rows: DataFrame, model_path: str | None) -> Ridge:
@@ -30,8 +30,7 @@ def chosen_ridge(rows: DataFrame, model_path: str | None) -> Ridge:
     return load_model(rows.sparkSession, Ridge, model_path) if model_path else tune_ridge(rows)
 
 
-def _ridge_predictions(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    rows = model_rows(Sources(spark, data_dir))
+def _ridge_predictions(rows: DataFrame, model_path: str | None) -> DataFrame:
     return predictions(rows, chosen_ridge(rows, model_path))
 
 
@@ -42,9 +41,9 @@ def _compare(rows: DataFrame, name: str, forecasts: dict[str, Column]) -> DataFr
     return measure(scored, [name, "split"])
 
 
-def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_metrics(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """The errors of simple forecasts that any model has to beat, on each split."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = study.stored_rows(spark, data_dir)
     (train_mean,) = in_split(rows, TRAIN).agg(F.avg(LABEL)).first()
     forecasts = {
         "train_mean": F.lit(train_mean).cast("double"),
@@ -54,36 +53,41 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare(rows, "forecast", forecasts)
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """MAE, RMSE and R2 of ridge and of the neural network, side by side on each split."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = study.stored_rows(spark, data_dir)
     models = {"ridge": tune_ridge(rows), "mlp": train_network(in_split(rows, TRAIN))}
     return _compare(rows, "model", {name: model.prediction() for name, model in models.items()})
 
 
 def coefficient_ranking(
-    spark: SparkSession, data_dir: str, *, top: int = 20, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    top: int = 20,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The features with the largest coefficients, in points per train deviation."""
-    model = chosen_ridge(to_model_rows(modelling_dataset(spark, data_dir)), model_path)
+    model = chosen_ridge(study.rows(spark, data_dir), model_path)
     sizes = zip(model.features, abs(model.coefficients), strict=True)
     table = small_table(spark, sizes, "feature string, abs_coefficient double")
     return top_k(table, "abs_coefficient", top, tie_break="feature")
 
 
 def ridge_permutation_importance(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """How much the test R2 of ridge falls when each feature is shuffled."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = study.stored_rows(spark, data_dir)
     return permutation_importance(in_split(rows, TEST), chosen_ridge(rows, model_path))
 
 
 def mlp_feature_importance(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """How much the test R2 of the neural network falls when each feature is shuffled."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = study.stored_rows(spark, data_dir)
     if model_path:
         network = load_model(spark, Network, model_path)
     else:
@@ -99,9 +103,11 @@ def mlp_permutation_importance(
     return top_k(importance, "importance", top, tie_break="feature")
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_group_ablation(
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD
+) -> DataFrame:
     """The errors of ridge, tuned anew on the same rows, without each family of features."""
-    rows = to_model_rows(modelling_dataset(spark, data_dir))
+    rows = study.rows(spark, data_dir)
     features, splits = feature_names(rows), split_moments(rows)
     families = {
         "none": [],
@@ -126,33 +132,44 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_vs_actual(
-    spark: SparkSession, data_dir: str, *, bins: int = 20, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    bins: int = 20,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The binned table behind a plot of predictions against actual points."""
-    scored = in_split(_ridge_predictions(spark, data_dir, model_path), TEST)
-    return diagnostics.binned_comparison(scored, bins)
+    scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
+    return diagnostics.binned_comparison(in_split(scored, TEST), bins)
 
 
 def ridge_calibration(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """Whether low and high projections come true on average: means by decile, in each split."""
-    return diagnostics.decile_means(_ridge_predictions(spark, data_dir, model_path))
+    scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
+    return diagnostics.decile_means(scored)
 
 
 def ranking_quality(
-    spark: SparkSession, data_dir: str, *, top: int = 25, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    top: int = 25,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Week by week, how well the model orders receivers and how many of the best it finds."""
-    scored = in_split(_ridge_predictions(spark, data_dir, model_path), TEST)
-    return diagnostics.rank_agreement(scored, ["season", "week"], top)
+    scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
+    return diagnostics.rank_agreement(in_split(scored, TEST), ["season", "week"], top)
 
 
 def error_by_segment(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """Bias and size of the errors for each player, each team, each week number and overall."""
-    rows = model_rows(Sources(spark, data_dir))
+    rows = materialize(study.rows(spark, data_dir))
     scored = predictions(in_split(rows, TEST), chosen_ridge(rows, model_path), keeping=["team"])
     segments = {
         "player": F.col("player_id"),
@@ -164,10 +181,15 @@ def error_by_segment(
 
 
 def prediction_intervals(
-    spark: SparkSession, data_dir: str, *, coverage: float = 0.8, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    coverage: float = 0.8,
+    model_path: str | None = None,
 ) -> DataFrame:
     """A range around each projection, from the validation errors of similar projections."""
-    scored = _ridge_predictions(spark, data_dir, model_path)
+    scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
     ranged = add_intervals(in_split(scored, TEST), in_split(scored, VALIDATION), coverage)
     return ranged.select(
         *present(scored, ROW_IDS), "band", "actual", "prediction", "lower_points", "upper_points"
@@ -175,7 +197,8 @@ def prediction_intervals(
 
 
 def metric_bootstrap_intervals(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """How much of the measured test error could be sampling luck: 95% ranges of MAE and MSE."""
-    return bootstrap_errors(in_split(_ridge_predictions(spark, data_dir, model_path), TEST))
+    scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
+    return bootstrap_errors(in_split(scored, TEST))

@@ -14,9 +14,9 @@ from downfield.operators.enrich import first_listings
 from downfield.operators.form import add_usage_trends, add_volatility, smoothed_points
 from downfield.operators.lines import scored_receiver_lines
 from downfield.operators.teams import trailing_weekly_means
-from downfield.plans.datasets import TRAINING, Build
+from downfield.plans.recipes import TRAINING, Build
+from downfield.runtime.workspace import materialize
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import materialize
 
 UNLIKELY_TO_PLAY = ("out", "doubtful")
 

@@ -15,14 +15,14 @@ from downfield.operators.careers import career_tails
 from downfield.operators.corrections import affected_players, corrected_lines, line_changes
 from downfield.operators.feature_table import keep_build_inputs, offensive_games
 from downfield.operators.joins import having_keys_of, union_all
-from downfield.plans.datasets import TRAINING, Build
-from downfield.session import concurrently
-from downfield.sources import files
+from downfield.plans.recipes import TRAINING, Build
+from downfield.runtime import files
+from downfield.runtime.session import map_in_parallel
+from downfield.runtime.workspace import job_folder, materialize, scratch_folder
 from downfield.sources.box_score_table import BoxScoreTable
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.snapshots import read_through
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import job_folder, materialize, scratch_folder
 
 
 def merge_stat_corrections(
@@ -73,7 +73,7 @@ def rebuild_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         {"fresh": corrected.frozen(new)},
     ]
     return (
-        union_all(concurrently(spark, build_in_turn, runs_by_folder))
+        union_all(map_in_parallel(spark, build_in_turn, runs_by_folder))
         .groupBy("run", "season")
         .agg(
             F.count("*").alias("row_count"),

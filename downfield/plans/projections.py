@@ -5,7 +5,7 @@ feature is left out rather than projected from an older game. Jobs use the ridge
 `model_path`, and tune one if none is given.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from downfield.operators.careers import latest_games, latest_games_as_of, regula
 from downfield.operators.lines import score
 from downfield.operators.model_rows import keep_with_history, to_model_rows
 from downfield.operators.ranking import last_per_key, top_k, top_per_key
-from downfield.plans.datasets import MODELLING, Build, modelling_dataset
 from downfield.plans.evaluation import chosen_ridge
+from downfield.plans.recipes import STANDARD, Build, Study
+from downfield.runtime.workspace import materialize
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import materialize
 
 TARGET_SEASON, TARGET_WEEK = 2024, 6
 BOARD_SIZE = 25
@@ -28,33 +28,44 @@ REGULAR_SEASON_WEEKS = 18
 
 
 def filter_before_cutoff(
-    spark: SparkSession, data_dir: str, *, season: int = TARGET_SEASON, week: int = TARGET_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    season: int = TARGET_SEASON,
+    week: int = TARGET_WEEK,
 ) -> DataFrame:
     """The regular-season rows of the modelling table from before a target week."""
-    return regular_season_before(modelling_dataset(spark, data_dir), season, week)
+    return regular_season_before(study.features(spark, data_dir), season, week)
 
 
 def latest_row_as_of(
-    spark: SparkSession, data_dir: str, *, season: int = TARGET_SEASON, week: int = TARGET_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    season: int = TARGET_SEASON,
+    week: int = TARGET_WEEK,
 ) -> DataFrame:
     """Each receiver's last regular-season feature row before a target week, if it has history."""
-    sources = Sources(spark, data_dir)
-    games = regular_season_before(MODELLING.games(sources), season, week)
-    return keep_with_history(_latest_features(MODELLING, sources, games)).drop(LABEL)
+    sources = study.sources(spark, data_dir)
+    games = regular_season_before(study.build.games(sources), season, week)
+    return keep_with_history(_latest_features(study.build, sources, games)).drop(LABEL)
 
 
 def weekly_projection(
     spark: SparkSession,
     data_dir: str,
     *,
+    study: Study = STANDARD,
     season: int = TARGET_SEASON,
     week: int = TARGET_WEEK,
     top: int = BOARD_SIZE,
     model_path: str | None = None,
 ) -> DataFrame:
     """The board for a target week: the receivers with the most projected points, best first."""
-    features = materialize(modelling_dataset(spark, data_dir))
-    model = chosen_ridge(to_model_rows(features), model_path)
+    features = materialize(study.features(spark, data_dir))
+    model = chosen_ridge(to_model_rows(features, study.splits), model_path)
     projected = project(latest_games(regular_season_before(features, season, week)), model)
     shown = ["player_id", "player_display_name", "player_name", "team", "season", "week"]
     board = top_k(projected.select("stat_id", *shown, "prediction"), "prediction", top, "stat_id")
@@ -65,14 +76,14 @@ def projection_boards(
     spark: SparkSession,
     data_dir: str,
     *,
-    seasons: Sequence[int] = (2023, 2024),
+    study: Study = STANDARD,
     top: int = BOARD_SIZE,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Replay the board for every regular-season week of some seasons, next to what was scored."""
-    sources = Sources(spark, data_dir)
-    features = materialize(MODELLING.features(sources))
-    model = chosen_ridge(to_model_rows(features), model_path)
+    """Replay the board for every regular week of the test seasons, next to what was scored."""
+    sources, seasons = study.sources(spark, data_dir), study.test_seasons
+    features = materialize(study.build.features(sources))
+    model = chosen_ridge(to_model_rows(features, study.splits), model_path)
     projected = project(features.where(is_regular_season()), model, keep_incomplete=True)
 
     target = ["target_season", "target_week"]
@@ -90,12 +101,12 @@ def projection_boards(
 
 
 def current_projections(
-    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD, model_path: str | None = None
 ) -> DataFrame:
     """Every receiver's next game, projected from the newest one, which has no label yet."""
-    sources = Sources(spark, data_dir)
-    model = chosen_ridge(to_model_rows(MODELLING.features(sources)), model_path)
-    build = Build(min_games=0, with_opportunity=True, keep_unlabelled=True)
+    sources = study.sources(spark, data_dir)
+    model = chosen_ridge(study.rows(spark, data_dir), model_path)
+    build = replace(study.build, seasons=None, keep_unlabelled=True)
     games = build.games(sources).where(F.col("player_id").isNotNull() & is_regular_season())
     return project(_latest_features(build, sources, games), model).select(
         "player_id", "player_display_name", "team", "stat_id", "season", "week", "prediction"

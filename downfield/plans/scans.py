@@ -9,11 +9,11 @@ from downfield.operators.inspection import PREVIEW_ROWS, preview, report_overvie
 from downfield.operators.joins import union_all
 from downfield.operators.lines import keep_positions, keep_receiver_columns
 from downfield.plans.datasets import EXPORT_SEASONS
-from downfield.session import concurrently
+from downfield.runtime.session import map_in_parallel
+from downfield.runtime.workspace import job_folder
 from downfield.sources.csv_files import write_csv
 from downfield.sources.snapshots import snapshot_name
 from downfield.sources.tables import Seasons, Sources
-from downfield.sources.workspace import job_folder
 
 SEASONAL_TABLES = ("player_stats", "schedules", "injuries", "ff_opportunity")
 
@@ -84,7 +84,7 @@ def snapshot_sources(
         return sizes.select(F.lit(snapshot_name(table, seasons)).alias("snapshot"), "*")
 
     wanted = [(table, seasons) for table in SEASONAL_TABLES for seasons in EXPORT_SEASONS.values()]
-    return union_all(concurrently(spark, freeze, [*wanted, ("players", None)]))
+    return union_all(map_in_parallel(spark, freeze, [*wanted, ("players", None)]))
 
 
 def export_table(

@@ -7,7 +7,7 @@ from downfield.functions.history import LAG_FEATURES, ROLLING_FEATURES
 from downfield.operators import careers, enrich, lines, model_rows
 from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.feature_table import keep_model_columns
-from downfield.plans.datasets import modelling_dataset
+from downfield.plans.recipes import STANDARD, Study
 from downfield.sources.tables import Sources
 
 
@@ -153,21 +153,24 @@ def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_model_columns(labelled, extra_features=["targets", "carries"])
 
 
-def select_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_feature_frame(
+    spark: SparkSession, data_dir: str, *, study: Study = STANDARD
+) -> DataFrame:
     """The modelling table as ids, numeric features and label, before any row is dropped."""
-    return model_rows.arrange_by_role(modelling_dataset(spark, data_dir))
+    return model_rows.arrange_by_role(study.features(spark, data_dir))
 
 
-def require_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def require_history(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """The rows of the modelling table that have all their three-game means."""
-    return model_rows.keep_with_history(modelling_dataset(spark, data_dir))
+    return model_rows.keep_with_history(study.features(spark, data_dir))
 
 
-def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_cases(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """The rows of the modelling table whose features and label are all finite."""
-    return model_rows.keep_complete(modelling_dataset(spark, data_dir))
+    return model_rows.keep_complete(study.features(spark, data_dir))
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_split(spark: SparkSession, data_dir: str, *, study: Study = STANDARD) -> DataFrame:
     """The split, train, validation or test, of every line whose season has one."""
-    return _with_keys(model_rows.add_split(Sources(spark, data_dir).player_stats()), "split")
+    box_scores = study.sources(spark, data_dir).player_stats(study.build.seasons)
+    return _with_keys(model_rows.add_split(box_scores, study.splits), "split")

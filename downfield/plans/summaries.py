@@ -14,8 +14,8 @@ from downfield.operators.enrich import add_game_context
 from downfield.operators.lines import keep_positions, score, scored_receiver_lines
 from downfield.operators.ranking import last_per_key, top_k, top_per_key
 from downfield.operators.teams import depth_chart
+from downfield.runtime.workspace import materialize
 from downfield.sources.tables import Sources
-from downfield.sources.workspace import materialize
 
 SCORE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 

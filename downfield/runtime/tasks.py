@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.sources import files
-from downfield.sources.workspace import scratch_folder
+from downfield.runtime import files
+from downfield.runtime.workspace import scratch_folder
 
 Summary = TypeVar("Summary")
 

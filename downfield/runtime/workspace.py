@@ -7,12 +7,13 @@ outlive any executor, and so does the output of a job that was not told where to
 import functools
 import hashlib
 import logging
+import posixpath
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.sources import files
+from downfield.runtime import files
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +47,9 @@ def snapshot_folder(spark: SparkSession, data_dir: str, chosen: str | None = Non
     """Where snapshots of `data_dir` lie: the chosen folder, or else one that every run finds."""
     if chosen:
         return str(chosen)
-    digest = hashlib.sha256(files.qualified(spark, data_dir).encode()).hexdigest()
-    return files.join(shared_folder(spark), "snapshots", digest[:16])
+    source = files.qualified(spark, data_dir)
+    digest = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return files.join(shared_folder(spark), "snapshots", f"{digest}-{posixpath.basename(source)}")
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from downfield.sources import files
+from downfield.runtime import files
 
 _DIALECT = {
     "header": True,

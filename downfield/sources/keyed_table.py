@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from downfield.operators.joins import null_safe_join, union_all
 from downfield.operators.ranking import last_per_key
-from downfield.sources import files
-from downfield.sources.literals import empty_table
+from downfield.runtime import files
+from downfield.runtime.literals import empty_table
 
 _DELETED = "_deleted"
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|full)")

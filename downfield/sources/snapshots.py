@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.sources import files
+from downfield.runtime import files
 
 
 def snapshot_name(table: str, seasons: Iterable[int] | None = None) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.columns import require
-from downfield.sources import files, workspace
-from downfield.sources.literals import empty_table
+from downfield.runtime import files, workspace
+from downfield.runtime.literals import empty_table
 from downfield.sources.schemas import SCHEMAS
 from downfield.sources.snapshots import read_through, snapshot_name
 

@@ -1,7 +1,6 @@
 """Taking in the feeds of box scores, corrections, injury reports and expected production.
 
-Results do not depend on the order of arrival or on `files_per_batch`. Given the same `work_dir`
-again, a job carries on with the files that are new.
+Results do not depend on the order of arrival, on the size of batches or on restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +14,20 @@ from downfield.operators.feature_table import offensive_games
 from downfield.operators.joins import having_keys_of, union_all
 from downfield.operators.lines import keep_positions, score
 from downfield.sources.box_score_table import BoxScoreTable
-from downfield.streaming.runner import StreamRun
+from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun, first_season
 
 ACCEPTED = "accepted"
 MATCH_WINDOW_HOURS = 168
 
 
 def stream_stats_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Append scored receiver games to a table, and unusable lines to a quarantine.
 
     The result holds both, with an `outcome` of 'accepted', 'null_player' or 'unscorable'.
     """
-    run = StreamRun.of("stream_stats_ingest", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_stats_ingest", spark, data_dir, options)
     outcome = (
         F.when(F.col("player_id").isNull(), "null_player")
         .when(F.col(POINTS).isNull(), "unscorable")
@@ -42,7 +37,7 @@ def stream_stats_ingest(
     judged = games.select(*LINE_KEYS, outcome.alias("outcome"), POINTS)
     is_accepted = F.col("outcome") == ACCEPTED
     outputs = {ACCEPTED: judged.where(is_accepted), "quarantine": judged.where(~is_accepted)}
-    run.drain(
+    run.run_queries(
         {
             name: lines.writeStream.format("parquet").option("path", run.path(name))
             for name, lines in outputs.items()
@@ -52,17 +47,13 @@ def stream_stats_ingest(
 
 
 def stream_corrections_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Keep a stored copy of the box scores current as corrections arrive.
 
     The result shows each line's receiving stats and the correction that it now stands on.
     """
-    run = StreamRun.of("stream_corrections_upsert", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_corrections_upsert", spark, data_dir, options)
     table = BoxScoreTable(run.path("lines"), run.static.player_stats())
     run.for_each_batch(run.feed("stat_corrections"), table.apply)
     return table.lines().select(
@@ -82,17 +73,13 @@ def stream_corrections_upsert(
 
 
 def stream_injury_status(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Keep each player's latest injury report per game week, and the number of reports.
 
     A report that arrives again counts once, and one without a time is older than any other.
     """
-    run = StreamRun.of("stream_injury_status", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_injury_status", spark, data_dir, options)
     game_week = ["gsis_id", "season", "week"]
     reports = (
         run.feed("injuries")
@@ -105,12 +92,14 @@ def stream_injury_status(
             "date_modified",
         )
     )
-    seen = run.table("seen", reports.select("report_id").schema, ["report_id"])
+    seen = run.table("seen", reports.select("report_id", "season").schema, ["report_id"])
     statuses = run.table("statuses", reports.schema, game_week)
 
     def take_in(batch: DataFrame, version: int) -> None:
-        unseen = batch.distinct().join(seen.read(before=version), "report_id", "left_anti")
-        standing = having_keys_of(statuses.read(before=version), batch, game_week)
+        is_recent = F.col("season") >= first_season(batch)
+        known = seen.read(before=version).where(is_recent)
+        unseen = batch.distinct().join(known, "report_id", "left_anti")
+        standing = having_keys_of(statuses.read(before=version).where(is_recent), batch, game_week)
         latest = F.max(F.struct("date_modified", "report_id", "injury_status"))
         merged = (
             unseen.unionByName(standing)
@@ -118,25 +107,21 @@ def stream_injury_status(
             .agg(F.sum("report_count").alias("report_count"), latest.alias("latest"))
         )
         statuses.upsert(merged.select("*", "latest.*"), version)
-        seen.upsert(batch.select("report_id").distinct(), version)
+        seen.upsert(batch.select("report_id", "season").distinct(), version)
 
     run.for_each_batch(reports, take_in)
     return statuses.read()
 
 
 def stream_opportunity_join(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Pair receiver lines with expected production published within a week of them.
 
     A line without a partner is published at once, with null metrics. That row is withdrawn when
     the first partner arrives, so there is no waiting for a watermark to give up on one.
     """
-    run = StreamRun.of("stream_opportunity_join", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_opportunity_join", spark, data_dir, options)
     published = F.col("published_at")
     line_feed = score(keep_positions(run.feed("player_stats"))).select(
         *LINE_KEYS, POINTS, published.alias("line_time")
@@ -159,10 +144,11 @@ def stream_opportunity_join(
         lines.upsert(new_lines, version)
         estimates.upsert(new_estimates, version)
 
-        late_pairs = _pair_up(lines.read(before=version), new_estimates, "inner")
-        no_longer_alone = late_pairs.withColumn("opp_id", F.lit(None).cast("bigint")).select(*pair)
-        new_pairs = _pair_up(new_lines, estimates.read(), "left").unionByName(late_pairs)
-        pairs.upsert(new_pairs, version, deleting=no_longer_alone.distinct())
+        is_recent = F.col("season") >= first_season(batch)
+        new_pairs = _pair_up(new_lines, estimates.read().where(is_recent), "left")
+        late_pairs = _pair_up(lines.read(before=version).where(is_recent), new_estimates, "inner")
+        matched = late_pairs.select("stat_id", F.lit(None).cast("bigint").alias("opp_id"))
+        pairs.upsert(new_pairs.unionByName(late_pairs), version, deleting=matched.distinct())
 
     run.for_each_batch(both, take_in)
     return pairs.read()

@@ -1,7 +1,6 @@
 """Running totals over the box-score feed: per team and game, and per day of publication.
 
-Results do not depend on the order of arrival or on `files_per_batch`. Given the same `work_dir`
-again, a job carries on with the files that are new.
+Results do not depend on the order of arrival, on the size of batches or on restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from downfield.functions.calendar import (
     utc_date,
 )
 from downfield.operators.enrich import add_game_context, add_kickoff
-from downfield.streaming.runner import StreamRun
+from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun
 
 GAME_STATS = ("targets", "receptions", "receiving_yards", "receiving_tds")
 LATE_AFTER_HOURS = 48
@@ -27,14 +26,10 @@ _LATENESS = """
 
 
 def stream_game_totals(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Keep each team's receiving totals per game current, next to the game's betting total."""
-    run = StreamRun.of("stream_game_totals", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_game_totals", spark, data_dir, options)
     team_game = ["game_id", "team"]
     running = (
         run.feed("player_stats")
@@ -66,17 +61,13 @@ def stream_game_totals(
 
 
 def stream_feed_lateness(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Track, per UTC day of publication, how long after kickoff box scores come out.
 
     It shows when a week has settled enough to be frozen in a snapshot.
     """
-    run = StreamRun.of("stream_feed_lateness", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_feed_lateness", spark, data_dir, options)
     days = run.table("days", StructType.fromDDL(_LATENESS), ["publish_date"])
 
     def take_in(batch: DataFrame, version: int) -> None:

@@ -1,7 +1,7 @@
 """Keeping receivers' labels, form and projections current as their games arrive.
 
-Games count in order of play, not of arrival, so results do not depend on that order or on
-`files_per_batch`. Given the same `work_dir` again, a job carries on with the files that are new.
+Games count in order of play, not of arrival, so results do not depend on that order, on the size
+of batches or on restarts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +12,17 @@ from downfield.columns import LABEL, LINE_KEYS, POINTS
 from downfield.functions import history
 from downfield.functions.calendar import is_regular_season
 from downfield.functions.history import LAGGED_STATS, LONG_SPAN, SPANS
-from downfield.models.ridge import Ridge
+from downfield.models.ridge import Ridge, tune_ridge
 from downfield.models.scoring import project
 from downfield.models.store import load_model, save_model
 from downfield.operators.careers import career_tails, careers, last_games, latest_games
 from downfield.operators.enrich import add_game_context
 from downfield.operators.feature_table import offensive_games, with_history
 from downfield.operators.joins import having_keys_of, splittable, union_all
-from downfield.plans.training import usage_only_ridge
-from downfield.sources import files
-from downfield.sources.literals import empty_table
-from downfield.streaming.runner import StreamRun
+from downfield.plans.recipes import Study
+from downfield.runtime import files
+from downfield.runtime.literals import empty_table
+from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun, first_season
 
 _PLAYER = ["player_id"]
 _ORDER = ("season", "week", "stat_id")
@@ -44,27 +44,25 @@ def _receiver_games(run: StreamRun, *columns: str) -> DataFrame:
 
 
 def stream_next_game_labels(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Label each game once the player's next one arrives, and repair labels when one comes late.
 
     Every stored game points to its successor. A batch reopens only the games whose successor is
     unknown or lies beyond the player's earliest new game, which is usually just the last one.
     """
-    run = StreamRun.of("stream_next_game_labels", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_next_game_labels", spark, data_dir, options)
     table = run.table("games", StructType.fromDDL(_LINKED_GAME), ["stat_id"])
 
     def take_in(batch: DataFrame, version: int) -> None:
         earliest = batch.groupBy(*_PLAYER).agg(F.min(F.struct(*_ORDER)).alias("earliest"))
         successor = F.struct(*(F.col(history.of_next_game(name)).alias(name) for name in _ORDER))
+        is_last = F.col("next_stat_id").isNull()
         reopened = (
             table.read(before=version)
+            .where(is_last | (F.col("next_season") >= first_season(batch)))
             .join(splittable(earliest), _PLAYER)
-            .where(F.col("next_stat_id").isNull() | (successor > F.col("earliest")))
+            .where(is_last | (successor > F.col("earliest")))
         )
         played = careers(reopened.select(*batch.columns).unionByName(batch), reach=1)
         career = played.window()
@@ -76,17 +74,13 @@ def stream_next_game_labels(
 
 
 def stream_player_form(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
 ) -> DataFrame:
     """Keep every receiver's game count, last game and means over the last three and five.
 
     All that is remembered of a player is the count and the last five games.
     """
-    run = StreamRun.of("stream_player_form", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_player_form", spark, data_dir, options)
     memory = empty_table(spark, _RECENT_GAMES)
     table = run.table("form", _with_form(memory).schema, _PLAYER)
 
@@ -134,16 +128,15 @@ def stream_projections(
     data_dir: str,
     *,
     model_path: str | None = None,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
+    options: StreamOptions = FROM_THE_START,
 ) -> DataFrame:
     """Keep each receiver's next-game projection current, from the last regular-season game.
 
     The stream applies the usage-only ridge model stored at `model_path` and never retrains it.
-    Without a path, the first run trains one and keeps it in `work_dir`. A player whose last game
+    Without a path, the first run trains one and keeps it with its tables. A player whose last game
     lacks a feature loses the projection until a complete game arrives.
     """
-    run = StreamRun.of("stream_projections", spark, data_dir, work_dir, files_per_batch)
+    run = StreamRun("stream_projections", spark, data_dir, options)
     model = load_model(spark, Ridge, model_path or _own_model(run))
     games = _receiver_games(run, "season_type", "game_id", "team", *LAGGED_STATS)
     tails = run.table("career_tails", games.schema, ["stat_id"])
@@ -167,6 +160,6 @@ def stream_projections(
 def _own_model(run: StreamRun) -> str:
     path = run.path("model")
     if not files.is_finished(run.spark, path):
-        _, model = usage_only_ridge(run.static)
-        save_model(run.spark, model, path)
+        rows = Study(with_opportunity=False).rows(run.spark, run.static.data_dir)
+        save_model(run.spark, tune_ridge(rows), path)
     return path

@@ -5,52 +5,56 @@ grow without bound keep it in a stored table rather than in Spark's state store.
 updated by ordinary joins and aggregates, which spread a hot key over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from downfield.sources import files
+from downfield.runtime import files
+from downfield.runtime.workspace import job_folder
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.schemas import SCHEMAS
 from downfield.sources.tables import Sources, landed_path
-from downfield.sources.workspace import job_folder
 
 # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
-class StreamRun:
-    """One run of a streaming job: it takes in every file that is new to `folder`, then stops.
-
-    The folder holds the job's checkpoints and tables. A later run with the same folder resumes
-    where this one ended or was stopped, and neither loses nor doubles a row.
+class StreamOptions:
+    """Where a streaming job keeps its state, and how it paces itself.
+
+    Attributes:
+        work_dir: Holds the checkpoints and tables. A later run with the same folder resumes where
+            the last one ended or was stopped. Without one, the job starts anew in a new folder.
+        files_per_batch: The most files in one micro-batch; by default, all that are new.
+        poll_seconds: How often to look for new files, until the query is stopped. By default the
+            job ends once it has taken in all that has landed.
     """
 
-    spark: SparkSession
-    data_dir: str
-    folder: str
+    work_dir: str | None = None
     files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
+FROM_THE_START = StreamOptions()
+
 
-    @classmethod
-    def of(
-        cls,
-        job: str,
-        spark: SparkSession,
-        data_dir: str,
-        work_dir: str | None,
-        files_per_batch: int | None,
-    ) -> "StreamRun":
-        """A run in `work_dir`, or from the start in a new folder if none is given."""
-        return cls(spark, data_dir, job_folder(spark, job, work_dir), files_per_batch)
-
-    @property
-    def static(self) -> Sources:
-        """The landed tables, for the side that does not stream."""
-        return Sources(self.spark, self.data_dir)
+def first_season(batch: DataFrame) -> Column:
+    """The earliest season in a batch. Filtering stored rows by it skips older seasons' files."""
+    return batch.agg(F.min("season")).scalar()
+
+
+class StreamRun:
+    """One run of a streaming job. `static` gives the landed tables that do not stream."""
+
+    def __init__(self, job: str, spark: SparkSession, data_dir: str, options: StreamOptions):
+        self.spark, self.options = spark, options
+        self.static = Sources(spark, data_dir)
+        self.folder = job_folder(spark, job, options.work_dir)
 
     def path(self, *names: str) -> str:
         """A place in the job's folder."""
@@ -58,10 +62,10 @@ class StreamRun:
 
     def feed(self, table: str) -> DataFrame:
         """A landed table as a stream of its files, with its declared schema."""
-        path = landed_path(self.spark, self.data_dir, table)
+        path = landed_path(self.spark, self.static.data_dir, table)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.options.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.options.files_per_batch)
         if not files.is_folder(self.spark, path):
             # A stream watches a folder or a pattern, so a single file is spelled as a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -80,17 +84,20 @@ class StreamRun:
         writer = stream.writeStream.outputMode("update").foreachBatch(
             lambda batch, number: handle(batch, number + 1)
         )
-        self.drain({"updates": writer})
+        self.run_queries({"updates": writer})
 
-    def drain(self, writers: dict[str, DataStreamWriter]) -> None:
-        """Run the named queries side by side until they have taken in all that has landed."""
+    def run_queries(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        """Run the named queries side by side until all have ended. If one fails, all stop."""
+        seconds = self.options.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
         queries = []
         try:
             for name, writer in writers.items():
                 checkpointed = writer.option("checkpointLocation", self.path("checkpoints", name))
-                queries.append(checkpointed.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                queries.append(checkpointed.trigger(**trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

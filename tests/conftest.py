@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators.sequences import MIN_SLICE_ROWS_SETTING
-from downfield.session import session_builder
-from downfield.sources.literals import small_table
-from downfield.sources.workspace import SHARED_FOLDER_SETTING
+from downfield.runtime.literals import small_table
+from downfield.runtime.session import session_builder
+from downfield.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support.league import land_league
 
 

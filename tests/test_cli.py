@@ -23,3 +23,14 @@ def test_options_reach_the_job(spark, league_dir, tmp_path, capsys):
     )
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
     assert "expected_yards" in capsys.readouterr().out
+
+
+def test_the_choices_of_a_study_are_options_too(spark, league_dir, tmp_path):
+    options = "--train-seasons 2014 2015 --validation-seasons 2019 --test-seasons 2026".split()
+
+    main(["model_frame", league_dir, *options, "--no-with-opportunity", "--save", str(tmp_path)])
+
+    rows = spark.read.parquet(str(tmp_path))
+    assert "opp_id" not in rows.columns
+    splits = dict(rows.select("season", "split").distinct().collect())
+    assert splits == {2014: "train", 2015: "train", 2019: "validation", 2026: "test"}

@@ -8,6 +8,7 @@ from downfield.columns import LABEL, MOMENTUM, MissingColumnError
 from downfield.operators.feature_table import CONTEXT_FEATURES
 from downfield.plans import datasets, steps
 from downfield.plans.datasets import training_dataset
+from downfield.plans.recipes import Study
 from downfield.sources.csv_files import read_csv
 from downfield.sources.tables import MissingTableError
 from tests.support.compare import assert_same_rows, by_definition, values
@@ -121,6 +122,11 @@ def test_the_build_names_the_column_it_lacks(spark, landed, absent, seasons):
         training_dataset(spark, landed(without=[absent]), seasons=seasons)
 
 
+def test_a_season_cannot_be_in_two_splits():
+    with pytest.raises(ValueError, match="only one"):
+        Study(validation_seasons=[2021, 2022])
+
+
 def test_missing_box_scores_stop_the_build(spark, tmp_path):
     with pytest.raises(MissingTableError, match="player_stats"):
         training_dataset(spark, str(tmp_path))

@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from downfield.plans import scans
-from downfield.sources import workspace
+from downfield.runtime import workspace
 from downfield.sources.csv_files import write_csv
 from downfield.sources.snapshots import read_through, snapshot_name
 from downfield.sources.tables import Sources
 from tests.support.compare import assert_same_rows, values
 from tests.support.league import AWKWARD_NAMES, land
 
+CHARACTERS = st.sampled_from(',"\\\r\n\t\0 #a\ufeff') | st.characters(codec="utf-8")
+
 
 def written_files(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
@@ -84,12 +86,7 @@ def test_an_export_keeps_awkward_values_apart(table, tmp_path):
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(
-    st.lists(
-        st.none() | st.text(st.sampled_from(',"\\\r\n\t\0 #a\ufeff') | st.characters(codec="utf-8")),
-        min_size=50,
-    )
-)
+@given(st.lists(st.none() | st.text(CHARACTERS), min_size=50))
 def test_any_text_survives_an_export(table, tmp_path, texts):
     rows = table("id int, a string, b string", *[(at, text, text) for at, text in enumerate(texts)])
 

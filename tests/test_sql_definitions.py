@@ -6,24 +6,28 @@ import pytest
 
 from downfield.catalog import JOBS
 from downfield.definitions import has_definition
+from downfield.streaming.runner import StreamOptions
 from tests.support.compare import assert_same_rows, by_definition
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_the_sample_tables(spark, sample_dir, name):
-    expected = by_definition(sample_dir, name)
+def assert_job_matches_its_statement(spark, data_dir: str, name: str, **choices) -> None:
+    """Run the job with those of the choices that it takes."""
+    job = JOBS[name]
+    taken = {key: choices[key] for key in choices.keys() & inspect.signature(job).parameters}
+    expected = by_definition(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert_same_rows(job(spark, data_dir, **taken), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_on_the_sample_tables(spark, sample_dir, tmp_path, name):
+    assert_job_matches_its_statement(spark, sample_dir, name, snapshot_dir=str(tmp_path))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_on_a_dirty_league_with_hot_keys(spark, league_dir, name):
-    job = JOBS[name]
-    is_stream = "files_per_batch" in inspect.signature(job).parameters
-    options = {"files_per_batch": 1} if is_stream else {}
-    expected = by_definition(league_dir, name)
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, league_dir, **options), expected)
+    file_by_file = StreamOptions(files_per_batch=1)
+    assert_job_matches_its_statement(spark, league_dir, name, options=file_by_file)
