@@ -98,9 +98,12 @@ def keep_full_seasons(played: Sequences, min_games: int | None) -> Sequences:
     """
     if not min_games or min_games < 0:
         return played
-    known = F.when(F.col("season").isNotNull(), F.col(played.keys[0]))
-    counted = played.with_columns({"_games": F.count(known).over(played.group("season"))})
-    return counted.where(F.col("_games") >= min_games).without("_games")
+    return (
+        played.where(F.col(played.keys[0]).isNotNull() & F.col("season").isNotNull())
+        .with_columns({"_games": F.count("*").over(played.group("season"))})
+        .where(F.col("_games") >= min_games)
+        .without("_games")
+    )
 
 
 def regular_season_before(games: DataFrame, season: int, week: int) -> DataFrame:

@@ -235,7 +235,8 @@ def _cut(whole: Sequences, cuts: Sequence[Row]) -> Sequences:
         .withColumn(_BORROWED, F.col(_SLICE) != F.coalesce(own, F.lit(_UNCUT)))
         .drop(_PASSED)
     )
-    return replace(whole, frame=frame, is_sliced=True)
+    # Left to itself, Spark would keep rows that arrive partitioned by key just where they are.
+    return replace(whole, frame=frame.repartition(*whole.keys, _SLICE), is_sliced=True)
 
 
 def _count_marks_passed(

@@ -10,6 +10,7 @@ from downfield.functions.history import of_next_game
 from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.feature_table import (
     complete_features,
+    keep_build_inputs,
     labelled_careers,
     offensive_games,
     with_history,
@@ -49,9 +50,15 @@ class Build:
     def careers(self, sources: Sources) -> Sequences:
         """The table's games with their labels, before any features are added."""
         lines = sources.table(self.lines_table, self.seasons)
-        players = None if "position" in lines.columns else sources.if_available("players")
+        if "position" in lines.columns:
+            games = offensive_games(lines, self.positions)
+        else:
+            # Stored, so that the join runs once and its hot key can be split: windows that directly
+            # follow a join on the player would make Spark keep each player in one task.
+            placed = offensive_games(lines, self.positions, sources.if_available("players"))
+            games = materialize(keep_build_inputs(placed))
         return labelled_careers(
-            offensive_games(lines, self.positions, players),
+            games,
             self.min_games,
             keep_unlabelled=self.keep_unlabelled,
             per=self._grouping,
