@@ -12,9 +12,11 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from downfield.catalog import JOBS
 from downfield.runtime.files import write_table
-from downfield.runtime.session import session_builder
+from downfield.runtime.session import get_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("downfield").setLevel(logging.INFO)
 
     job, data_dir = JOBS[name], options["data_dir"]
-    spark = session_builder(f"downfield {name}").getOrCreate()
+    spark = get_session(SparkSession.builder.appName(f"downfield {name}"))
     result = job(spark, data_dir, **_arguments_for(job, options))
     if save:
         result = write_table(result, save)

@@ -5,6 +5,7 @@ unpenalised intercept. It is solved exactly from the rows' moments, so fitting e
 measuring each on the validation rows takes one pass over the data in all.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from downfield.columns import LABEL
 from downfield.functions.calendar import TRAIN, VALIDATION
 from downfield.functions.numeric import dot_product, weighted_sum
-from downfield.models.moments import Moments, moments_by
+from downfield.models.moments import Moments, moments_by, moments_of
 from downfield.models.scaling import NoRowsError, Scaler
 from downfield.operators.model_rows import feature_names, in_split
 from downfield.runtime.literals import small_table
@@ -33,6 +34,7 @@ class Ridge:
     coefficients: np.ndarray
     intercept: float
     alpha: float
+    train_rows: int
 
     @classmethod
     def fit(cls, train: Moments, features: Sequence[str], alpha: float) -> "Ridge":
@@ -44,7 +46,7 @@ class Ridge:
         per_unit = inputs.varies / scaler.scale
         gram = inputs.scatter * np.outer(per_unit, per_unit) + alpha * np.eye(len(features))
         coefficients = np.linalg.solve(gram, joint.scatter[:-1, -1] * per_unit)
-        return cls(scaler, coefficients, float(joint.mean[-1]), float(alpha))
+        return cls(scaler, coefficients, float(joint.mean[-1]), float(alpha), train.count)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -77,6 +79,9 @@ class Ridge:
         return float(np.sqrt(variance + bias**2))
 
 
+GroupModels = list[tuple[object, Ridge]]
+
+
 class Trial(NamedTuple):
     """One fit of a search, and how it did on the validation rows."""
 
@@ -84,6 +89,12 @@ class Trial(NamedTuple):
     validation_rmse: float
 
 
+def fit_ridge(train: DataFrame, alpha: float) -> Ridge:
+    """One fit on all the given model rows."""
+    features = feature_names(train)
+    return Ridge.fit(moments_of(train, [*features, LABEL]), features, alpha)
+
+
 def split_moments(rows: DataFrame) -> dict[str, Moments]:
     """The moments of features and label in each split of the model rows that has any."""
     groups = moments_by(rows, [*feature_names(rows), LABEL], ["split"])
@@ -108,19 +119,43 @@ def tune_ridge(rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> Ridge:
     return search_penalties(splits, feature_names(rows), alphas)[0].model
 
 
-def predict_by_group(
-    rows: DataFrame, key: str, models: Sequence[tuple[object, Ridge]]
-) -> DataFrame:
-    """Score each row with every model listed for its value of `key`, as `alpha` and `prediction`.
-
-    All models must use the rows' features. The table that is broadcast has one row per model.
+def tune_by_group(rows: DataFrame, key: str, alphas: Sequence[float] = ALPHAS) -> GroupModels:
+    """A tuned model for each of the few values of `key` that has train and validation rows."""
+    features, groups = feature_names(rows), defaultdict(dict)
+    summaries = moments_by(in_split(rows, TRAIN, VALIDATION), [*features, LABEL], [key, "split"])
+    for (value, split), moments in summaries.items():
+        groups[value][split] = moments
+    return [
+        (value, search_penalties(splits, features, alphas)[0].model)
+        for value, splits in groups.items()
+        if TRAIN in splits and VALIDATION in splits
+    ]
+
+
+def walk_forward_fits(rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> GroupModels:
+    """For each season but the first, a fit per penalty on the rows of all earlier seasons."""
+    features = feature_names(rows)
+    names = [*features, LABEL]
+    past, fits = Moments.pooled(names, []), []
+    for (season,), moments in sorted(moments_by(rows, names, ["season"]).items()):
+        if past.count:
+            fits += [(season, Ridge.fit(past, features, alpha)) for alpha in alphas]
+        past = past.merge(moments)
+    return fits
+
+
+def predictions_by_group(rows: DataFrame, key: str, models: GroupModels) -> DataFrame:
+    """Score each row with every model listed for its value of `key`.
+
+    The label becomes `actual`, and the model's `alpha`, `train_rows` and `prediction` are added.
+    The table that is broadcast for this has one row per model.
     """
-    fitted = StructType.fromDDL("alpha double, _offset double, _weights array<double>")
+    fields = "alpha double, train_rows bigint, _offset double, _weights array<double>"
     table = small_table(
         rows.sparkSession,
-        [(value, model.alpha, model.offset, model.weights) for value, model in models],
-        StructType([rows.schema[key], *fitted]),
+        [(value, fit.alpha, fit.train_rows, fit.offset, fit.weights) for value, fit in models],
+        StructType([rows.schema[key], *StructType.fromDDL(fields)]),
     )
     prediction = F.col("_offset") + dot_product(feature_names(rows), "_weights")
     scored = rows.join(F.broadcast(table), key).withColumn("prediction", prediction)
-    return scored.drop("_offset", "_weights")
+    return scored.withColumnRenamed(LABEL, "actual").drop("_offset", "_weights")

@@ -27,11 +27,16 @@ def overriding_corrections(corrections: DataFrame, applied: DataFrame) -> DataFr
     )
 
 
+def restated_lines(corrections: DataFrame) -> DataFrame:
+    """The lines that the winning corrections put in place, without the withdrawn ones."""
+    standing = winning_corrections(corrections).where(~F.col("is_void"))
+    return standing.drop("correction_id", "is_void")
+
+
 def corrected_lines(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """The lines as the source now has them. A correction beats its line whatever their times."""
-    restated = winning_corrections(corrections).where(~F.col("is_void"))
     untouched = lines.join(corrections.select("stat_id").distinct(), "stat_id", "left_anti")
-    return untouched.select(*lines.columns).unionByName(restated.select(*lines.columns))
+    return untouched.unionByName(restated_lines(corrections))
 
 
 def affected_players(lines: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -7,16 +7,13 @@ from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.inspection import report, report_overview, shape
 from downfield.operators.joins import union_all
 from downfield.operators.lines import RECEIVER
-from downfield.plans.recipes import STANDARD, Build, Study
+from downfield.plans.recipes import PASS_CATCHERS, STANDARD, STANDARD_SETS, Build, ExportSets, Study
 from downfield.runtime import files
 from downfield.runtime.session import map_in_parallel
 from downfield.runtime.workspace import job_folder, materialize
 from downfield.sources.csv_files import write_csv
 from downfield.sources.tables import Seasons, Sources
 
-PASS_CATCHERS = (RECEIVER, "TE", "RB")
-EXPORT_SEASONS = {"training": (2021, 2022, 2023, 2024), "evaluation": (2025,)}
-
 
 def training_dataset(
     spark: SparkSession,
@@ -68,31 +65,21 @@ def model_frame(spark: SparkSession, data_dir: str, *, study: Study = STANDARD)
     return rows
 
 
-def export_sets(sources: Sources, output_dir: str) -> dict[str, DataFrame]:
-    """Export the training and the evaluation set as CSV, and return each as it reads back."""
-
-    def export(name: str) -> DataFrame:
-        features = Build(EXPORT_SEASONS[name], min_games=0).features(sources)
-        return write_csv(features, files.join(output_dir, name))
-
-    exports = map_in_parallel(sources.spark, export, EXPORT_SEASONS)
-    return dict(zip(EXPORT_SEASONS, exports, strict=True))
-
-
 def train_eval_export(
     spark: SparkSession,
     data_dir: str,
     *,
+    sets: ExportSets = STANDARD_SETS,
     output_dir: str | None = None,
     snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Export the 2021-2024 training set and the 2025 evaluation set as CSV, from snapshots.
+    """Export a training set and an evaluation set as CSV, built from snapshots.
 
-    The two are built independently, so nothing of 2025 leaks into a training label. The result
+    The two are built independently, so no evaluation game leaks into a training label. The result
     holds the rows of both exports, told apart by `dataset`.
     """
     sources = Sources(spark, data_dir).frozen(snapshot_dir)
-    exports = export_sets(sources, job_folder(spark, "train_eval_export", output_dir))
+    exports = sets.export(sources, job_folder(spark, "train_eval_export", output_dir))
     map_in_parallel(spark, lambda name: report_overview(f"the {name} set", exports[name]), exports)
     return union_all(
         [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in exports.items()]

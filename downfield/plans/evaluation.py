@@ -96,10 +96,15 @@ def mlp_feature_importance(
 
 
 def mlp_permutation_importance(
-    spark: SparkSession, data_dir: str, *, top: int = 15, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = STANDARD,
+    top: int = 15,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The features whose shuffling lowers the neural network's test R2 the most."""
-    importance = mlp_feature_importance(spark, data_dir, model_path=model_path)
+    importance = mlp_feature_importance(spark, data_dir, study=study, model_path=model_path)
     return top_k(importance, "importance", top, tie_break="feature")
 
 

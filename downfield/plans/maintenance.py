@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from downfield.columns import LABEL, POINTS
 from downfield.functions.history import LONG_SPAN
 from downfield.operators.careers import career_tails
-from downfield.operators.corrections import affected_players, corrected_lines, line_changes
+from downfield.operators.corrections import (
+    affected_players,
+    corrected_lines,
+    line_changes,
+    restated_lines,
+)
 from downfield.operators.feature_table import keep_build_inputs, offensive_games
 from downfield.operators.joins import having_keys_of, union_all
 from downfield.plans.recipes import TRAINING, Build
@@ -47,7 +52,7 @@ def snapshot_drift(
     corrections = Sources(spark, data_dir).corrections()
     frozen = Sources(spark, data_dir, snapshot_dir).player_stats()
     old = having_keys_of(frozen, corrections, ["stat_id"])
-    return line_changes(old, corrected_lines(old.limit(0), corrections))
+    return line_changes(old, restated_lines(corrections))
 
 
 def rebuild_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def refresh_training_dataset(
     """
     sources = Sources(spark, data_dir)
     folder = job_folder(spark, "refresh_training_dataset", table_dir)
-    table = _stored_features(folder, TRAINING.features(sources))
+    table = KeyedTable.open(spark, folder, ["stat_id"], lambda: TRAINING.features(sources))
 
     lines, corrections = sources.player_stats(), sources.corrections()
     players = materialize(affected_players(lines, corrections))
@@ -117,8 +122,11 @@ def append_new_season(
     folder = job_folder(spark, "append_new_season", table_dir)
     games = keep_build_inputs(offensive_games(sources.player_stats()))
     closed = games.where(F.col("season") <= closed_season)
-    table = _stored_features(
-        files.join(folder, "features"), build.features(sources.with_box_scores(closed))
+    table = KeyedTable.open(
+        spark,
+        files.join(folder, "features"),
+        ["stat_id"],
+        lambda: build.features(sources.with_box_scores(closed)),
     )
 
     # Each game with points labels the one before it, so one more of them spans a full history.
@@ -132,10 +140,3 @@ def append_new_season(
     appended = build.features(sources.with_box_scores(recent)).where(is_new)
     table.replace(table.read().where(is_new), appended)
     return table.read().withColumn("is_new", is_new).drop("next_season")
-
-
-def _stored_features(path: str, first_rows: DataFrame) -> KeyedTable:
-    """The feature table at `path`, which starts as `first_rows` unless it is there already."""
-    table = KeyedTable(first_rows.sparkSession, path, first_rows.schema, ["stat_id"])
-    table.upsert(first_rows, version=0)
-    return table

@@ -1,5 +1,6 @@
-"""The choices that define a feature table and a model study, and how each is carried out."""
+"""The choices that define a feature table, a model study and the exports, and how each is made."""
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,11 @@ from downfield.operators.feature_table import (
 from downfield.operators.lines import RECEIVER
 from downfield.operators.model_rows import DISPLAY_COLUMNS, to_model_rows
 from downfield.operators.sequences import Sequences
-from downfield.runtime.session import in_parallel
+from downfield.runtime import files
+from downfield.runtime.session import in_parallel, map_in_parallel
 from downfield.runtime.workspace import materialize
+from downfield.sources.csv_files import write_csv
+from downfield.sources.snapshots import read_through
 from downfield.sources.tables import Seasons, Sources
 
 
@@ -93,8 +97,12 @@ class Build:
 class Study:
     """The games that models learn from, are tuned on and are judged on.
 
-    Every labelled game of the seasons counts, however few its player has. With a `snapshot_dir`
-    the sources are read through snapshots, so that the study can be repeated later.
+    Every labelled game of the seasons counts, however few its player has.
+
+    Attributes:
+        snapshot_dir: Read the sources through snapshots there, so that the study can be repeated.
+        features_dir: Keep the feature table there on first use. Further jobs of the same study
+            then start from it instead of building it again.
     """
 
     positions: Sequence[str] = (RECEIVER,)
@@ -103,6 +111,7 @@ class Study:
     test_seasons: Sequence[int] = SPLIT_SEASONS[TEST]
     with_opportunity: bool = True
     snapshot_dir: str | None = None
+    features_dir: str | None = None
 
     def __post_init__(self) -> None:
         seasons = self.build.seasons
@@ -127,7 +136,8 @@ class Study:
 
     def features(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The feature table, incomplete rows included."""
-        return self.build.features(self.sources(spark, data_dir))
+        build = functools.partial(self.build.features, self.sources(spark, data_dir))
+        return read_through(spark, self.features_dir, build) if self.features_dir else build()
 
     def rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The model rows: the complete rows of the feature table, each with its split."""
@@ -138,5 +148,31 @@ class Study:
         return materialize(self.rows(spark, data_dir).drop(*DISPLAY_COLUMNS))
 
 
+@dataclass(frozen=True)
+class ExportSets:
+    """The seasons of the two feature tables that are handed out as CSV."""
+
+    training_seasons: Sequence[int] = (2021, 2022, 2023, 2024)
+    evaluation_seasons: Sequence[int] = (2025,)
+
+    @property
+    def seasons(self) -> dict[str, Sequence[int]]:
+        """The seasons of each set."""
+        return {"training": self.training_seasons, "evaluation": self.evaluation_seasons}
+
+    def export(self, sources: Sources, folder: str) -> dict[str, DataFrame]:
+        """Write each set to a folder of its name, and return each as it reads back."""
+
+        def export_one(name: str) -> DataFrame:
+            features = Build(self.seasons[name], min_games=0).features(sources)
+            return write_csv(features, files.join(folder, name))
+
+        exports = map_in_parallel(sources.spark, export_one, self.seasons)
+        return dict(zip(self.seasons, exports, strict=True))
+
+
+PASS_CATCHERS = (RECEIVER, "TE", "RB")
+
 TRAINING = Build()
 STANDARD = Study()
+STANDARD_SETS = ExportSets()

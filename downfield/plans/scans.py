@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from downfield.operators.inspection import PREVIEW_ROWS, preview, report_overview, shape
 from downfield.operators.joins import union_all
 from downfield.operators.lines import keep_positions, keep_receiver_columns
-from downfield.plans.datasets import EXPORT_SEASONS
+from downfield.plans.recipes import STANDARD_SETS, ExportSets
 from downfield.runtime.session import map_in_parallel
 from downfield.runtime.workspace import job_folder
 from downfield.sources.csv_files import write_csv
@@ -64,7 +64,11 @@ def snapshot_table(
 
 
 def snapshot_sources(
-    spark: SparkSession, data_dir: str, *, snapshot_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: ExportSets = STANDARD_SETS,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Freeze every source for the training and the evaluation seasons, and list what is held.
 
@@ -83,7 +87,7 @@ def snapshot_sources(
             sizes = shape(held, by=["season"])
         return sizes.select(F.lit(snapshot_name(table, seasons)).alias("snapshot"), "*")
 
-    wanted = [(table, seasons) for table in SEASONAL_TABLES for seasons in EXPORT_SEASONS.values()]
+    wanted = [(table, seasons) for table in SEASONAL_TABLES for seasons in sets.seasons.values()]
     return union_all(map_in_parallel(spark, freeze, [*wanted, ("players", None)]))
 
 

@@ -77,7 +77,8 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     ]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
-    return rows.write.mode("overwrite").option("path", str(path))
+    writer = rows.write.mode("overwrite").option("path", str(path))
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

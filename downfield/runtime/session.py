@@ -11,26 +11,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these, so any other session works as well.
+# Split hot join keys sooner, keep small shuffles parallel, leave no generated method too long for
+# the JVM to compile, and keep streaming state off the heap. No result depends on any of these.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+
+# These shorten the planning of wide tables, and can only be set as a session starts.
+_STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 8
 
 
-def session_builder(app_name: str = "downfield") -> SparkSession.Builder:
-    """A session builder with the recommended settings; sizing is left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session with each recommended setting that neither the builder nor the cluster makes."""
+    spark = (builder or SparkSession.builder).config(map=_STARTUP_SETTINGS).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

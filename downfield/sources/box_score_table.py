@@ -18,8 +18,7 @@ class BoxScoreTable:
         uncorrected = lines.withColumns(
             {"correction_id": F.lit(None).cast("bigint"), "is_void": F.lit(False)}
         )
-        self._table = KeyedTable(lines.sparkSession, path, uncorrected.schema, ["stat_id"])
-        self._table.upsert(uncorrected, version=0)
+        self._table = KeyedTable.open(lines.sparkSession, path, ["stat_id"], lambda: uncorrected)
 
     def apply(self, corrections: DataFrame, version: int | None = None) -> None:
         """Take in corrections, in any order and any number of times."""

@@ -9,7 +9,7 @@ which is what makes a replayed micro-batch harmless. A table takes one writer at
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,20 @@ class KeyedTable:
         self.spark, self.path, self.schema, self.keys = spark, str(path), schema, list(keys)
         self.compact_after = compact_after
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, keys: Sequence[str], initial: Callable[[], DataFrame]
+    ) -> "KeyedTable":
+        """The table stored at `path`. If there is none yet, `initial` gives its version 0."""
+        table = cls(spark, path, StructType(), keys)
+        if live := table._live_folders():
+            table.schema = spark.read.parquet(table._path_of(live[0])).schema
+        else:
+            rows = initial()
+            table.schema = rows.schema
+            table.upsert(rows, version=0)
+        return table
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         folders = self._live_folders(before)
@@ -134,4 +148,4 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self._path_of(folder))
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        rows.write.mode("overwrite").parquet(self._path_of(folder))
+        files.replacing_writer(rows, self._path_of(folder)).format("parquet").save()

@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators.sequences import MIN_SLICE_ROWS_SETTING
 from downfield.runtime.literals import small_table
-from downfield.runtime.session import session_builder
+from downfield.runtime.session import get_session
 from downfield.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support.league import land_league
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = (
-        session_builder("downfield-tests")
+    session = get_session(
+        SparkSession.builder.appName("downfield-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):

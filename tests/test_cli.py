@@ -3,6 +3,7 @@ import pytest
 from downfield.catalog import JOBS
 from downfield.cli import main
 from downfield.plans.datasets import training_dataset
+from downfield.runtime.session import get_session
 from tests.support.compare import assert_same_rows
 
 
@@ -34,3 +35,9 @@ def test_the_choices_of_a_study_are_options_too(spark, league_dir, tmp_path):
     assert "opp_id" not in rows.columns
     splits = dict(rows.select("season", "split").distinct().collect())
     assert splits == {2014: "train", 2015: "train", 2019: "validation", 2026: "test"}
+
+
+def test_recommended_settings_give_way_to_chosen_ones(configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+
+    assert get_session().conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"

@@ -127,6 +127,15 @@ def test_a_season_cannot_be_in_two_splits():
         Study(validation_seasons=[2021, 2022])
 
 
+def test_a_study_can_keep_its_feature_table_for_further_jobs(spark, league_dir, tmp_path):
+    study = Study(features_dir=str(tmp_path / "features"))
+    datasets.modelling_dataset(spark, league_dir, study=study)
+
+    result = datasets.model_frame(spark, str(tmp_path / "no tables here"), study=study)
+
+    assert_same_rows(result, by_definition(league_dir, "model_frame"))
+
+
 def test_missing_box_scores_stop_the_build(spark, tmp_path):
     with pytest.raises(MissingTableError, match="player_stats"):
         training_dataset(spark, str(tmp_path))

@@ -68,3 +68,12 @@ def test_replacing_writes_only_the_differences(spark, table, stored, tmp_path):
 
     assert contents(stored.read()) == {1: "same", 2: None, 4: "new", 9: "outside"}
     assert spark.read.parquet(str(next(tmp_path.glob("*-changes")))).count() == 3
+
+
+def test_a_stored_table_opens_without_its_initial_rows(spark, table, tmp_path, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    KeyedTable.open(spark, str(tmp_path), ["id"], lambda: table(SCHEMA, (1, "initial")))
+
+    again = KeyedTable.open(spark, str(tmp_path), ["id"], lambda: pytest.fail("Built again"))
+
+    assert contents(again.read()) == {1: "initial"}
