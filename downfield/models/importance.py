@@ -11,7 +11,7 @@ from downfield.columns import LABEL
 from downfield.models.scoring import Model
 from downfield.operators.model_rows import random_draw
 from downfield.runtime.session import shuffle_partitions
-from downfield.runtime.tasks import ship_library, to_matrix
+from downfield.runtime.tasks import to_matrix
 
 _BLOCK_ROWS = 512
 
@@ -25,7 +25,6 @@ def permutation_importance(
     is as likely to get its value from any other as in one shuffle of the whole table. Both figures
     are null if the labels are all equal.
     """
-    spark = rows.sparkSession
     count, variance = rows.agg(
         F.count("*"), F.when(F.min(LABEL) < F.max(LABEL), F.var_pop(LABEL))
     ).first()
@@ -36,14 +35,13 @@ def permutation_importance(
         matrix, labels = to_matrix(ordered, model.features), ordered[LABEL].to_numpy()
         return _error_increases(model, matrix, labels, repeats, random)
 
-    ship_library(spark)
     label_scatter = F.lit(variance and variance * count).cast("double")
     blocks = max(math.ceil(count / _BLOCK_ROWS), 1)
     return (
         rows.select(*model.features, LABEL, random_draw(rows, "block", seed).alias("_place"))
         .withColumn("_block", F.floor(F.col("_place") * blocks))
         # Blocks take long for their size, so Spark must not merge their partitions by size.
-        .repartition(min(blocks, shuffle_partitions(spark)), "_block")
+        .repartition(min(blocks, shuffle_partitions(rows.sparkSession)), "_block")
         .groupBy("_block")
         .applyInArrow(shuffle_block, "feature string, baseline double, increase double")
         .groupBy("feature")

@@ -86,21 +86,23 @@ class Moments:
         return float(np.clip(pair.scatter[0, 1] / pair.count / pair.deviation.prod(), -1, 1))
 
 
-Groups = dict[tuple, Moments]
+# Each group's moments as a plain dictionary of fields, which is how they travel between tasks.
+_Packed = dict[tuple, dict]
 
 
-def moments_by(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> Groups:
+def moments_by(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
     """The moments of finite columns for each value of `by`, such as a split or a season.
 
     Every task keeps one summary per group, so the groups must be few, but may be of any size.
     """
 
-    def summaries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Groups]:
+    def summaries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Packed]:
         for batch in batches:
             matrix = to_matrix(batch, names)
-            yield {key: Moments.of(names, matrix[at]) for key, at in _group_rows(batch, by)}
+            yield {key: vars(Moments.of(names, matrix[at])) for key, at in _group_rows(batch, by)}
 
-    return summarise(rows.select(*by, *names), summaries_of, _merge_groups) or {}
+    groups = summarise(rows.select(*by, *names), summaries_of, _merge_groups) or {}
+    return {key: Moments(**fields) for key, fields in groups.items()}
 
 
 def moments_of(rows: DataFrame, names: Sequence[str]) -> Moments:
@@ -119,8 +121,7 @@ def _group_rows(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[tupl
         yield tuple(key.values()), members.values.to_numpy()
 
 
-def _merge_groups(first: Groups, second: Groups) -> Groups:
-    return first | {
-        key: first[key].merge(moments) if key in first else moments
-        for key, moments in second.items()
-    }
+def _merge_groups(first: _Packed, second: _Packed) -> _Packed:
+    shared = first.keys() & second.keys()
+    merged = {key: vars(Moments(**first[key]).merge(Moments(**second[key]))) for key in shared}
+    return first | second | merged

@@ -11,7 +11,8 @@ from downfield.columns import LABEL, MOMENTUM, POINTS, ROW_IDS, present
 from downfield.functions.calendar import TEST, TRAIN, VALIDATION
 from downfield.functions.history import LAG_FEATURES, ROLLING_FEATURES, SPANS
 from downfield.models.importance import permutation_importance
-from downfield.models.network import Network, train_network
+from downfield.models.network import Network
+from downfield.models.network_training import train_network
 from downfield.models.ridge import Ridge, search_penalties, split_moments, tune_ridge
 from downfield.models.scoring import measure, predictions
 from downfield.models.store import load_model

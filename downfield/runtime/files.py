@@ -49,16 +49,6 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, _FINISHED_MARKER))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, creating missing folders."""
-    system, location = _locate(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
-
-
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _locate(spark, path)

@@ -1,46 +1,26 @@
 """Running NumPy code on the executors, and merging the fixed-size summaries it returns."""
 
 import functools
-import io
 import pickle
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.runtime import files
-from downfield.runtime.workspace import scratch_folder
+import downfield
 
 Summary = TypeVar("Summary")
 
 # The most summaries that are ever collected; any more are merged on the executors first.
 _FAN_IN = 64
 _PACKED = "summary binary"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was submitted as an archive."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            name = module.relative_to(_PACKAGE.parent).as_posix()
-            archive.writestr(name, module.read_bytes())
-    folder = scratch_folder(spark)
-    path = files.join(folder, f"{_PACKAGE.name}-{Path(folder).name}.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _supplied_contexts.add(context)
+
+# A task carries the few functions it needs, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(downfield)
 
 
 def to_matrix(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -56,8 +36,9 @@ def summarise(
 ) -> Summary | None:
     """Summarise every partition and merge the results in a tree; None if there are none.
 
-    `summaries_of` turns the batches of one partition into any number of summaries. If the number
-    of `partitions` is known to be small, the middle level of the tree is skipped.
+    `summaries_of` turns the batches of one partition into any number of summaries, which must be
+    plain data such as dictionaries of arrays. If the number of `partitions` is known to be small,
+    the middle level of the tree is skipped.
     """
 
     def packed(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +49,6 @@ def summarise(
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
         return (pickle.loads(cell) for batch in batches for cell in batch.column(0).to_pylist())
 
-    ship_library(rows.sparkSession)
     partial = rows.mapInArrow(lambda batches: packed(summaries_of(batches)), _PACKED)
     if partitions is None or partitions > _FAN_IN:
         branches = partial.withColumn("branch", F.spark_partition_id() % _FAN_IN)

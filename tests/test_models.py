@@ -1,9 +1,13 @@
+import functools
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -12,7 +16,8 @@ from downfield.columns import LABEL
 from downfield.models.importance import permutation_importance
 from downfield.models.learners import learn_probability
 from downfield.models.moments import moments_by, moments_of
-from downfield.models.network import Network, Training, train_network
+from downfield.models.network import Network
+from downfield.models.network_training import Training, train_network
 from downfield.models.ridge import Ridge, tune_ridge
 from downfield.models.scaling import NoRowsError, Scaler
 from downfield.models.scoring import measure, predictions
@@ -110,6 +115,17 @@ def test_a_stored_model_predicts_the_same_to_the_last_bit(spark, rows, tmp_path)
         load_model(spark, Network, str(tmp_path))
 
 
+def test_a_task_can_apply_a_model_without_importing_the_package(rows, tmp_path):
+    model = tune_ridge(rows)
+    task = cloudpickle.dumps(functools.partial(model.predict, model.scaler.mean))
+    script = "import pickle, sys; sys.modules['downfield'] = None; "
+    script += "print(pickle.load(sys.stdin.buffer)())"
+
+    output = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+
+    assert float(output) == pytest.approx(model.intercept)
+
+
 def test_backpropagation_matches_finite_differences():
     random, penalty = np.random.default_rng(0), 0.3
     scaler = Scaler(("a", "b"), np.zeros(2), np.ones(2))
@@ -118,9 +134,8 @@ def test_backpropagation_matches_finite_differences():
 
     def loss(parameters: np.ndarray) -> float:
         moved = replace(network, parameters=parameters)
-        misses = moved.activations(batch[:, :-1])[-1] - batch[:, -1:]
         size = sum(np.square(layer[:-1]).sum() for layer in moved.layers)
-        return (np.square(misses).sum() + penalty * size) / (2 * len(batch))
+        return (moved.squared_error(batch) + penalty * size) / (2 * len(batch))
 
     start = network.parameters
     nudges = 1e-6 * np.eye(len(start))
