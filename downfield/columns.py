@@ -31,6 +31,17 @@ def present(table: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name in available]
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def keep(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Narrow a table to those of the named columns that it has, each once, in the order given."""
+    # For wide tables this plans much faster than `select`, which makes a Column of every name.
+    return table.selectExpr(*map(quoted, present(table, dict.fromkeys(names))))
+
+
 def find(table: DataFrame, names: Sequence[str]) -> str | None:
     """The preferred name under which the table holds a column, if it holds it at all."""
     return next(iter(present(table, names)), None)

@@ -9,9 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+from downfield.columns import quoted
 
 
 def _literal(value: float) -> str:
@@ -20,12 +18,12 @@ def _literal(value: float) -> str:
 
 def _finite(name: str) -> str:
     """Spark orders NaN above infinity, so a single comparison rules out both."""
-    return f"abs(double({_quoted(name)})) < double('infinity')"
+    return f"abs(double({quoted(name)})) < double('infinity')"
 
 
 def finite_or_null(name: str) -> Column:
     """The column as a double, with NaN and infinities turned into null."""
-    return F.expr(f"if({_finite(name)}, double({_quoted(name)}), null)")
+    return F.expr(f"if({_finite(name)}, double({quoted(name)}), null)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
@@ -41,24 +39,24 @@ def missing_flags(names: Iterable[str]) -> Column:
 
 def standardised(name: str, mean: float, scale: float) -> Column:
     """The column's distance from `mean`, in units of `scale`."""
-    return F.expr(f"({_quoted(name)} - {_literal(mean)}) / {_literal(scale)}")
+    return F.expr(f"({quoted(name)} - {_literal(mean)}) / {_literal(scale)}")
 
 
 def weighted_sum(names: Iterable[str], weights: Iterable[float], offset: float) -> Column:
     """`offset` plus each column times its weight."""
     terms = [
-        f"{_quoted(name)} * {_literal(weight)}" for name, weight in zip(names, weights, strict=True)
+        f"{quoted(name)} * {_literal(weight)}" for name, weight in zip(names, weights, strict=True)
     ]
     return F.expr(" + ".join([_literal(offset), *terms]))
 
 
 def dot_product(names: Iterable[str], weights: str) -> Column:
     """The sum of each column times its entry in the array column `weights`."""
-    terms = [f"{_quoted(name)} * {_quoted(weights)}[{place}]" for place, name in enumerate(names)]
+    terms = [f"{quoted(name)} * {quoted(weights)}[{place}]" for place, name in enumerate(names)]
     return F.expr(" + ".join(terms))
 
 
 def squared_distance(point: str, centre: Iterable[float]) -> Column:
     """The squared Euclidean distance of the array column `point` from a fixed centre."""
-    gaps = [f"({_quoted(point)}[{axis}] - {_literal(at)})" for axis, at in enumerate(centre)]
+    gaps = [f"({quoted(point)}[{axis}] - {_literal(at)})" for axis, at in enumerate(centre)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))

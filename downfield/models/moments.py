@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from downfield.columns import keep, require
 from downfield.runtime.tasks import summarise, to_matrix
 
 # Values this close, relative to their size, differ only by floating-point error.
@@ -101,7 +102,8 @@ def moments_by(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> dict
             matrix = to_matrix(batch, names)
             yield {key: vars(Moments.of(names, matrix[at])) for key, at in _group_rows(batch, by)}
 
-    groups = summarise(rows.select(*by, *names), summaries_of, _merge_groups) or {}
+    require(rows, [*by, *names], "Summarising rows")
+    groups = summarise(keep(rows, [*by, *names]), summaries_of, _merge_groups) or {}
     return {key: Moments(**fields) for key, fields in groups.items()}
 
 

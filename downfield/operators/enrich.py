@@ -11,6 +11,7 @@ from downfield.columns import (
     PLAYER_WEEK,
     POSITION_NAMES,
     find,
+    keep,
     numeric_columns,
     present,
     resolve,
@@ -53,7 +54,7 @@ def add_position(lines: DataFrame, players: DataFrame | None) -> DataFrame:
         return lines
     player = resolve(lines, PLAYER_ID_NAMES, "Looking up positions")
     positions = registered_positions(players).toDF(player, "position")
-    return lines.join(positions, player).select(*lines.columns, "position")
+    return keep(lines.join(positions, player), [*lines.columns, "position"])
 
 
 def first_listings(schedules: DataFrame, *fields: str) -> DataFrame:
@@ -78,13 +79,13 @@ def add_game_context(
     if schedules is None or not all("game_id" in side.columns for side in (lines, schedules)):
         return lines
     added = [name for name in present(schedules, fields) if name not in lines.columns]
-    names = [*lines.columns, *added]
-    flags = []
-    if {"team", "home_team"} <= set(names):
-        flags.append(home_flag().alias("is_home"))
-    if "roof" in names:
-        flags.append(dome_flag().alias("is_dome"))
-    return lines.join(first_listings(schedules, *added), "game_id", "left").select(*names, *flags)
+    joined = lines.join(first_listings(schedules, *added), "game_id", "left")
+    flags = {}
+    if {"team", "home_team"} <= set(joined.columns):
+        flags["is_home"] = home_flag()
+    if "roof" in joined.columns:
+        flags["is_dome"] = dome_flag()
+    return keep(joined.withColumns(flags), [*lines.columns, *added, *flags])
 
 
 def opportunity_metrics(opportunity: DataFrame) -> list[str]:
@@ -116,4 +117,4 @@ def add_opportunity(lines: DataFrame, opportunity: DataFrame | None) -> DataFram
     added = [*present(opportunity, ["opp_id"]), *metrics]
     keys = [F.col(key).try_cast(lines.schema[key].dataType).alias(key) for key in PLAYER_WEEK]
     paired = lines.join(opportunity.select(*keys, *added), list(PLAYER_WEEK), "left")
-    return paired.select(*lines.columns, *added)
+    return keep(paired, [*lines.columns, *added])

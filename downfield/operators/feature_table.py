@@ -15,7 +15,7 @@ from downfield.columns import (
     PLAYER_ID_NAMES,
     POINTS,
     ROW_IDS,
-    present,
+    keep,
     require,
     resolve,
 )
@@ -68,7 +68,7 @@ def offensive_games(
 def keep_build_inputs(games: DataFrame) -> DataFrame:
     """Narrow `offensive_games` to the columns that the rest of the build reads."""
     identity = [*ROW_IDS, player_column(games), "position", *DESCRIPTIVE_COLUMNS]
-    return games.select(*present(games, [*identity, "game_id", *history.LAGGED_STATS]))
+    return keep(games, [*identity, "game_id", *history.LAGGED_STATS])
 
 
 def labelled_careers(
@@ -121,7 +121,7 @@ def keep_model_columns(
         *(name for name in extra_features if name != LABEL),
         LABEL,
     ]
-    return games.select(*present(games, dict.fromkeys(wanted)))
+    return keep(games, wanted)
 
 
 def complete_features(

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from downfield.columns import keep
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined, on its grouping key, to rows with a hot key.
@@ -34,7 +36,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, with their columns in place."""
     wanted = splittable(others.select(*keys).distinct())
-    return rows.join(wanted, list(keys), "left_semi").select(*rows.columns)
+    return keep(rows.join(wanted, list(keys), "left_semi"), rows.columns)
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.columns import LINE_ID_NAMES, POINTS, present
+from downfield.columns import LINE_ID_NAMES, POINTS, keep, present
 from downfield.functions.scoring import POINT_VALUES, ppr_points, stat_total
 
 RECEIVER = "WR"
@@ -99,4 +99,4 @@ def drop_return_only(lines: DataFrame) -> DataFrame:
 
 def keep_receiver_columns(lines: DataFrame) -> DataFrame:
     """Narrow raw lines to their id and those receiver columns that the table has."""
-    return lines.select(*present(lines, [*LINE_ID_NAMES, *RECEIVER_COLUMNS]))
+    return keep(lines, [*LINE_ID_NAMES, *RECEIVER_COLUMNS])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.columns import LABEL, PLAYER_ID_NAMES, ROW_IDS, numeric_columns, present
+from downfield.columns import LABEL, PLAYER_ID_NAMES, ROW_IDS, keep, numeric_columns, present
 from downfield.functions.calendar import SPLIT_SEASONS, Splits, split_of
 from downfield.functions.history import SHORT_SPAN
 from downfield.functions.numeric import all_finite
@@ -34,7 +34,7 @@ def feature_names(rows: DataFrame) -> list[str]:
 
 def arrange_by_role(rows: DataFrame) -> DataFrame:
     """Keep the ids, the features and the label, in that order."""
-    return rows.select(*present(rows, ID_COLUMNS), *feature_names(rows), LABEL)
+    return keep(rows, [*ID_COLUMNS, *feature_names(rows), LABEL])
 
 
 def keep_with_history(rows: DataFrame) -> DataFrame:

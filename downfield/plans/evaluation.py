@@ -7,7 +7,7 @@ a `model_path` use the model stored there instead of training one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.columns import LABEL, MOMENTUM, POINTS, ROW_IDS, present
+from downfield.columns import LABEL, MOMENTUM, POINTS, ROW_IDS, keep
 from downfield.functions.calendar import TEST, TRAIN, VALIDATION
 from downfield.functions.history import LAG_FEATURES, ROLLING_FEATURES, SPANS
 from downfield.models.importance import permutation_importance
@@ -197,9 +197,7 @@ def prediction_intervals(
     """A range around each projection, from the validation errors of similar projections."""
     scored = _ridge_predictions(study.stored_rows(spark, data_dir), model_path)
     ranged = add_intervals(in_split(scored, TEST), in_split(scored, VALIDATION), coverage)
-    return ranged.select(
-        *present(scored, ROW_IDS), "band", "actual", "prediction", "lower_points", "upper_points"
-    )
+    return keep(ranged, [*ROW_IDS, "band", "actual", "prediction", "lower_points", "upper_points"])
 
 
 def metric_bootstrap_intervals(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.columns import LABEL, LINE_KEYS, MOMENTUM, PLAYER_WEEK, POINTS, present
+from downfield.columns import LABEL, LINE_KEYS, MOMENTUM, PLAYER_WEEK, POINTS, keep, present
 from downfield.functions.history import LAG_FEATURES, ROLLING_FEATURES
 from downfield.operators import careers, enrich, lines, model_rows
 from downfield.operators.careers import DEFAULT_MIN_GAMES
@@ -16,7 +16,7 @@ def _scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_keys(table: DataFrame, *names: str) -> DataFrame:
-    return table.select(*present(table, [*LINE_KEYS, *names]))
+    return keep(table, [*LINE_KEYS, *names])
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def join_schedule_context(spark: SparkSession, data_dir: str) -> DataFrame:
     added = in_context.columns[len(box_scores.columns) :]
     if not added:
         return box_scores
-    return in_context.select(*present(in_context, ["stat_id", "game_id", "team"]), *added)
+    return keep(in_context, ["stat_id", "game_id", "team", *added])
 
 
 def home_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,7 @@ def dome_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_opportunity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected-production source, narrowed to its keys and the metrics used as features."""
     opportunity = Sources(spark, data_dir).opportunity()
-    keys = present(opportunity, ["opp_id", *PLAYER_WEEK])
-    return opportunity.select(*keys, *enrich.opportunity_metrics(opportunity))
+    return keep(opportunity, ["opp_id", *PLAYER_WEEK, *enrich.opportunity_metrics(opportunity)])
 
 
 def join_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:

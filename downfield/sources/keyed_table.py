@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downfield.columns import keep, require
 from downfield.operators.joins import null_safe_join, union_all
 from downfield.operators.ranking import last_per_key
 from downfield.runtime import files
@@ -80,13 +81,14 @@ class KeyedTable:
         )
         newest = last_per_key(changes, self.keys, ["_version"]) if len(later) > 1 else changes
         untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.where(~F.col(_DELETED)).select(*self.schema.names))
+        return untouched.unionByName(keep(newest.where(~F.col(_DELETED)), self.schema.names))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
     ) -> None:
         """Insert or replace `rows` and delete the keys in `deleting`. No key may come twice."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
+        require(rows, self.schema.names, f"Writing to {self.path}")
+        changes = keep(rows, self.schema.names).withColumn(_DELETED, F.lit(False))
         if deleting is not None:
             deletes = deleting.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
