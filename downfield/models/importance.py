@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from downfield.columns import LABEL
 from downfield.models.scoring import Model
 from downfield.operators.model_rows import random_draw
-from downfield.runtime.session import shuffle_partitions
+from downfield.runtime.sizing import shuffle_partitions
 from downfield.runtime.tasks import to_matrix
 
 _BLOCK_ROWS = 512

@@ -17,6 +17,7 @@ from downfield.columns import (
     resolve,
 )
 from downfield.functions.situation import dome_flag, home_flag
+from downfield.operators.joins import left_join_many
 from downfield.operators.ranking import first_per_key
 
 # What a schedule tells about a game before kickoff.
@@ -116,5 +117,5 @@ def add_opportunity(lines: DataFrame, opportunity: DataFrame | None) -> DataFram
         return lines
     added = [*present(opportunity, ["opp_id"]), *metrics]
     keys = [F.col(key).try_cast(lines.schema[key].dataType).alias(key) for key in PLAYER_WEEK]
-    paired = lines.join(opportunity.select(*keys, *added), list(PLAYER_WEEK), "left")
+    paired = left_join_many(lines, opportunity.select(*keys, *added), PLAYER_WEEK)
     return keep(paired, [*lines.columns, *added])

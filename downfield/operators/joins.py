@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downfield.columns import keep
+from downfield.runtime.sizing import can_hold_hot_keys, min_slice_rows, shuffle_partitions
+
+_SAMPLED_ROWS_PER_SLICE = 64
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -33,6 +36,42 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left equi-join in which one key may hold much of the right side.
+
+    Spark splits only the left side of a left join. So the rows of a hot right key are dealt into
+    salted groups, and its left rows are copied to each group that has any.
+    """
+    keys, right = list(keys), right.dropna(subset=list(keys))
+    hot = _hot_key_hashes(right, keys)
+    if not hot:
+        return left.join(right, keys, "left")
+
+    is_hot, groups = F.xxhash64(*keys).isin(hot), shuffle_partitions(right.sparkSession)
+    salt = F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(groups))).otherwise(0)
+    salted = right.withColumn("_salt", salt)
+    in_use = salted.where(is_hot).select(*keys, "_salt").distinct()
+    copied = left.join(splittable(in_use), keys, "left").fillna(0, subset="_salt")
+    return copied.join(salted, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that a sample shows to exceed a slice; one per partition at most."""
+    if not can_hold_hot_keys(rows):
+        return []
+    spark = rows.sparkSession
+    threshold = min(_SAMPLED_ROWS_PER_SLICE, min_slice_rows(spark))
+    hottest = (
+        rows.sample(threshold / min_slice_rows(spark), seed=0)
+        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .count()
+        .where(F.col("count") > threshold)
+        .orderBy(F.desc("count"))
+        .limit(shuffle_partitions(spark))
+    )
+    return [key.hash for key in hottest.collect()]
+
+
 def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, with their columns in place."""
     wanted = splittable(others.select(*keys).distinct())

@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from downfield.operators.joins import null_safe_join
-from downfield.runtime.session import shuffle_partitions
+from downfield.runtime.sizing import can_hold_hot_keys, min_slice_rows, shuffle_partitions
 
-MIN_SLICE_ROWS_SETTING = "spark.downfield.minSliceRows"
-
-_DEFAULT_MIN_SLICE_ROWS = 65_536
-_BYTES_PER_ROW = 128
 _SLICES_PER_PARTITION = 4
 _LANDMARKS_PER_SLICE = 256
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -143,13 +139,10 @@ def sequences(
     if break_ties:
         rows, order = rows.withColumn(_TIE_BREAK, F.xxhash64("*")), [*order, _TIE_BREAK]
     whole = Sequences(rows, tuple(keys), tuple(order))
-    min_slice_rows = int(
-        rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))
-    )
-    if _input_bytes(rows) <= min_slice_rows * _BYTES_PER_ROW:
+    if not can_hold_hot_keys(rows):
         return whole
     counted = whole if counting is None else whole.where(counting)
-    cuts = _choose_cuts(counted, min_slice_rows, reach, cut_inside)
+    cuts = _choose_cuts(counted, reach, cut_inside)
     return _cut(whole, cuts) if cuts else whole
 
 
@@ -161,24 +154,17 @@ def _add_known(first: str, second: str) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that a plan reads, from metadata alone. An unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
-
-
-def _choose_cuts(
-    whole: Sequences, min_slice_rows: int, reach: int, cut_inside: str | None
-) -> list[Row]:
+def _choose_cuts(whole: Sequences, reach: int, cut_inside: str | None) -> list[Row]:
     """Sample positions as landmarks and cut each sequence once per `spacing` of them.
 
     The sample is thinned until it yields a few cuts per shuffle partition. So the number of cuts
     follows from the size of the cluster, not of the data, and slices grow instead.
     """
-    max_cuts = _SLICES_PER_PARTITION * shuffle_partitions(whole.frame.sparkSession)
-    spacing = max(min(min_slice_rows, _LANDMARKS_PER_SLICE), 3 * reach, 1)
+    spark = whole.frame.sparkSession
+    slice_rows, max_cuts = min_slice_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    spacing = max(min(slice_rows, _LANDMARKS_PER_SLICE), 3 * reach, 1)
     positions = whole.frame.select(*whole.keys, *whole.order)
-    sample = positions.sample(spacing / max(min_slice_rows, spacing), seed=0).persist()
+    sample = positions.sample(spacing / max(slice_rows, spacing), seed=0).persist()
     try:
         sampled = sample.count()
         if sampled < 2 * spacing:

@@ -44,6 +44,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job wrote the folder to the end."""
     return exists(spark, join(folder, _FINISHED_MARKER))

@@ -44,11 +44,6 @@ def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

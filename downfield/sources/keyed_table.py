@@ -1,7 +1,8 @@
 """A Parquet table that takes inserts, updates and deletes without being rewritten.
 
     <path>/0000000000-full       all rows as of version 0
-    <path>/0000000001-changes    the rows that version 1 wrote or deleted
+    <path>/0000000016-merged     the net changes from there up to version 16
+    <path>/0000000017-changes    the rows that version 17 wrote or deleted
 
 A version counts once Spark has marked its folder as finished, and is never touched again. So a
 stopped job leaves the previous version readable, and repeating a numbered write does nothing,
@@ -10,6 +11,7 @@ which is what makes a replayed micro-batch harmless. A table takes one writer at
 
 import re
 from collections.abc import Callable, Sequence
+from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +25,26 @@ from downfield.runtime import files
 from downfield.runtime.literals import empty_table
 
 _DELETED = "_deleted"
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|full)")
+_FOLDER_NAME = re.compile(r"(\d+)-(changes|merged|full)")
+
+# Changes are folded into a new full copy only once they take this share of its size.
+_REWRITE_SHARE = 0.2
+
+
+class _Kind(IntEnum):
+    CHANGES, MERGED, FULL = range(3)
 
 
 class _Folder(NamedTuple):
     version: int
-    is_full: bool
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:010d}-{'full' if self.is_full else 'changes'}"
+    kind: _Kind
 
 
 class KeyedTable:
     """A stored table with one row per key; null is a key value like any other.
 
-    A write costs as much as the rows it changes. After `compact_after` of them the table is
-    written out in full again, so reads never have many folders of changes to apply.
+    A write costs as much as the rows it changes. Every `compact_after` writes their folders are
+    combined, so that a read never has many of them to apply.
     """
 
     def __init__(
@@ -73,26 +78,16 @@ class KeyedTable:
         if not folders:
             return empty_table(self.spark, self.schema)
         full, *later = folders
-        rows = self._load(full)
         if not later:
-            return rows
-        changes = union_all(
-            [self._load(folder).withColumn("_version", F.lit(folder.version)) for folder in later]
-        )
-        newest = last_per_key(changes, self.keys, ["_version"]) if len(later) > 1 else changes
-        untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(keep(newest.where(~F.col(_DELETED)), self.schema.names))
-
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
-    ) -> None:
-        """Insert or replace `rows` and delete the keys in `deleting`. No key may come twice."""
+            return self._load(full)
+        changed_keys = union_all([self._load(folder).select(*self.keys) for folder in later])
+        untouched = null_safe_join(self._load(full), changed_keys, self.keys, "left_anti")
+        return untouched.unionByName(_surviving(self._net_changes(later)))
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert rows, or put them in place of those with their key. No key may come twice."""
         require(rows, self.schema.names, f"Writing to {self.path}")
-        changes = keep(rows, self.schema.names).withColumn(_DELETED, F.lit(False))
-        if deleting is not None:
-            deletes = deleting.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletes, allowMissingColumns=True)
-        self._commit(changes, version)
+        self._commit(keep(rows, self.schema.names).withColumn(_DELETED, F.lit(False)), version)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """Put `new` in place of `old`, a part of the current rows. Only differences are written."""
@@ -107,47 +102,70 @@ class KeyedTable:
         self._commit(changes.select("_row.*", _DELETED), version)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version no longer needs, for a retention policy to remove."""
+        """Folders that a retention policy can remove.
+
+        The version before the current one is still needed, in case a stream replays its last batch.
+        """
         live = self._live_folders()
-        return [self._path_of(folder) for folder in self._folders() if live and folder < live[0]]
+        current = live[-1].version if live else 0
+        needed = {*live, *self._live_folders(before=current)}
+        older = (folder for folder in self._folders() if folder.version < current)
+        return [self._path_of(folder) for folder in older if folder not in needed]
 
     def _commit(self, changes: DataFrame, version: int | None) -> None:
         live = self._live_folders()
-        version = self._next_version() if version is None else version
         if not live:
-            self._write(changes.where(~F.col(_DELETED)).drop(_DELETED), _Folder(version, True))
-        elif version > live[-1].version:
-            self._write(changes, _Folder(version, False))
+            self._write(_surviving(changes), _Folder(version or 0, _Kind.FULL))
+        elif version is None or version > live[-1].version:
+            self._write(changes, _Folder(version or live[-1].version + 1, _Kind.CHANGES))
             if len(live) >= self.compact_after:
-                self._write(self.read(), _Folder(version, True))
+                self._compact()
 
-    def _next_version(self) -> int:
-        live = self._live_folders()
-        return live[-1].version + 1 if live else 0
+    def _compact(self) -> None:
+        full, *later = self._live_folders()
+        if sum(map(self._size_of, later)) > _REWRITE_SHARE * self._size_of(full):
+            self._write(self.read(), _Folder(later[-1].version, _Kind.FULL))
+        else:
+            self._write(self._net_changes(later), _Folder(later[-1].version, _Kind.MERGED))
+
+    def _net_changes(self, folders: Sequence[_Folder]) -> DataFrame:
+        if len(folders) == 1:
+            return self._load(folders[0])
+        versions = [self._load(at).withColumn("_version", F.lit(at.version)) for at in folders]
+        return last_per_key(union_all(versions), self.keys, ["_version"]).drop("_version")
 
     def _folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, files.entries(self.spark, self.path))
-        return sorted(_Folder(int(name[1]), name[2] == "full") for name in names if name)
+        return sorted(_Folder(int(name[1]), _Kind[name[2].upper()]) for name in names if name)
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The newest finished full copy, followed by the finished changes since."""
         live = []
         for folder in reversed(self._folders()):
-            is_wanted = before is None or folder.version < before
-            if is_wanted and files.is_finished(self.spark, self._path_of(folder)):
-                live.insert(0, folder)
-                if folder.is_full:
-                    break
+            is_too_new = before is not None and folder.version >= before
+            is_covered = live and live[0].kind is _Kind.MERGED and folder.kind is not _Kind.FULL
+            if is_too_new or is_covered or not files.is_finished(self.spark, self._path_of(folder)):
+                continue
+            live.insert(0, folder)
+            if folder.kind is _Kind.FULL:
+                break
         return live
 
     def _path_of(self, folder: _Folder) -> str:
-        return files.join(self.path, folder.name)
+        return files.join(self.path, f"{folder.version:010d}-{folder.kind.name.lower()}")
+
+    def _size_of(self, folder: _Folder) -> int:
+        return files.size(self.spark, self._path_of(folder))
 
     def _load(self, folder: _Folder) -> DataFrame:
         schema = StructType(list(self.schema))
-        if not folder.is_full:
+        if folder.kind is not _Kind.FULL:
             schema.add(_DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(self._path_of(folder))
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         files.replacing_writer(rows, self._path_of(folder)).format("parquet").save()
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_DELETED)).drop(_DELETED)

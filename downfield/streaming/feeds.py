@@ -118,8 +118,8 @@ def stream_opportunity_join(
 ) -> DataFrame:
     """Pair receiver lines with expected production published within a week of them.
 
-    A line without a partner is published at once, with null metrics. That row is withdrawn when
-    the first partner arrives, so there is no waiting for a watermark to give up on one.
+    Pairs are stored as soon as their second half arrives. The result also shows, with null metrics,
+    every line that has no partner so far, so none has to wait for a watermark to give up on it.
     """
     run = StreamRun("stream_opportunity_join", spark, data_dir, options)
     published = F.col("published_at")
@@ -145,18 +145,16 @@ def stream_opportunity_join(
         estimates.upsert(new_estimates, version)
 
         is_recent = F.col("season") >= first_season(batch)
-        new_pairs = _pair_up(new_lines, estimates.read().where(is_recent), "left")
-        late_pairs = _pair_up(lines.read(before=version).where(is_recent), new_estimates, "inner")
-        matched = late_pairs.select("stat_id", F.lit(None).cast("bigint").alias("opp_id"))
-        pairs.upsert(new_pairs.unionByName(late_pairs), version, deleting=matched.distinct())
+        of_new_lines = _pair_up(new_lines, estimates.read().where(is_recent))
+        of_old_lines = _pair_up(lines.read(before=version).where(is_recent), new_estimates)
+        pairs.upsert(of_new_lines.unionByName(of_old_lines), version)
 
     run.for_each_batch(both, take_in)
-    return pairs.read()
+    alone = lines.read().join(pairs.read().select("stat_id").distinct(), "stat_id", "left_anti")
+    return pairs.read().unionByName(alone.drop("line_time"), allowMissingColumns=True)
 
 
-def _pair_up(lines: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
-    theirs = {key: f"estimate_{key}" for key in PLAYER_WEEK}
+def _pair_up(lines: DataFrame, estimates: DataFrame) -> DataFrame:
     apart = F.abs(micros_between("line_time", "estimate_time"))
-    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    conditions.append(apart <= MATCH_WINDOW_HOURS * MICROS_PER_HOUR)
-    return lines.join(estimates.withColumnsRenamed(theirs), conditions, how)
+    same_game = lines.join(estimates, list(PLAYER_WEEK))
+    return same_game.where(apart <= MATCH_WINDOW_HOURS * MICROS_PER_HOUR)

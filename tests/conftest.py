@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.operators.sequences import MIN_SLICE_ROWS_SETTING
 from downfield.runtime.literals import small_table
 from downfield.runtime.session import get_session
+from downfield.runtime.sizing import MIN_SLICE_ROWS_SETTING
 from downfield.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support.league import land_league
 

@@ -21,21 +21,30 @@ def contents(rows) -> dict:
     return dict(collected)
 
 
-def test_it_behaves_like_a_dictionary_across_compactions(table, stored):
-    chance, expected = random.Random(0), {}
-    assert contents(stored.read()) == expected
-    for step in range(9):
+@pytest.mark.parametrize(("initial_rows", "compacted_as"), [(0, "full"), (50_000, "merged")])
+def test_it_behaves_like_a_dictionary_across_compactions(
+    table, stored, tmp_path, initial_rows, compacted_as
+):
+    chance, expected = random.Random(0), {key: hex(key) for key in range(initial_rows)}
+    assert contents(stored.read()) == {}
+    stored.upsert(table(SCHEMA, *expected.items()))
+    for step in range(6):
         *written, deleted = chance.sample([None, 1, 2, 3, 4, 5], 3)
         changes = {key: f"step {step}" for key in written}
 
-        stored.upsert(table(SCHEMA, *changes.items()), deleting=table("id int", (deleted,)))
+        stored.upsert(table(SCHEMA, *changes.items()))
+        stored.replace(stored.read().where(F.col("id").eqNullSafe(deleted)), table(SCHEMA))
 
         expected |= changes
         expected.pop(deleted, None)
         assert contents(stored.read()) == expected
-    in_use = stored.read().inputFiles()
-    assert stored.superseded()
-    assert not any(folder in file for folder in stored.superseded() for file in in_use)
+
+    later_kinds = {folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())[1:]}
+    assert later_kinds == {"changes", compacted_as}
+    in_use = stored.read().inputFiles() + stored.read(before=12).inputFiles()
+    superseded = stored.superseded()
+    assert superseded
+    assert not any(folder in file for folder in superseded for file in in_use)
 
 
 def test_repeating_a_numbered_write_does_nothing(table, stored):

@@ -12,7 +12,8 @@ from downfield.operators.as_of import add_last_known
 from downfield.operators.feature_table import labelled_careers, with_history
 from downfield.operators.form import smoothed_points
 from downfield.operators.ranking import average_ranks, top_k
-from downfield.operators.sequences import MIN_SLICE_ROWS_SETTING, sequences
+from downfield.operators.sequences import sequences
+from downfield.runtime.sizing import MIN_SLICE_ROWS_SETTING
 from tests.support.compare import values
 
 GAMES = "stat_id long, player_id string, season int, week int, ppr_points double"
