@@ -29,7 +29,7 @@ USAGE_PROFILE = {
 
 _LEADER_COLUMNS = ("stat_id", "player_id", "player_display_name", "team", POINTS)
 _QUANTILE_ACCURACY = 2_000
-_DISTINCT_COUNT_ERROR = 0.0125
+_DISTINCT_COUNT_ERROR = 0.01
 
 
 def _weekly_games(spark: SparkSession, data_dir: str) -> DataFrame:
