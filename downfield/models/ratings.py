@@ -35,7 +35,10 @@ def adjusted_ratings(lines: DataFrame, penalty: float = 10.0, tolerance: float =
 
 
 def _matchups(lines: DataFrame) -> DataFrame:
-    """The `games` of each player against each defense, and their `surplus` over the `mean`."""
+    """The `games` of each player against each defense, and their `surplus` over the `mean`.
+
+    The means are broadcast, since there is only one per season.
+    """
     games = lines.dropna(subset=[*_PLAYER, *_DEFENSE, POINTS])
     season_means = games.groupBy("season").agg(F.avg(POINTS).alias("mean"))
     return (

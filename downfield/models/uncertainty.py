@@ -23,7 +23,7 @@ _POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in
 def add_intervals(scored: DataFrame, held_out: DataFrame, coverage: float = 0.8) -> DataFrame:
     """Add `band`, `lower_points` and `upper_points`, from held-out errors in the same band.
 
-    The range is null in a band without held-out rows.
+    The range is null in a band without held-out rows. The broadcast offsets are a row per band.
     """
     prediction, tail = F.col("prediction"), (1 - coverage) / 2
     band = F.least(F.greatest(F.floor(prediction / BAND_WIDTH), F.lit(0)), F.lit(BAND_COUNT - 1))

@@ -40,7 +40,10 @@ def binned_comparison(scored: DataFrame, bins: int) -> DataFrame:
 
 
 def decile_means(scored: DataFrame) -> DataFrame:
-    """Mean prediction and mean actual in each exact tenth of each split, by rising prediction."""
+    """Mean prediction and mean actual in each exact tenth of each split, by rising prediction.
+
+    The sizes are broadcast, since there is only one per split.
+    """
     sizes = scored.groupBy("split").agg(F.count("*").alias("_size"))
     return (
         sequences(scored, ["split"], ["prediction", *present(scored, ROW_IDS)])

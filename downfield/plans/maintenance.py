@@ -116,7 +116,8 @@ def append_new_season(
     The end of every career is stored beside the table, so an append does not read the closed
     seasons again. It gives new games their history, and the last old game its label. Appended rows
     are those whose label comes from an open season. They have `is_new` set, and a later append
-    repairs them if more lines of their season have come in.
+    repairs them if more lines of their season have come in. Raise `closed_season` only after the
+    last append of that season.
     """
     sources, build = Sources(spark, data_dir), Build(min_games=0, from_next_game=["season"])
     folder = job_folder(spark, "append_new_season", table_dir)

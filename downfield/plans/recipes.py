@@ -23,7 +23,7 @@ from downfield.runtime import files
 from downfield.runtime.session import in_parallel, map_in_parallel
 from downfield.runtime.workspace import materialize
 from downfield.sources.csv_files import write_csv
-from downfield.sources.snapshots import read_through
+from downfield.sources.snapshots import read_through, snapshot_name
 from downfield.sources.tables import Seasons, Sources
 
 
@@ -101,8 +101,8 @@ class Study:
 
     Attributes:
         snapshot_dir: Read the sources through snapshots there, so that the study can be repeated.
-        features_dir: Keep the feature table there on first use. Further jobs of the same study
-            then start from it instead of building it again.
+        features_dir: Keep the feature table there on first use. Further jobs with the same
+            choices then start from it instead of building it again.
     """
 
     positions: Sequence[str] = (RECEIVER,)
@@ -137,7 +137,11 @@ class Study:
     def features(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The feature table, incomplete rows included."""
         build = functools.partial(self.build.features, self.sources(spark, data_dir))
-        return read_through(spark, self.features_dir, build) if self.features_dir else build()
+        if not self.features_dir:
+            return build()
+        kind = "-".join([*self.positions, "opportunity" if self.with_opportunity else "usage"])
+        name = snapshot_name(kind, self.build.seasons)
+        return read_through(spark, files.join(self.features_dir, name), build)
 
     def rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The model rows: the complete rows of the feature table, each with its split."""

@@ -33,6 +33,7 @@ LAYOUTS = SCHEMAS | {
     """,
 }
 
+# Made up for the tests: names that are easily mangled on their way through a text file.
 AWKWARD_NAMES = [
     "",
     " ",

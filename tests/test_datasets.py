@@ -1,6 +1,7 @@
 """The feature build from end to end, on cases worked out by hand."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 
@@ -134,6 +135,8 @@ def test_a_study_can_keep_its_feature_table_for_further_jobs(spark, league_dir,
     result = datasets.model_frame(spark, str(tmp_path / "no tables here"), study=study)
 
     assert_same_rows(result, by_definition(league_dir, "model_frame"))
+    other = replace(study, with_opportunity=False)
+    assert "opp_id" not in datasets.modelling_dataset(spark, league_dir, study=other).columns
 
 
 def test_missing_box_scores_stop_the_build(spark, tmp_path):
