@@ -24,7 +24,8 @@ from downfield.functions.scoring import POINT_VALUES
 from downfield.operators.careers import careers, keep_full_seasons, player_column
 from downfield.operators.enrich import add_game_context, add_opportunity, add_position
 from downfield.operators.lines import RECEIVER, drop_return_only, keep_positions, score
-from downfield.operators.sequences import Sequences
+from downfield.operators.sequences import NoPlaceToCutError, Sequences
+from downfield.runtime.workspace import materialize
 
 # The feature table's columns that say whose game a row is and when it was played.
 DESCRIPTIVE_COLUMNS = (
@@ -88,17 +89,22 @@ def labelled_careers(
         per: Columns besides the player that separate careers.
         from_next_game: Columns to copy, as `next_<name>`, from the game that supplies the label.
     """
-    # A game with points labels the game before it. Counting those games towards the reach thus
-    # leaves enough rows around a cut after the unlabelled ones are gone.
+
+    def label(played: Sequences) -> Sequences:
+        career = played.window()
+        columns = history.label_column(career) | history.next_game_columns(from_next_game, career)
+        labelled = played.with_columns(columns)
+        return labelled if keep_unlabelled else labelled.where(F.col(LABEL).isNotNull())
+
     reach = max(history.LONG_SPAN, min_games or 0)
-    played = careers(games, reach, per=per, counting=F.col(POINTS).isNotNull())
-    career = played.window()
-    labelled = played.with_columns(
-        history.label_column(career) | history.next_game_columns(from_next_game, career)
-    )
-    if not keep_unlabelled:
-        labelled = labelled.where(F.col(LABEL).isNotNull())
-    return keep_full_seasons(labelled, min_games)
+    try:
+        # A game with points labels the game before it. Counting only those towards the reach thus
+        # leaves enough rows around a cut after the unlabelled ones are gone.
+        kept = label(careers(games, reach, per=per, counting=F.col(POINTS).isNotNull()))
+    except NoPlaceToCutError:
+        # Labels alone allow a cut anywhere. The games that remain are then shuffled a second time.
+        kept = careers(materialize(label(careers(games, 1, per=per)).rows()), reach, per=per)
+    return keep_full_seasons(kept, min_games)
 
 
 def with_history(played: Sequences) -> DataFrame:

@@ -26,15 +26,21 @@ from downfield.runtime.sizing import can_hold_hot_keys, min_slice_rows, shuffle_
 
 _SLICES_PER_PARTITION = 4
 _LANDMARKS_PER_SLICE = 256
+_MAX_SLICES_WITHOUT_CUT = 4
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 _PASSED = "_marks_passed"
 _TIE_BREAK = "_tie_break"
+_COUNTS = "_counts"
 _UNCUT = -1
 
 
+class NoPlaceToCutError(Exception):
+    """A sequence has a run of rows, too long for one task, of which none counts towards a reach."""
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows arranged as one ordered sequence per key. Make one with `sequences`."""
@@ -135,14 +141,16 @@ def sequences(
         cut_inside: If given, an order column that has one value in all rows lent at a cut.
         break_ties: Whether `order` can tie. Tied rows are then ordered by their content, so
             that the result does not depend on how the input is partitioned.
+
+    Raises:
+        NoPlaceToCutError: If `counting` rules out every row of a very long run.
     """
     if break_ties:
         rows, order = rows.withColumn(_TIE_BREAK, F.xxhash64("*")), [*order, _TIE_BREAK]
     whole = Sequences(rows, tuple(keys), tuple(order))
     if not can_hold_hot_keys(rows):
         return whole
-    counted = whole if counting is None else whole.where(counting)
-    cuts = _choose_cuts(counted, reach, cut_inside)
+    cuts = _choose_cuts(whole, reach, F.lit(True) if counting is None else counting, cut_inside)
     return _cut(whole, cuts) if cuts else whole
 
 
@@ -154,7 +162,9 @@ def _add_known(first: str, second: str) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
-def _choose_cuts(whole: Sequences, reach: int, cut_inside: str | None) -> list[Row]:
+def _choose_cuts(
+    whole: Sequences, reach: int, counting: Column, cut_inside: str | None
+) -> list[Row]:
     """Sample positions as landmarks and cut each sequence once per `spacing` of them.
 
     The sample is thinned until it yields a few cuts per shuffle partition. So the number of cuts
@@ -163,19 +173,29 @@ def _choose_cuts(whole: Sequences, reach: int, cut_inside: str | None) -> list[R
     spark = whole.frame.sparkSession
     slice_rows, max_cuts = min_slice_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark)
     spacing = max(min(slice_rows, _LANDMARKS_PER_SLICE), 3 * reach, 1)
-    positions = whole.frame.select(*whole.keys, *whole.order)
+    positions = whole.frame.select(*whole.keys, *whole.order, counting.alias(_COUNTS))
     sample = positions.sample(spacing / max(slice_rows, spacing), seed=0).persist()
     try:
-        sampled = sample.count()
+        sampled, counted = sample.agg(F.count("*"), F.count_if(_COUNTS)).first()
         if sampled < 2 * spacing:
             return []
-        landmarks = sample.sample(min(max_cuts * spacing / sampled, 1.0), seed=2**20).distinct()
-        cuts = _cuts_among(replace(whole, frame=landmarks), spacing, reach, cut_inside)
+        share = min(max_cuts * spacing / sampled, 1.0)
+        landmarks = replace(whole, frame=sample.sample(share, seed=2**20).distinct())
+        max_gap = _MAX_SLICES_WITHOUT_CUT * spacing
+        if (sampled - counted) * share > max_gap and _longest_gap(landmarks) > max_gap:
+            raise NoPlaceToCutError
+        cuts = _cuts_among(landmarks.where(F.col(_COUNTS)), spacing, reach, cut_inside)
         return cuts.orderBy("marks").limit(2 * max_cuts).select("key_hash", "marks_json").collect()
     finally:
         sample.unpersist()
 
 
+def _longest_gap(landmarks: Sequences) -> int:
+    """The most landmarks from one that counts up to the next."""
+    numbered = landmarks.with_columns({"_gap": F.count_if(_COUNTS).over(landmarks.window())})
+    return numbered.frame.groupBy(*landmarks.keys, "_gap").count().agg(F.max("count")).first()[0]
+
+
 def _cuts_among(
     landmarks: Sequences, spacing: int, reach: int, cut_inside: str | None
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from downfield.columns import LABEL
 from downfield.operators.as_of import add_last_known
+from downfield.operators.careers import careers
 from downfield.operators.feature_table import labelled_careers, with_history
 from downfield.operators.form import smoothed_points
 from downfield.operators.ranking import average_ranks, top_k
-from downfield.operators.sequences import sequences
+from downfield.operators.sequences import NoPlaceToCutError, sequences
 from downfield.runtime.sizing import MIN_SLICE_ROWS_SETTING
 from tests.support.compare import values
 
@@ -30,8 +31,16 @@ games_of_a_few_players = st.lists(
 )
 
 
+def features_of(games, min_games: int) -> dict[int, tuple]:
+    """Label, last score and five-game mean by line id, which no row may repeat."""
+    result = with_history(labelled_careers(games, min_games))
+    rows = result.select("stat_id", LABEL, "ppr_points_prev_week", "ppr_points_rolling_5").collect()
+    assert len(rows) == len({row[0] for row in rows})
+    return {row[0]: row[1:] for row in rows}
+
+
 def features_by_hand(games: list[tuple], min_games: int) -> dict[int, tuple]:
-    """Label, last score and five-game mean by line id, from plain lists."""
+    """The same figures, from plain lists."""
     features = {}
     for player in {game[1] for game in games}:
         career = sorted((g for g in games if g[1] == player), key=lambda g: (g[2], g[3], g[0]))
@@ -54,11 +63,7 @@ def features_by_hand(games: list[tuple], min_games: int) -> dict[int, tuple]:
 def test_sliced_careers_give_the_features_of_whole_ones(table, games, min_games):
     numbered = [(number, *game) for number, game in enumerate(games)]
 
-    result = with_history(labelled_careers(table(GAMES, *numbered), min_games))
-
-    rows = result.select("stat_id", LABEL, "ppr_points_prev_week", "ppr_points_rolling_5").collect()
-    assert len(rows) == len({row[0] for row in rows})
-    assert {row[0]: row[1:] for row in rows} == features_by_hand(numbered, min_games)
+    assert features_of(table(GAMES, *numbered), min_games) == features_by_hand(numbered, min_games)
 
 
 @pytest.mark.parametrize("hot_player", ["HOT", None])
@@ -81,6 +86,17 @@ def test_a_career_within_one_week_is_still_spread_over_small_windows(spark, conf
     assert total == 90_000 - games.select("player_id").distinct().count()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_history_reaches_across_a_long_run_of_unscored_games(table):
+    scores = [float(game) if game % 500 < 30 else None for game in range(1_200)]
+    games = [(game, "HOT", 2024, game // 100, points) for game, points in enumerate(scores)]
+    rows = table(GAMES, *games)
+    with pytest.raises(NoPlaceToCutError):
+        careers(rows, reach=5, counting=F.col("ppr_points").isNotNull())
+
+    assert features_of(rows, min_games=4) == features_by_hand(games, min_games=4)
+
+
 def test_short_sequences_are_not_cut(spark, configure):
     configure(MIN_SLICE_ROWS_SETTING, 1_000)
     rows = spark.range(90_000).withColumn("key", F.col("id") % 900)
