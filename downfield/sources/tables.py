@@ -4,10 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.columns import require
+from downfield.columns import MissingColumnError, require
 from downfield.runtime import files, workspace
 from downfield.runtime.literals import empty_table
 from downfield.sources.schemas import SCHEMAS
@@ -35,13 +36,15 @@ class Sources:
     """Access to the tables in `data_dir`, whole or cut to a list of seasons.
 
     With a `snapshot_dir`, every read goes through a snapshot there. `restated` holds tables that
-    stand in for the landed ones of the same name, such as box scores after corrections.
+    stand in for the landed ones of the same name, such as box scores after corrections. Tables that
+    are `switched_off` count as missing.
     """
 
     spark: SparkSession
     data_dir: str
     snapshot_dir: str | None = None
-    restated: Mapping[str, DataFrame | None] = field(default_factory=dict)
+    restated: Mapping[str, DataFrame] = field(default_factory=dict)
+    switched_off: frozenset[str] = frozenset()
 
     def frozen(self, snapshot_dir: str | None = None) -> "Sources":
         """The same tables, read through snapshots in the given or the standard folder."""
@@ -54,26 +57,29 @@ class Sources:
 
     def without(self, name: str) -> "Sources":
         """The same tables, except that one counts as missing."""
-        return replace(self, restated={**self.restated, name: None})
+        return replace(self, switched_off=self.switched_off | {name})
 
     def table(self, name: str, seasons: Seasons = None) -> DataFrame:
         """All rows of a table in the listed seasons, unchanged."""
+        if name in self.switched_off:
+            raise MissingTableError(f"The table {name} is switched off")
         if self.snapshot_dir is None:
             return self._pull(name, seasons)
         path = files.join(self.snapshot_dir, snapshot_name(name, seasons))
         return read_through(self.spark, path, lambda: self._pull(name, seasons))
 
     def if_available(self, name: str, seasons: Seasons = None) -> DataFrame | None:
-        """A table that a job can do without; None if it is missing or has no rows.
+        """A table that a job can do without; None if it is missing, empty or has no seasons.
 
         Only absence is tolerated. A table that is there but cannot be read still stops the job.
         """
         try:
             rows = self.table(name, seasons)
-        except MissingTableError:
-            rows = None
-        if rows is None or rows.select().isEmpty():
-            log.warning("Carrying on without %s, which is missing or empty", name)
+        except (MissingTableError, MissingColumnError) as absence:
+            log.warning("Carrying on without %s. %s", name, absence)
+            return None
+        if rows.select().isEmpty():
+            log.warning("Carrying on without %s, which is empty", name)
             return None
         return rows
 
@@ -106,11 +112,17 @@ class Sources:
             return empty_table(self.spark, SCHEMAS["ff_opportunity"])
 
     def _pull(self, name: str, seasons: Seasons) -> DataFrame:
-        if name not in self.restated:
-            rows = self.spark.read.parquet(landed_path(self.spark, self.data_dir, name))
-        elif (rows := self.restated[name]) is None:
-            raise MissingTableError(f"The table {name} is switched off")
+        rows = self.restated[name] if name in self.restated else self._landed(name)
         if seasons is None:
             return rows
         require(rows, ["season"], f"Cutting {name} to some seasons")
         return rows.where(F.col("season").isin(list(seasons)))
+
+    def _landed(self, name: str) -> DataFrame:
+        path = landed_path(self.spark, self.data_dir, name)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            raise MissingTableError(f"The table {name} has no files in {path}") from error

@@ -155,6 +155,18 @@ def test_empty_side_tables_add_no_columns(spark, tmp_path):
     assert "is_home" not in steps.join_schedule_context(spark, str(tmp_path)).columns
 
 
+@pytest.mark.parametrize("absent", ["player_id", "season", "week"])
+def test_expected_production_without_a_key_adds_no_metrics(spark, table, landed, absent):
+    data_dir = landed(*scoring((2024, [1, 2])))
+    source = table("player_id string, season int, week int, expected int", ("A", 2024, 1, 5))
+    source.drop(absent).write.parquet(f"{data_dir}/ff_opportunity.parquet")
+
+    result = datasets.modelling_dataset(spark, data_dir)
+
+    assert result.count() == 1
+    assert "expected" not in result.columns
+
+
 def test_the_archive_keeps_everyone_if_nothing_gives_a_position(spark, landed):
     data_dir = landed(*scoring((2012, [1, 2, 3, 4, 5])), without=["position"], name="archive_stats")
 

@@ -66,6 +66,19 @@ def test_missing_opportunity_is_empty_and_is_not_frozen_as_such(spark, tmp_path)
     assert sources.opportunity([2024]).count() == 1
 
 
+def test_a_folder_without_files_counts_as_a_missing_table(spark, tmp_path):
+    (tmp_path / "schedules.parquet").mkdir()
+
+    assert Sources(spark, str(tmp_path)).if_available("schedules") is None
+
+
+def test_a_table_that_is_switched_off_is_not_served_from_its_snapshot(spark, league_dir, tmp_path):
+    sources = Sources(spark, league_dir, str(tmp_path))
+    assert sources.if_available("players") is not None
+
+    assert sources.without("players").if_available("players") is None
+
+
 def test_an_unreadable_optional_table_still_stops_the_job(spark, tmp_path):
     # Made-up bytes that are not Parquet.
     (tmp_path / "schedules.parquet").write_text("damaged beyond repair")
