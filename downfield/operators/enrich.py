@@ -49,9 +49,9 @@ def add_position(lines: DataFrame, players: DataFrame | None) -> DataFrame:
 
     Lines of unregistered players drop out. A register that names no positions is not used.
     """
-    if "position" in lines.columns or players is None:
-        return lines
-    if not (find(players, PLAYER_ID_NAMES) and find(players, POSITION_NAMES)):
+    if own := find(lines, POSITION_NAMES):
+        return lines if own == "position" else lines.withColumnRenamed(own, "position")
+    if players is None or not (find(players, PLAYER_ID_NAMES) and find(players, POSITION_NAMES)):
         return lines
     player = resolve(lines, PLAYER_ID_NAMES, "Looking up positions")
     positions = registered_positions(players).toDF(player, "position")

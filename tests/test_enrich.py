@@ -66,6 +66,14 @@ def test_lines_get_one_row_per_registered_position(table):
     assert placed.collect() == [("A", "RB"), ("A", "WR"), ("B", None)]
 
 
+def test_a_position_of_the_lines_counts_under_either_name(table):
+    games = table("player_id string, pos string", ("A", "TE"))
+
+    placed = enrich.add_position(games, table("gsis_id string, pos string", ("A", "WR")))
+
+    assert values(placed, "position") == ["TE"]
+
+
 def test_the_register_is_used_only_if_it_is_needed_and_names_positions(table):
     placed, unplaced = table("player_id string, position string"), table("player_id string")
 
