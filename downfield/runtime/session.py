@@ -1,7 +1,8 @@
 """Creating a Spark session, and the few things the library needs from a running one."""
 
+import contextlib
 import functools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -45,6 +46,20 @@ def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     return spark
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions in a `with` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
