@@ -13,17 +13,16 @@ from downfield.operators.model_rows import random_draw
 from downfield.runtime.sizing import shuffle_partitions
 from downfield.runtime.tasks import to_matrix
 
-_BLOCK_ROWS = 512
-
 
 def permutation_importance(
-    rows: DataFrame, model: Model, repeats: int = 5, seed: int = 0
+    rows: DataFrame, model: Model, repeats: int = 5, seed: int = 0, block_rows: int = 512
 ) -> DataFrame:
     """For each `feature`, the model's `baseline_r2` and, as `importance`, its mean fall.
 
-    All rows take part. They are dealt at random into blocks and shuffled within each, so a row
-    is as likely to get its value from any other as in one shuffle of the whole table. Both figures
-    are null if the labels are all equal.
+    All rows take part. They are dealt at random into blocks of about `block_rows`, where each gets
+    the value of another, so every other row of the table is equally likely to supply it. One
+    shuffle of all n rows would leave a row its own value once in n times, and the fall is scaled
+    to match. Both figures are null if the labels are all equal.
     """
     count, variance = rows.agg(
         F.count("*"), F.when(F.min(LABEL) < F.max(LABEL), F.var_pop(LABEL))
@@ -36,7 +35,8 @@ def permutation_importance(
         return _error_increases(model, matrix, labels, repeats, random)
 
     label_scatter = F.lit(variance and variance * count).cast("double")
-    blocks = max(math.ceil(count / _BLOCK_ROWS), 1)
+    blocks = max(math.ceil(count / block_rows), 1)
+    moved_share = 1 - 1 / max(count, 1)
     return (
         rows.select(*model.features, LABEL, random_draw(rows, "block", seed).alias("_place"))
         .withColumn("_block", F.floor(F.col("_place") * blocks))
@@ -47,7 +47,7 @@ def permutation_importance(
         .groupBy("feature")
         .agg(
             (1 - F.try_divide(F.sum("baseline"), label_scatter)).alias("baseline_r2"),
-            F.try_divide(F.sum("increase"), label_scatter).alias("importance"),
+            F.try_divide(F.sum("increase") * moved_share, label_scatter).alias("importance"),
         )
     )
 
@@ -63,7 +63,8 @@ def _error_increases(
     baseline, increases = squared_error(), np.zeros(len(model.features))
     for place, values in enumerate(matrix.T.copy()):
         for _ in range(repeats):
-            matrix[:, place] = random.permutation(values)
+            ring = random.permutation(len(values))
+            matrix[ring, place] = values[np.roll(ring, 1)]
             increases[place] += (squared_error() - baseline) / repeats
         matrix[:, place] = values
     return pa.table(
