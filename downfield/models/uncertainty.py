@@ -16,7 +16,6 @@ from downfield.operators.model_rows import random_draw
 # Projections of 0-5, 5-10, 10-15 and more points each get a range of their own.
 BAND_WIDTH, BAND_COUNT = 5, 4
 
-_ROWS_PER_KNOT, _MAX_KNOTS = 400, 24
 _POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(16)))
 
 
@@ -89,14 +88,14 @@ class QuantileCurves:
     heights: np.ndarray
 
     @classmethod
-    def fit(cls, scored: DataFrame, levels: Mapping[str, float]) -> "QuantileCurves":
-        """Cut rows into equal bins by `prediction`, and take the quantiles of `actual` in each."""
-        count = scored.count()
-        if not count:
-            raise NoRowsError("train")
+    def fit(cls, scored: DataFrame, levels: Mapping[str, float], bins: int) -> "QuantileCurves":
+        """Cut rows into equal bins by `prediction`. The quantiles of `actual` in each are a knot."""
+        if bins < 2:
+            raise ValueError("A curve needs at least two knots")
         names = sorted(levels, key=levels.get)
-        bins = min(max(count // _ROWS_PER_KNOT, 2), _MAX_KNOTS)
         edges = scored.approxQuantile("prediction", [at / bins for at in range(1, bins)], 1e-4)
+        if not edges:
+            raise NoRowsError("train")
         prediction = F.col("prediction")
         knots = (
             scored.groupBy(F.size(F.filter(F.lit(edges), lambda edge: edge < prediction)))
