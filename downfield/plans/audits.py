@@ -40,7 +40,7 @@ def source_quality_report(
     The failing rows go, with their rule, to a folder named for their table.
     """
     sources = Sources(spark, data_dir)
-    folder = job_folder(spark, "source_quality_report", output_dir)
+    folder = job_folder(spark, "source_quality_report", data_dir, output_dir)
     tables = {name: sources.table(name) for name in ["player_stats", *_SIDE_TABLE_KEYS]}
 
     def check(name: str) -> DataFrame:

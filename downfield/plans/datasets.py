@@ -79,7 +79,8 @@ def train_eval_export(
     holds the rows of both exports, told apart by `dataset`.
     """
     sources = Sources(spark, data_dir).frozen(snapshot_dir)
-    exports = sets.export(sources, job_folder(spark, "train_eval_export", output_dir))
+    folder = job_folder(spark, "train_eval_export", data_dir, output_dir, sets, snapshot_dir)
+    exports = sets.export(sources, folder)
     map_in_parallel(spark, lambda name: report_overview(f"the {name} set", exports[name]), exports)
     return union_all(
         [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in exports.items()]
@@ -93,7 +94,7 @@ def position_training_datasets(
 
     Each position is also exported as CSV, to a folder of its name.
     """
-    folder = job_folder(spark, "position_training_datasets", output_dir)
+    folder = job_folder(spark, "position_training_datasets", data_dir, output_dir)
     features = materialize(Build(positions=PASS_CATCHERS).features(Sources(spark, data_dir)))
 
     def export(position: str) -> None:

@@ -1,7 +1,7 @@
 """Keeping stored tables right as the source is corrected and new seasons are played.
 
-Jobs that keep a table take its `table_dir`. Run again with the same folder, they finish what a
-stopped run left open and write only what has changed since.
+A job keeps its table in `table_dir`, or else in a standard folder. Run again, it finishes what a
+stopped run left open and writes only what has changed since. A new `table_dir` starts it afresh.
 """
 
 from collections.abc import Mapping
@@ -25,34 +25,50 @@ from downfield.runtime import files
 from downfield.runtime.session import map_in_parallel
 from downfield.runtime.workspace import job_folder, materialize, scratch_folder
 from downfield.sources.box_score_table import BoxScoreTable
+from downfield.sources.intake import Intake, resumable_folder
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.snapshots import read_through
 from downfield.sources.tables import Sources
 
+_PLAYER = ["player_id"]
+
 
 def merge_stat_corrections(
     spark: SparkSession, data_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
-    """Apply all corrections to a stored copy of the box scores, and return its lines."""
+    """Apply all corrections to a stored copy of the box scores, and return its lines.
+
+    Lines landed since the last run are added. If a file was replaced, all lines are compared.
+    """
     sources = Sources(spark, data_dir)
-    folder = job_folder(spark, "merge_stat_corrections", table_dir)
+    folder = job_folder(spark, "merge_stat_corrections", data_dir, table_dir)
+    intake = Intake(sources, folder, ["player_stats", "stat_corrections"])
     table = BoxScoreTable(folder, sources.player_stats())
-    table.apply(sources.corrections())
+    if table.is_new or intake.has_only_grown():
+        table.apply(sources.corrections())
+        if not table.is_new and (landed := intake.new_rows("player_stats")) is not None:
+            table.add(landed)
+    else:
+        table.restate(sources.player_stats(), sources.corrections())
+    intake.record()
     return table.lines().drop("correction_id")
 
 
 def snapshot_drift(
     spark: SparkSession, data_dir: str, *, snapshot_dir: str | None = None
 ) -> DataFrame:
-    """The lines that corrections have added, removed or changed, with their points on each side.
+    """The lines that a corrected pull has added, removed or changed, with their points on each side.
 
-    The old side is the snapshot in `snapshot_dir` if one is given, else the landed box scores.
-    Only lines that have a correction are compared, since no other can differ.
+    The old side is the snapshot in `snapshot_dir`, all of which is compared. Without one it is the
+    landed box scores, of which only lines that have a correction can differ.
     """
-    corrections = Sources(spark, data_dir).corrections()
-    frozen = Sources(spark, data_dir, snapshot_dir).player_stats()
-    old = having_keys_of(frozen, corrections, ["stat_id"])
-    return line_changes(old, restated_lines(corrections))
+    landed = Sources(spark, data_dir)
+    lines, corrections = landed.player_stats(), landed.corrections()
+    if snapshot_dir:
+        frozen = landed.frozen(snapshot_dir).player_stats()
+        return line_changes(frozen, corrected_lines(lines, corrections))
+    corrected = having_keys_of(lines, corrections, ["stat_id"])
+    return line_changes(corrected, restated_lines(corrections))
 
 
 def rebuild_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +107,27 @@ def rebuild_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_training_dataset(
     spark: SparkSession, data_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored training table up to date with the corrections, and return its rows.
+    """Bring a stored training table up to date with corrections and new lines, and return its rows.
 
-    A corrected line can change the label before it, the history after it and whether its season
-    has enough games, but nothing of any other player. So only affected players are rebuilt.
+    Such a line can change the label before it, the history after it and whether its season has
+    enough games, but nothing of any other player. So only affected players are rebuilt. All are,
+    if a landed file was replaced or the schedule has changed.
     """
     sources = Sources(spark, data_dir)
-    folder = job_folder(spark, "refresh_training_dataset", table_dir)
+    folder = job_folder(spark, "refresh_training_dataset", data_dir, table_dir)
+    intake = Intake(sources, folder, ["player_stats", "stat_corrections", "schedules"])
     table = KeyedTable.open(spark, folder, ["stat_id"], lambda: TRAINING.features(sources))
 
-    lines, corrections = sources.player_stats(), sources.corrections()
-    players = materialize(affected_players(lines, corrections))
-    their_lines = corrected_lines(having_keys_of(lines, players, ["player_id"]), corrections)
-    rebuilt = TRAINING.features(sources.with_box_scores(their_lines))
-    table.replace(having_keys_of(table.read(), players, ["player_id"]), rebuilt)
+    outdated, lines, corrections = table.read(), sources.player_stats(), sources.corrections()
+    if table.is_new or (intake.has_only_grown() and intake.new_rows("schedules") is None):
+        players = affected_players(lines, corrections)
+        if not table.is_new and (landed := intake.new_rows("player_stats")) is not None:
+            players = players.union(landed.select("player_id")).distinct()
+        players = materialize(players)
+        outdated, lines = (having_keys_of(rows, players, _PLAYER) for rows in (outdated, lines))
+    rebuilt = TRAINING.features(sources.with_box_scores(corrected_lines(lines, corrections)))
+    table.replace(outdated, rebuilt)
+    intake.record()
     return table.read()
 
 
@@ -117,12 +140,15 @@ def append_new_season(
     seasons again. It gives new games their history, and the last old game its label. Appended rows
     are those whose label comes from an open season. They have `is_new` set, and a later append
     repairs them if more lines of their season have come in. Raise `closed_season` only after the
-    last append of that season.
+    last append of that season. The standard folder starts afresh if closed seasons have changed.
     """
     sources, build = Sources(spark, data_dir), Build(min_games=0, from_next_game=["season"])
-    folder = job_folder(spark, "append_new_season", table_dir)
+    is_open = F.col("season") > closed_season
+    may_add = dict.fromkeys(["player_stats", "schedules"], is_open)
+    job = "append_new_season"
+    folder = resumable_folder(sources, job, table_dir, closed_season, may_add=may_add)
     games = keep_build_inputs(offensive_games(sources.player_stats()))
-    closed = games.where(F.col("season") <= closed_season)
+    closed = games.where(~is_open)
     table = KeyedTable.open(
         spark,
         files.join(folder, "features"),
@@ -136,7 +162,7 @@ def append_new_season(
         files.join(folder, f"career_tails_{closed_season}"),
         lambda: career_tails(closed, LONG_SPAN + 1, F.col(POINTS).isNotNull()),
     )
-    recent = tails.unionByName(games.where(F.col("season") > closed_season))
+    recent = tails.unionByName(games.where(is_open))
     is_new = F.col("next_season") > closed_season
     appended = build.features(sources.with_box_scores(recent)).where(is_new)
     table.replace(table.read().where(is_new), appended)

@@ -100,7 +100,7 @@ def export_table(
 ) -> DataFrame:
     """Export a landed table as CSV, replacing earlier output, and return it as it reads back."""
     rows = Sources(spark, data_dir).table(table)
-    return write_csv(rows, job_folder(spark, "export_table", output_path))
+    return write_csv(rows, job_folder(spark, "export_table", data_dir, output_path, table))
 
 
 def receiver_exploration(

@@ -1,11 +1,13 @@
 """Paths on whichever file system the cluster uses, reached through Hadoop's client."""
 
+import contextlib
 import posixpath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
-_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
+_HIDDEN_PREFIXES = ("_", ".")
+_SPARK_OUTPUT_PREFIXES = ("part-", *_HIDDEN_PREFIXES)
 
 
 def join(folder: str, *names: str) -> str:
@@ -50,18 +52,57 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """The size and time of modification of each file at or below a path that Spark would read."""
+    system, location = _locate(spark, path)
+    found, folders = {}, [location] if system.exists(location) else []
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            name = status.getPath().toString()
+            if posixpath.basename(name).startswith(_HIDDEN_PREFIXES):
+                continue
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found[name] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+    return found
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, creating missing folders."""
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job wrote the folder to the end."""
     return exists(spark, join(folder, _FINISHED_MARKER))
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} exists already")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class OwnFolder:
+    """A folder that this run has newly created, which is the only kind that it ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{path} exists already")
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -4,12 +4,13 @@ The cluster names that folder in `spark.checkpoint.dir`. Intermediate tables go
 outlive any executor, and so does the output of a job that was not told where to put it.
 """
 
-import functools
+import dataclasses
 import hashlib
+import json
 import logging
 import posixpath
-import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,42 +21,53 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="downfield-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The library's root in the shared folder. Only a local session may leave it unnamed."""
+    """The library's root in the shared folder.
+
+    Only a local session may leave that unnamed. Its warehouse folder then takes its place.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return files.join(folder, "downfield")
-    if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_folder()
-    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    if not folder and context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return files.join(folder or spark.conf.get("spark.sql.warehouse.dir"), "downfield")
+
 
+def job_folder(
+    spark: SparkSession, job: str, data_dir: str, chosen: str | None, *choices: object
+) -> str:
+    """Where a job keeps its output: the chosen folder, or else a standard one.
 
-def job_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """Where a job keeps its output: the chosen folder, or else a new one for this run."""
-    folder = chosen or files.join(shared_folder(spark), "output", f"{job}-{uuid.uuid4().hex}")
+    Every run of the job on the same `data_dir` and with the same `choices` finds that one again.
+    """
+    folder = chosen or _standard_folder(spark, files.join("output", job), data_dir, *choices)
     log.info("%s keeps its output in %s", job, folder)
     return str(folder)
 
 
 def snapshot_folder(spark: SparkSession, data_dir: str, chosen: str | None = None) -> str:
     """Where snapshots of `data_dir` lie: the chosen folder, or else one that every run finds."""
-    if chosen:
-        return str(chosen)
+    return str(chosen or _standard_folder(spark, "snapshots", data_dir))
+
+
+def _standard_folder(spark: SparkSession, purpose: str, data_dir: str, *choices: object) -> str:
     source = files.qualified(spark, data_dir)
-    digest = hashlib.sha256(source.encode()).hexdigest()[:16]
-    return files.join(shared_folder(spark), "snapshots", f"{digest}-{posixpath.basename(source)}")
+    spelled = (json.dumps(choice, default=_plain) for choice in choices)
+    digest = hashlib.sha256("\n".join([source, *spelled]).encode()).hexdigest()[:16]
+    return files.join(shared_folder(spark), purpose, f"{digest}-{posixpath.basename(source)}")
+
+
+def _plain(choice: object) -> object:
+    """A bundle of choices or a range of them, spelled alike however it was given."""
+    if dataclasses.is_dataclass(choice):
+        return dataclasses.asdict(choice)
+    return list(choice) if isinstance(choice, Iterable) else str(choice)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until the application ends."""
     folder = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
-    files.create_temporary_folder(spark, folder)
+    files.OwnFolder(spark, folder).remove_at_exit()
     return folder
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.operators.corrections import overriding_corrections
+from downfield.operators.corrections import overriding_corrections, winning_corrections
 from downfield.sources.keyed_table import KeyedTable
 
 
@@ -14,17 +14,33 @@ class BoxScoreTable:
     row. An older correction that arrives later can thus neither overwrite nor revive a line.
     """
 
-    def __init__(self, path: str, lines: DataFrame):
-        uncorrected = lines.withColumns(
-            {"correction_id": F.lit(None).cast("bigint"), "is_void": F.lit(False)}
+    def __init__(self, path: str, lines: DataFrame, tidy: bool = False):
+        self._table = KeyedTable.open(
+            lines.sparkSession, path, ["stat_id"], lambda: _uncorrected(lines), tidy
         )
-        self._table = KeyedTable.open(lines.sparkSession, path, ["stat_id"], lambda: uncorrected)
+        self.is_new = self._table.is_new
 
     def apply(self, corrections: DataFrame, version: int | None = None) -> None:
         """Take in corrections, in any order and any number of times."""
-        applied = self._table.read().where(F.col("correction_id").isNotNull())
-        self._table.upsert(overriding_corrections(corrections, applied), version)
+        self._table.upsert(overriding_corrections(corrections, self._applied()), version)
+
+    def add(self, lines: DataFrame) -> None:
+        """Take in newly landed lines. A correction that came first still beats its line."""
+        self._table.upsert(_uncorrected(lines).join(self._applied(), "stat_id", "left_anti"))
+
+    def restate(self, lines: DataFrame, corrections: DataFrame) -> None:
+        """Make the table, in one step, what these lines and corrections alone would give."""
+        standing = winning_corrections(corrections)
+        untouched = _uncorrected(lines).join(standing, "stat_id", "left_anti")
+        self._table.replace(self._table.read(), untouched.unionByName(standing))
 
     def lines(self) -> DataFrame:
         """The current lines, with a `correction_id` that is null for untouched ones."""
         return self._table.read().where(~F.col("is_void")).drop("is_void")
+
+    def _applied(self) -> DataFrame:
+        return self._table.read().where(F.col("correction_id").isNotNull())
+
+
+def _uncorrected(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"correction_id": F.lit(None).cast("bigint"), "is_void": F.lit(False)})

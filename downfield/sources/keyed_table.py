@@ -24,7 +24,7 @@ from downfield.operators.ranking import last_per_key
 from downfield.runtime import files
 from downfield.runtime.literals import empty_table
 
-_DELETED = "_deleted"
+_DELETED, _SEASON = "_deleted", "_season"
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|merged|full)")
 
 # Changes are folded into a new full copy only once they take this share of its size.
@@ -45,6 +45,12 @@ class KeyedTable:
 
     A write costs as much as the rows it changes. Every `compact_after` writes their folders are
     combined, so that a read never has many of them to apply.
+
+    Args:
+        season_key: One of the keys, by whose values each version is split into subfolders. A read
+            `since` some season then opens no file of an earlier one.
+        tidy: Whether to remove versions that this object wrote once they are superseded. Rows
+            read before must then be used up before the next write but one.
     """
 
     def __init__(
@@ -54,35 +60,49 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_after: int = 16,
+        season_key: str | None = None,
+        tidy: bool = False,
     ):
+        if season_key and season_key not in keys:
+            raise ValueError(f"{season_key} must be a key, so that no row moves between seasons")
         self.spark, self.path, self.schema, self.keys = spark, str(path), schema, list(keys)
-        self.compact_after = compact_after
+        self.compact_after, self.season_key, self.tidy = compact_after, season_key, tidy
+        self.is_new = False
+        self._removable: dict[str, files.OwnFolder] = {}
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, keys: Sequence[str], initial: Callable[[], DataFrame]
+        cls,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        initial: Callable[[], DataFrame],
+        tidy: bool = False,
     ) -> "KeyedTable":
-        """The table stored at `path`. If there is none yet, `initial` gives its version 0."""
-        table = cls(spark, path, StructType(), keys)
+        """The table at `path`. If there is none yet, it `is_new` and `initial` gives version 0."""
+        table = cls(spark, path, StructType(), keys, tidy=tidy)
         if live := table._live_folders():
             table.schema = spark.read.parquet(table._path_of(live[0])).schema
         else:
             rows = initial()
-            table.schema = rows.schema
+            table.schema, table.is_new = rows.schema, True
             table.upsert(rows, version=0)
         return table
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        With `since`, only those whose `season_key` is that season, a later one or null.
+        """
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
         full, *later = folders
         if not later:
-            return self._load(full)
-        changed_keys = union_all([self._load(folder).select(*self.keys) for folder in later])
-        untouched = null_safe_join(self._load(full), changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(_surviving(self._net_changes(later)))
+            return self._load(full, since)
+        changed_keys = union_all([self._load(folder, since).select(*self.keys) for folder in later])
+        untouched = null_safe_join(self._load(full, since), changed_keys, self.keys, "left_anti")
+        return untouched.unionByName(_surviving(self._net_changes(later, since)))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows, or put them in place of those with their key. No key may come twice."""
@@ -120,6 +140,9 @@ class KeyedTable:
             self._write(changes, _Folder(version or live[-1].version + 1, _Kind.CHANGES))
             if len(live) >= self.compact_after:
                 self._compact()
+        if self.tidy:
+            for path in self._removable.keys() & self.superseded():
+                self._removable.pop(path).remove()
 
     def _compact(self) -> None:
         full, *later = self._live_folders()
@@ -128,11 +151,11 @@ class KeyedTable:
         else:
             self._write(self._net_changes(later), _Folder(later[-1].version, _Kind.MERGED))
 
-    def _net_changes(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _net_changes(self, folders: Sequence[_Folder], since: int | None = None) -> DataFrame:
         if len(folders) == 1:
-            return self._load(folders[0])
-        versions = [self._load(at).withColumn("_version", F.lit(at.version)) for at in folders]
-        return last_per_key(union_all(versions), self.keys, ["_version"]).drop("_version")
+            return self._load(folders[0], since)
+        parts = [self._load(at, since).withColumn("_version", F.lit(at.version)) for at in folders]
+        return last_per_key(union_all(parts), self.keys, ["_version"]).drop("_version")
 
     def _folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, files.entries(self.spark, self.path))
@@ -157,14 +180,24 @@ class KeyedTable:
     def _size_of(self, folder: _Folder) -> int:
         return files.size(self.spark, self._path_of(folder))
 
-    def _load(self, folder: _Folder) -> DataFrame:
+    def _load(self, folder: _Folder, since: int | None = None) -> DataFrame:
         schema = StructType(list(self.schema))
         if folder.kind is not _Kind.FULL:
             schema.add(_DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(self._path_of(folder))
+        if self.season_key:
+            schema.add(_SEASON, "integer")
+        rows = self.spark.read.schema(schema).parquet(self._path_of(folder))
+        if since is not None:
+            rows = rows.where(F.col(_SEASON).isNull() | (F.col(_SEASON) >= since))
+        return rows.drop(_SEASON)
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        files.replacing_writer(rows, self._path_of(folder)).format("parquet").save()
+        path = self._path_of(folder)
+        if self.tidy and not files.exists(self.spark, path):
+            self._removable[path] = files.OwnFolder(self.spark, path)
+        subfolders = {_SEASON: F.col(self.season_key)} if self.season_key else {}
+        writer = files.replacing_writer(rows.withColumns(subfolders), path)
+        writer.partitionBy(*subfolders).format("parquet").save()
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -14,20 +14,21 @@ from downfield.operators.feature_table import offensive_games
 from downfield.operators.joins import having_keys_of, union_all
 from downfield.operators.lines import keep_positions, score
 from downfield.sources.box_score_table import BoxScoreTable
-from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun, first_season
+from downfield.sources.tables import Sources
+from downfield.streaming.runner import CATCH_UP, StreamOptions, StreamRun, first_season
 
 ACCEPTED = "accepted"
 MATCH_WINDOW_HOURS = 168
 
 
 def stream_stats_ingest(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Append scored receiver games to a table, and unusable lines to a quarantine.
 
     The result holds both, with an `outcome` of 'accepted', 'null_player' or 'unscorable'.
     """
-    run = StreamRun("stream_stats_ingest", spark, data_dir, options)
+    run = StreamRun("stream_stats_ingest", Sources(spark, data_dir), options, ["player_stats"])
     outcome = (
         F.when(F.col("player_id").isNull(), "null_player")
         .when(F.col(POINTS).isNull(), "unscorable")
@@ -47,14 +48,17 @@ def stream_stats_ingest(
 
 
 def stream_corrections_upsert(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a stored copy of the box scores current as corrections arrive.
 
     The result shows each line's receiving stats and the correction that it now stands on.
     """
-    run = StreamRun("stream_corrections_upsert", spark, data_dir, options)
-    table = BoxScoreTable(run.path("lines"), run.static.player_stats())
+    sources = Sources(spark, data_dir)
+    run = StreamRun(
+        "stream_corrections_upsert", sources, options, ["stat_corrections"], static=["player_stats"]
+    )
+    table = BoxScoreTable(run.path("lines"), sources.player_stats(), options.tidy)
     run.for_each_batch(run.feed("stat_corrections"), table.apply)
     return table.lines().select(
         "stat_id",
@@ -73,13 +77,13 @@ def stream_corrections_upsert(
 
 
 def stream_injury_status(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each player's latest injury report per game week, and the number of reports.
 
     A report that arrives again counts once, and one without a time is older than any other.
     """
-    run = StreamRun("stream_injury_status", spark, data_dir, options)
+    run = StreamRun("stream_injury_status", Sources(spark, data_dir), options, ["injuries"])
     game_week = ["gsis_id", "season", "week"]
     reports = (
         run.feed("injuries")
@@ -92,14 +96,14 @@ def stream_injury_status(
             "date_modified",
         )
     )
-    seen = run.table("seen", reports.select("report_id", "season").schema, ["report_id"])
-    statuses = run.table("statuses", reports.schema, game_week)
+    report = ["report_id", "season"]
+    seen = run.table("seen", reports.select(*report).schema, report, "season")
+    statuses = run.table("statuses", reports.schema, game_week, "season")
 
     def take_in(batch: DataFrame, version: int) -> None:
-        is_recent = F.col("season") >= first_season(batch)
-        known = seen.read(before=version).where(is_recent)
-        unseen = batch.distinct().join(known, "report_id", "left_anti")
-        standing = having_keys_of(statuses.read(before=version).where(is_recent), batch, game_week)
+        since = first_season(batch)
+        unseen = batch.distinct().join(seen.read(version, since), report, "left_anti")
+        standing = having_keys_of(statuses.read(version, since), batch, game_week)
         latest = F.max(F.struct("date_modified", "report_id", "injury_status"))
         merged = (
             unseen.unionByName(standing)
@@ -107,21 +111,22 @@ def stream_injury_status(
             .agg(F.sum("report_count").alias("report_count"), latest.alias("latest"))
         )
         statuses.upsert(merged.select("*", "latest.*"), version)
-        seen.upsert(batch.select("report_id", "season").distinct(), version)
+        seen.upsert(batch.select(*report).distinct(), version)
 
     run.for_each_batch(reports, take_in)
     return statuses.read()
 
 
 def stream_opportunity_join(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Pair receiver lines with expected production published within a week of them.
 
     Pairs are stored as soon as their second half arrives. The result also shows, with null metrics,
     every line that has no partner so far, so none has to wait for a watermark to give up on it.
     """
-    run = StreamRun("stream_opportunity_join", spark, data_dir, options)
+    sources = Sources(spark, data_dir)
+    run = StreamRun("stream_opportunity_join", sources, options, ["player_stats", "ff_opportunity"])
     published = F.col("published_at")
     line_feed = score(keep_positions(run.feed("player_stats"))).select(
         *LINE_KEYS, POINTS, published.alias("line_time")
@@ -133,8 +138,8 @@ def stream_opportunity_join(
     )
     both = line_feed.unionByName(estimate_feed, allowMissingColumns=True)
 
-    lines = run.table("lines", line_feed.schema, ["stat_id"])
-    estimates = run.table("estimates", estimate_feed.schema, ["opp_id"])
+    lines = run.table("lines", line_feed.schema, ["stat_id", "season"], "season")
+    estimates = run.table("estimates", estimate_feed.schema, ["opp_id", "season"], "season")
     pair = ["stat_id", "opp_id"]
     pairs = run.table("pairs", both.select(*pair, *PLAYER_WEEK, POINTS, *metrics).schema, pair)
 
@@ -144,9 +149,9 @@ def stream_opportunity_join(
         lines.upsert(new_lines, version)
         estimates.upsert(new_estimates, version)
 
-        is_recent = F.col("season") >= first_season(batch)
-        of_new_lines = _pair_up(new_lines, estimates.read().where(is_recent))
-        of_old_lines = _pair_up(lines.read(before=version).where(is_recent), new_estimates)
+        since = first_season(batch)
+        of_new_lines = _pair_up(new_lines, estimates.read(since=since))
+        of_old_lines = _pair_up(lines.read(before=version, since=since), new_estimates)
         pairs.upsert(of_new_lines.unionByName(of_old_lines), version)
 
     run.for_each_batch(both, take_in)

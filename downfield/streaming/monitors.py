@@ -14,7 +14,8 @@ from downfield.functions.calendar import (
     utc_date,
 )
 from downfield.operators.enrich import add_game_context, add_kickoff
-from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun
+from downfield.sources.tables import Sources
+from downfield.streaming.runner import CATCH_UP, StreamOptions, StreamRun
 
 GAME_STATS = ("targets", "receptions", "receiving_yards", "receiving_tds")
 LATE_AFTER_HOURS = 48
@@ -26,10 +27,11 @@ _LATENESS = """
 
 
 def stream_game_totals(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each team's receiving totals per game current, next to the game's betting total."""
-    run = StreamRun("stream_game_totals", spark, data_dir, options)
+    sources = Sources(spark, data_dir)
+    run = StreamRun("stream_game_totals", sources, options, ["player_stats"], static=["schedules"])
     team_game = ["game_id", "team"]
     running = (
         run.feed("player_stats")
@@ -42,32 +44,29 @@ def stream_game_totals(
     )
 
     def in_context(totals: DataFrame) -> DataFrame:
-        joined = add_game_context(totals, run.static.schedules(), ("home_team", "total_line"))
+        joined = add_game_context(totals, sources.schedules(), ("home_team", "total_line"))
         return joined.select(*team_game, "is_home", "total_line", "line_count", *GAME_STATS)
 
     published = run.table("totals", in_context(running).schema, team_game)
 
     def publish(updated: DataFrame, version: int) -> None:
-        # Spark saves the running totals only as their batch is read to the end, which a replayed
-        # write would skip. The cache also keeps the join from computing them a second time.
-        updated.persist().count()
-        try:
-            published.upsert(in_context(updated), version)
-        finally:
-            updated.unpersist()
+        published.upsert(in_context(updated), version)
 
     run.for_each_batch(running, publish)
     return published.read()
 
 
 def stream_feed_lateness(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Track, per UTC day of publication, how long after kickoff box scores come out.
 
     It shows when a week has settled enough to be frozen in a snapshot.
     """
-    run = StreamRun("stream_feed_lateness", spark, data_dir, options)
+    sources = Sources(spark, data_dir)
+    run = StreamRun(
+        "stream_feed_lateness", sources, options, ["player_stats"], static=["schedules"]
+    )
     days = run.table("days", StructType.fromDDL(_LATENESS), ["publish_date"])
 
     def take_in(batch: DataFrame, version: int) -> None:
@@ -77,7 +76,7 @@ def stream_feed_lateness(
             "unknown_count": delay.isNull(),
             "late_count": delay > LATE_AFTER_HOURS * MICROS_PER_HOUR,
         }
-        arrivals = add_kickoff(batch, run.static.schedules()).select(
+        arrivals = add_kickoff(batch, sources.schedules()).select(
             utc_date("published_at").alias("publish_date"),
             *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items()),
             F.floor(delay / MICROS_PER_SECOND).alias("max_delay_seconds"),

@@ -22,7 +22,14 @@ from downfield.operators.joins import having_keys_of, splittable, union_all
 from downfield.plans.recipes import Study
 from downfield.runtime import files
 from downfield.runtime.literals import empty_table
-from downfield.streaming.runner import FROM_THE_START, StreamOptions, StreamRun, first_season
+from downfield.sources.tables import Sources
+from downfield.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    StreamRun,
+    computed_once,
+    first_season,
+)
 
 _PLAYER = ["player_id"]
 _ORDER = ("season", "week", "stat_id")
@@ -44,23 +51,23 @@ def _receiver_games(run: StreamRun, *columns: str) -> DataFrame:
 
 
 def stream_next_game_labels(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Label each game once the player's next one arrives, and repair labels when one comes late.
 
     Every stored game points to its successor. A batch reopens only the games whose successor is
     unknown or lies beyond the player's earliest new game, which is usually just the last one.
     """
-    run = StreamRun("stream_next_game_labels", spark, data_dir, options)
-    table = run.table("games", StructType.fromDDL(_LINKED_GAME), ["stat_id"])
+    run = StreamRun("stream_next_game_labels", Sources(spark, data_dir), options, ["player_stats"])
+    keys = ["stat_id", "next_season"]
+    table = run.table("games", StructType.fromDDL(_LINKED_GAME), keys, "next_season")
 
     def take_in(batch: DataFrame, version: int) -> None:
         earliest = batch.groupBy(*_PLAYER).agg(F.min(F.struct(*_ORDER)).alias("earliest"))
         successor = F.struct(*(F.col(history.of_next_game(name)).alias(name) for name in _ORDER))
         is_last = F.col("next_stat_id").isNull()
         reopened = (
-            table.read(before=version)
-            .where(is_last | (F.col("next_season") >= first_season(batch)))
+            table.read(before=version, since=first_season(batch))
             .join(splittable(earliest), _PLAYER)
             .where(is_last | (successor > F.col("earliest")))
         )
@@ -74,13 +81,13 @@ def stream_next_game_labels(
 
 
 def stream_player_form(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = FROM_THE_START
+    spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep every receiver's game count, last game and means over the last three and five.
 
     All that is remembered of a player is the count and the last five games.
     """
-    run = StreamRun("stream_player_form", spark, data_dir, options)
+    run = StreamRun("stream_player_form", Sources(spark, data_dir), options, ["player_stats"])
     memory = empty_table(spark, _RECENT_GAMES)
     table = run.table("form", _with_form(memory).schema, _PLAYER)
 
@@ -128,7 +135,7 @@ def stream_projections(
     data_dir: str,
     *,
     model_path: str | None = None,
-    options: StreamOptions = FROM_THE_START,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep each receiver's next-game projection current, from the last regular-season game.
 
@@ -136,22 +143,22 @@ def stream_projections(
     Without a path, the first run trains one and keeps it with its tables. A player whose last game
     lacks a feature loses the projection until a complete game arrives.
     """
-    run = StreamRun("stream_projections", spark, data_dir, options)
-    model = load_model(spark, Ridge, model_path or _own_model(run))
+    sources, given = Sources(spark, data_dir), model_path and load_model(spark, Ridge, model_path)
+    run = StreamRun("stream_projections", sources, options, ["player_stats"], ["schedules"], given)
+    model = given or load_model(spark, Ridge, _own_model(run))
     games = _receiver_games(run, "season_type", "game_id", "team", *LAGGED_STATS)
     tails = run.table("career_tails", games.schema, ["stat_id"])
     projections = run.table("projections", StructType.fromDDL(_PROJECTION), _PLAYER)
 
     def take_in(batch: DataFrame, version: int) -> None:
         held = having_keys_of(tails.read(before=version), batch, _PLAYER)
-        needed = career_tails(held.unionByName(batch), LONG_SPAN + 1, is_regular_season())
-        tails.replace(held, needed, version)
-
-        played = careers(having_keys_of(tails.read(), batch, _PLAYER), LONG_SPAN)
-        latest = latest_games(with_history(played).where(is_regular_season()))
-        projected = project(add_game_context(latest, run.static.if_available("schedules")), model)
         outdated = having_keys_of(projections.read(before=version), batch, _PLAYER)
-        projections.replace(outdated, projected, version)
+        needed = career_tails(held.unionByName(batch), LONG_SPAN + 1, is_regular_season())
+        with computed_once(held), computed_once(needed):
+            tails.replace(held, needed, version)
+            played = with_history(careers(needed, LONG_SPAN)).where(is_regular_season())
+            latest = add_game_context(latest_games(played), sources.if_available("schedules"))
+            projections.replace(outdated, project(latest, model), version)
 
     run.for_each_batch(games, take_in)
     return projections.read()
@@ -160,6 +167,6 @@ def stream_projections(
 def _own_model(run: StreamRun) -> str:
     path = run.path("model")
     if not files.is_finished(run.spark, path):
-        rows = Study(with_opportunity=False).rows(run.spark, run.static.data_dir)
+        rows = Study(with_opportunity=False).rows(run.spark, run.data_dir)
         save_model(run.spark, tune_ridge(rows), path)
     return path

@@ -5,16 +5,17 @@ grow without bound keep it in a stored table rather than in Spark's state store.
 updated by ordinary joins and aggregates, which spread a hot key over many tasks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from downfield.runtime import files
-from downfield.runtime.workspace import job_folder
+from downfield.sources.intake import resumable_folder
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.schemas import SCHEMAS
 from downfield.sources.tables import Sources, landed_path
@@ -29,32 +30,56 @@ class StreamOptions:
 
     Attributes:
         work_dir: Holds the checkpoints and tables. A later run with the same folder resumes where
-            the last one ended or was stopped. Without one, the job starts anew in a new folder.
+            the last one ended or was stopped. By default a standard folder is used, and resumed
+            unless a landed file was replaced or a table that does not stream has changed.
         files_per_batch: The most files in one micro-batch; by default, all that are new.
         poll_seconds: How often to look for new files, until the query is stopped. By default the
             job ends once it has taken in all that has landed.
+        start_over: Start from nothing, instead of resuming in the standard folder.
+        tidy: Remove the versions of its tables that this run wrote, once they are superseded.
     """
 
     work_dir: str | None = None
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    start_over: bool = False
+    tidy: bool = False
 
 
-FROM_THE_START = StreamOptions()
+CATCH_UP = StreamOptions()
 
 
-def first_season(batch: DataFrame) -> Column:
-    """The earliest season in a batch. Filtering stored rows by it skips older seasons' files."""
-    return batch.agg(F.min("season")).scalar()
+def first_season(batch: DataFrame) -> int | None:
+    """The earliest season in a batch. Stored rows of seasons before it need not be read."""
+    return batch.agg(F.min("season")).first()[0]
 
 
-class StreamRun:
-    """One run of a streaming job. `static` gives the landed tables that do not stream."""
+@contextlib.contextmanager
+def computed_once(rows: DataFrame) -> Iterator[int]:
+    """Keep rows in memory for several uses within a batch, and give their number."""
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()
+
 
-    def __init__(self, job: str, spark: SparkSession, data_dir: str, options: StreamOptions):
-        self.spark, self.options = spark, options
-        self.static = Sources(spark, data_dir)
-        self.folder = job_folder(spark, job, options.work_dir)
+class StreamRun:
+    """One run of a job that streams its `feeds`, looks up `static` tables and has `choices`."""
+
+    def __init__(
+        self,
+        job: str,
+        sources: Sources,
+        options: StreamOptions,
+        feeds: Sequence[str],
+        static: Sequence[str] = (),
+        choices: object = None,
+    ):
+        self.spark, self.data_dir, self.options = sources.spark, sources.data_dir, options
+        may_add = dict.fromkeys(feeds, True) | dict.fromkeys(static, False)
+        self.folder = resumable_folder(
+            sources, job, options.work_dir, choices, may_add=may_add, start_over=options.start_over
+        )
 
     def path(self, *names: str) -> str:
         """A place in the job's folder."""
@@ -62,7 +87,7 @@ class StreamRun:
 
     def feed(self, table: str) -> DataFrame:
         """A landed table as a stream of its files, with its declared schema."""
-        path = landed_path(self.spark, self.static.data_dir, table)
+        path = landed_path(self.spark, self.data_dir, table)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
         if self.options.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.options.files_per_batch)
@@ -71,20 +96,27 @@ class StreamRun:
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str], season_key: str | None = None
+    ) -> KeyedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+        path, tidy = self.path(name), self.options.tidy
+        return KeyedTable(self.spark, path, schema, keys, season_key=season_key, tidy=tidy)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Call `handle` with each micro-batch and its table version, which counts from 1.
+        """Call `handle` with each micro-batch that has rows, and its table version, from 1 up.
 
-        After a stop the last batch can come again. That is harmless as long as `handle` writes
-        under the version it is given, and reads a table that it updates as of before it.
+        A batch is read exactly once and to its end, however `handle` uses it. After a stop the
+        last batch can come again. That is harmless as long as `handle` writes under the version it
+        is given, and reads a table that it updates as of before it.
         """
-        writer = stream.writeStream.outputMode("update").foreachBatch(
-            lambda batch, number: handle(batch, number + 1)
-        )
-        self.run_queries({"updates": writer})
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            with computed_once(batch) as row_count:
+                if row_count:
+                    handle(batch, number + 1)
+
+        self.run_queries({"updates": stream.writeStream.outputMode("update").foreachBatch(take_in)})
 
     def run_queries(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the named queries side by side until all have ended. If one fails, all stop."""
