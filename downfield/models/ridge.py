@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downfield.columns import LABEL
-from downfield.functions.calendar import TRAIN, VALIDATION
+from downfield.functions.calendar import TEST, TRAIN, VALIDATION
 from downfield.functions.numeric import dot_product, weighted_sum
 from downfield.models.moments import Moments, moments_by, moments_of
 from downfield.models.scaling import NoRowsError, Scaler
@@ -119,6 +119,21 @@ def tune_ridge(rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> Ridge:
     return search_penalties(splits, feature_names(rows), alphas)[0].model
 
 
+def compare_feature_sets(rows: DataFrame, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The errors of a model tuned on each named set of features, all from one pass over the rows."""
+    splits, results = split_moments(rows), []
+    for name, features in sets.items():
+        model, validation_rmse = search_penalties(splits, features)[0]
+        errors = validation_rmse, model.rmse(splits[TEST]) if TEST in splits else None
+        results.append((name, len(features), model.train_rows, model.alpha, *errors))
+    return small_table(
+        rows.sparkSession,
+        results,
+        "feature_set string, feature_count int, train_rows bigint, alpha double, "
+        "validation_rmse double, test_rmse double",
+    )
+
+
 def tune_by_group(rows: DataFrame, key: str, alphas: Sequence[float] = ALPHAS) -> GroupModels:
     """A tuned model for each of the few values of `key` that has train and validation rows."""
     features, groups = feature_names(rows), defaultdict(dict)

@@ -17,12 +17,19 @@ from downfield.operators.joins import null_safe_join, splittable
 from downfield.operators.sequences import Sequences, sequences
 from downfield.runtime.workspace import materialize
 
+VOLATILITY_FEATURES = (
+    *(f"points_{figure}_{LONG_SPAN}" for figure in ("min", "max", "sd")),
+    *(f"career_{figure}" for figure in ("games", "mean", "sd")),
+)
+_SLOPES = {f"{stat}_slope_{LONG_SPAN}": stat for stat in ("targets", "target_share")}
+TREND_FEATURES = (*_SLOPES, "targets_season_mean")
+
 # Powers of ten within which doubles stay clear of overflow, and below which they become zero.
 _SAFE_MAGNITUDE = 200
 _UNDERFLOW_MAGNITUDE = 324
 
 
-def add_volatility(played: Sequences) -> DataFrame:
+def add_volatility(played: Sequences) -> Sequences:
     """Add the range and deviation of the last five scores, and the career's mean and deviation.
 
     Career sums run in whole tenths, so they are exact and steady scoring has a deviation of 0.
@@ -40,26 +47,25 @@ def add_volatility(played: Sequences) -> DataFrame:
         "career_mean": F.when(games > 0, total / games / 10),
         "career_sd": F.when(games > 1, F.sqrt(variance) / 10),
     }
-    summed = played.with_columns(lately).with_earlier_sums(sums).rows()
-    return summed.withColumns(career).drop("_total", "_squares")
+    summed = played.with_columns(lately).with_earlier_sums(sums)
+    return summed.with_columns(career).without("_total", "_squares")
 
 
-def add_usage_trends(played: Sequences) -> DataFrame:
+def add_usage_trends(played: Sequences) -> Sequences:
     """Add the slopes of targets and target share over five games, and the season's mean targets."""
     career = played.window()
     recent, targets = previous_games(career, LONG_SPAN), F.col("targets")
     slopes = {
-        f"{stat}_slope_{LONG_SPAN}": F.regr_slope(finite_or_null(stat), "_number").over(recent)
-        for stat in ("targets", "target_share")
+        name: F.regr_slope(finite_or_null(stat), "_number").over(recent)
+        for name, stat in _SLOPES.items()
     }
     sums = {"_targets": targets, "_known": targets.isNotNull().cast("int")}
     return (
         played.with_columns({"_number": F.row_number().over(career)})
         .with_columns(slopes)
         .with_earlier_sums(sums, "season")
-        .rows()
-        .withColumn("targets_season_mean", F.try_divide("_targets", "_known"))
-        .drop("_number", *sums)
+        .with_columns({"targets_season_mean": F.try_divide("_targets", "_known")})
+        .without("_number", *sums)
     )
 
 

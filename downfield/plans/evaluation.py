@@ -13,7 +13,7 @@ from downfield.functions.history import LAG_FEATURES, ROLLING_FEATURES, SPANS
 from downfield.models.importance import permutation_importance
 from downfield.models.network import Network
 from downfield.models.network_training import train_network
-from downfield.models.ridge import Ridge, search_penalties, split_moments, tune_ridge
+from downfield.models.ridge import Ridge, compare_feature_sets, tune_ridge
 from downfield.models.scoring import measure, predictions
 from downfield.models.store import load_model
 from downfield.models.uncertainty import add_intervals, bootstrap_errors
@@ -114,7 +114,7 @@ def feature_group_ablation(
 ) -> DataFrame:
     """The errors of ridge, tuned anew on the same rows, without each family of features."""
     rows = study.rows(spark, data_dir)
-    features, splits = feature_names(rows), split_moments(rows)
+    features = feature_names(rows)
     families = {
         "none": [],
         "context": CONTEXT_FEATURES,
@@ -123,18 +123,12 @@ def feature_group_ablation(
         "rolling": [*ROLLING_FEATURES, MOMENTUM],
         "opportunity": [name for name in features if name not in USAGE_FEATURES],
     }
-    results = []
-    for family, members in families.items():
-        kept = [name for name in features if name not in members]
-        model, validation_rmse = search_penalties(splits, kept)[0]
-        test_rmse = model.rmse(splits[TEST]) if TEST in splits else None
-        results.append((family, len(kept), model.alpha, validation_rmse, test_rmse))
-    return small_table(
-        spark,
-        results,
-        "left_out string, feature_count int, alpha double, "
-        "validation_rmse double, test_rmse double",
-    )
+    kept = {
+        family: [name for name in features if name not in members]
+        for family, members in families.items()
+    }
+    compared = compare_feature_sets(rows, kept)
+    return compared.withColumnRenamed("feature_set", "left_out").drop("train_rows")
 
 
 def predicted_vs_actual(

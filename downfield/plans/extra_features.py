@@ -1,114 +1,78 @@
 """Further features for the rows of the training table, to be joined to it on `stat_id`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.columns import LABEL, LINE_KEYS, POINTS
-from downfield.functions.calendar import utc_date
-from downfield.functions.history import SPANS, of_next_game
-from downfield.functions.situation import dome_flag, home_flag, injury_status
-from downfield.operators.as_of import add_last_known
-from downfield.operators.enrich import first_listings
-from downfield.operators.form import add_usage_trends, add_volatility, smoothed_points
-from downfield.operators.lines import scored_receiver_lines
-from downfield.operators.teams import trailing_weekly_means
+from downfield.columns import LABEL, LINE_KEYS, POINTS, keep
+from downfield.functions.history import LONG_SPAN, SPANS
+from downfield.models.ridge import compare_feature_sets
+from downfield.operators import form, pregame
+from downfield.operators.enrich import add_game_context
+from downfield.operators.feature_table import USAGE_FEATURES, offensive_games, with_history
+from downfield.operators.joins import splittable
+from downfield.operators.model_rows import to_model_rows
+from downfield.operators.point_in_time import QUESTION, known_games, line_versions
 from downfield.plans.recipes import TRAINING, Build
-from downfield.runtime.workspace import materialize
+from downfield.runtime import files
+from downfield.runtime.workspace import job_folder, materialize
 from downfield.sources.tables import Sources
 
-UNLIKELY_TO_PLAY = ("out", "doubtful")
-
+FEATURE_FAMILIES = {
+    "team": pregame.TEAM_FEATURES,
+    "defense": pregame.DEFENSE_FEATURES,
+    "upcoming": pregame.UPCOMING_FEATURES,
+    "volatility": form.VOLATILITY_FEATURES,
+    "trends": form.TREND_FEATURES,
+    "injury": ("is_questionable",),
+}
 
-def _as_next_game(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Rename columns, or all of them, to match those copied from the game being predicted."""
-    return table.withColumnsRenamed({name: of_next_game(name) for name in names or table.columns})
+_WITH_NEXT_GAME = Build(from_next_game=pregame.OF_NEXT_GAME)
+_NEXT_KICKOFF = ("next_season", "next_week", "next_kickoff_at")
 
 
 def player_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How erratic a receiver's scoring has been, over five games and over the career so far."""
-    return add_volatility(TRAINING.careers(Sources(spark, data_dir))).select(
-        *LINE_KEYS,
-        "points_min_5",
-        "points_max_5",
-        "points_sd_5",
-        "career_games",
-        "career_mean",
-        "career_sd",
-    )
+    played = TRAINING.careers(Sources(spark, data_dir))
+    return form.add_volatility(played).rows(*LINE_KEYS, *form.VOLATILITY_FEATURES)
 
 
 def usage_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a receiver's targets and target share have been rising or falling."""
-    return add_usage_trends(TRAINING.careers(Sources(spark, data_dir))).select(
-        *LINE_KEYS, "targets_slope_5", "target_share_slope_5", "targets_season_mean"
-    )
+    played = TRAINING.careers(Sources(spark, data_dir))
+    return form.add_usage_trends(played).rows(*LINE_KEYS, *form.TREND_FEATURES)
 
 
 def smoothed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted points, which remember a whole career but favour recent games."""
-    levels = smoothed_points(TRAINING.careers(Sources(spark, data_dir)), SPANS)
+    levels = form.smoothed_points(TRAINING.careers(Sources(spark, data_dir)), SPANS)
     return levels.select(*LINE_KEYS, *(f"points_smooth_{span}" for span in SPANS))
 
 
 def team_offense_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing volume and output of a receiver's team in its five weeks before the game."""
     sources = Sources(spark, data_dir)
-    games = TRAINING.careers(sources).rows(*LINE_KEYS, "team")
-    offenses = trailing_weekly_means(
-        sources.player_stats(), "team", ["targets", "receiving_yards", "receiving_tds", "carries"]
-    )
-    targets = F.col("targets")
-    return games.join(offenses, ["team", "season", "week"], "left").select(
-        *games.columns,
-        F.zeroifnull("weeks").alias("team_games"),
-        targets.alias("team_targets"),
-        F.col("receiving_yards").alias("team_rec_yds"),
-        F.col("receiving_tds").alias("team_rec_tds"),
-        F.try_divide(targets, targets + F.col("carries")).alias("team_pass_rate"),
-    )
+    games = pregame.add_team_offense(TRAINING.careers(sources).rows(), sources.player_stats())
+    return games.select(*LINE_KEYS, "team", "team_games", *pregame.TEAM_FEATURES)
 
 
 def opponent_defense_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next opponent gave up to wide receivers in its five weeks before that game."""
     sources = Sources(spark, data_dir)
-    defense_week = ["opponent_team", "season", "week"]
-    keys = list(map(of_next_game, defense_week))
-    games = Build(from_next_game=defense_week).careers(sources).rows(*LINE_KEYS, *keys)
-    defenses = trailing_weekly_means(
-        scored_receiver_lines(sources.player_stats()), "opponent_team", [POINTS, "rec_yds"]
-    )
-    return games.join(_as_next_game(defenses, defense_week), keys, "left").select(
+    games = _WITH_NEXT_GAME.careers(sources).rows()
+    return pregame.add_opponent_defense(games, sources.player_stats()).select(
         *LINE_KEYS,
         F.col("next_opponent_team").alias("next_opponent"),
-        F.zeroifnull("weeks").alias("defense_games"),
-        F.col(POINTS).alias("points_allowed"),
-        F.col("rec_yds").alias("yards_allowed"),
+        "defense_games",
+        *pregame.DEFENSE_FEATURES,
     )
 
 
 def upcoming_game_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue, betting lines and days of rest for the game being predicted, not the one played."""
     sources = Sources(spark, data_dir)
-    games = Build(from_next_game=["season", "week", "game_id", "team"]).careers(sources).rows()
-    listings = first_listings(
-        sources.schedules(), "kickoff_at", "home_team", "roof", "spread_line", "total_line"
-    )
-    return (
-        games.join(listings, "game_id", "left")
-        .join(_as_next_game(listings), "next_game_id", "left")
-        .select(
-            *LINE_KEYS,
-            "next_season",
-            "next_week",
-            "next_game_id",
-            home_flag("next_team", "next_home_team").alias("next_is_home"),
-            dome_flag("next_roof").alias("next_is_dome"),
-            "next_spread_line",
-            "next_total_line",
-            F.datediff(utc_date("next_kickoff_at"), utc_date("kickoff_at")).alias("rest_days"),
-        )
+    games = _WITH_NEXT_GAME.careers(sources).rows()
+    return pregame.add_upcoming_game(games, sources.schedules()).select(
+        *LINE_KEYS, "next_season", "next_week", "next_game_id", *pregame.UPCOMING_FEATURES
     )
 
 
@@ -118,33 +82,66 @@ def injury_filtered_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows whose receiver was listed as out or doubtful for that game are dropped.
     """
     sources = Sources(spark, data_dir)
-    keys = ["player_id", "next_season", "next_week"]
-    kickoffs = _as_next_game(first_listings(sources.schedules(), "kickoff_at"))
-    games = materialize(
-        Build(from_next_game=["season", "week", "game_id"])
-        .careers(sources)
-        .rows()
-        .join(kickoffs, "next_game_id", "left")
-        .select(*LINE_KEYS, LABEL, "next_season", "next_week", "next_kickoff_at")
-    )
-    reports = _as_next_game(sources.injuries(), ["season", "week"]).select(
-        F.col("gsis_id").alias("player_id"),
-        "next_season",
-        "next_week",
-        "date_modified",
-        "report_id",
-        injury_status().alias("injury_status"),
-    )
-    reported = add_last_known(
-        games,
-        reports,
-        keys,
-        row_time="next_kickoff_at",
-        row_id="stat_id",
-        event_time="date_modified",
-        event_id="report_id",
+    kept = pregame.keep_likely_to_play(_with_next_kickoff(sources), sources.injuries())
+    return kept.select(*LINE_KEYS, "report_id", "injury_status", LABEL)
+
+
+def point_in_time_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receiver's last five games as they had been published when the predicted game kicked off.
+
+    The feature table uses lines as they stand today. A live model would have seen neither the
+    lines that came late nor the later corrections. Nothing is known without a time of kickoff.
+    """
+    sources = Sources(spark, data_dir)
+    cutoff = F.unix_micros("next_kickoff_at")
+    games = materialize(_with_next_kickoff(sources).withColumn("cutoff", cutoff))
+    versions = offensive_games(line_versions(sources.player_stats(), sources.corrections()))
+    figures = {
+        "known_games": F.count("*"),
+        "last_stat_id": F.min_by("stat_id", "rank"),
+        "last_points": F.min_by(POINTS, "rank"),
+        f"points_mean_{LONG_SPAN}": F.avg(POINTS),
+        f"targets_mean_{LONG_SPAN}": F.avg("targets"),
+    }
+    known = known_games(games, versions, LONG_SPAN).groupBy(*QUESTION)
+    summary = known.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return (
+        games.join(splittable(summary), list(QUESTION), "left")
+        .select(*LINE_KEYS, F.col("next_kickoff_at").alias("cutoff_at"), *figures)
+        .fillna(0, "known_games")
     )
-    status = F.col("injury_status")
-    return reported.where(status.isNull() | ~status.isin(*UNLIKELY_TO_PLAY)).select(
-        *LINE_KEYS, "report_id", status, LABEL
+
+
+def pregame_feature_model(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """What each family of further features, and all of them together, gain for the ridge model.
+
+    All families come from one pass over the careers. Receivers who were ruled out and incomplete
+    rows are dropped, and the rest, which every model shares, is stored at `output_path`.
+    """
+    sources = Sources(spark, data_dir)
+    lines, schedules = sources.player_stats(), sources.schedules()
+    further = [name for family in FEATURE_FAMILIES.values() for name in family]
+    columns = [*LINE_KEYS, *USAGE_FEATURES, *further, LABEL]
+    is_questionable = F.col("injury_status").eqNullSafe("questionable").cast("byte")
+    games = (
+        with_history(form.add_usage_trends(form.add_volatility(_WITH_NEXT_GAME.careers(sources))))
+        .transform(add_game_context, schedules)
+        .transform(pregame.add_upcoming_game, schedules)
+        .transform(pregame.add_team_offense, lines)
+        .transform(pregame.add_opponent_defense, lines)
+        .transform(keep, [*columns, *_NEXT_KICKOFF])
+        .transform(pregame.keep_likely_to_play, sources.injuries())
+        .withColumn("is_questionable", is_questionable)
     )
+    folder = job_folder(spark, "pregame_feature_model", data_dir, output_path)
+    rows = files.write_table(to_model_rows(games.select(*columns)), folder)
+    added = {"base": (), **FEATURE_FAMILIES, "all": further}
+    return compare_feature_sets(rows, {name: [*USAGE_FEATURES, *added[name]] for name in added})
+
+
+def _with_next_kickoff(sources: Sources) -> DataFrame:
+    games = _WITH_NEXT_GAME.careers(sources).rows()
+    timed = pregame.add_next_listing(games, sources.schedules(), "kickoff_at")
+    return timed.select(*LINE_KEYS, LABEL, *_NEXT_KICKOFF)
