@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from downfield.columns import PLAYER_NAMES, ROW_IDS, find, present
@@ -20,22 +20,30 @@ def shape(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def reading_order(games: DataFrame) -> list[str]:
+    """Player, season, week and row ids, as far as the table has those columns; else all."""
+    return present(games, [find(games, PLAYER_NAMES), "season", "week", *ROW_IDS]) or games.columns
+
+
 def preview(games: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows by player, season and week, as far as the table has those columns."""
-    order = present(games, [find(games, PLAYER_NAMES), "season", "week", *ROW_IDS])
-    return games.orderBy(*(order or games.columns)).limit(count)
+    """The first rows in `reading_order`."""
+    return games.orderBy(*reading_order(games)).limit(count)
 
 
 def report(title: str, summary: DataFrame) -> None:
     """Log a table of a few rows, such as a preview or one line of metrics per split."""
-    lines = (
-        ", ".join(f"{name}={value!r}" for name, value in row.asDict().items())
-        for row in summary.collect()
-    )
-    log.info("%s:\n  %s", title, "\n  ".join(lines))
+    _log_rows(title, summary.collect())
 
 
 def report_overview(title: str, games: DataFrame) -> None:
-    """Log a table's shape and its first rows."""
-    report(f"Shape of {title}", shape(games))
-    report(f"First rows of {title}", preview(games))
+    """Log a table's shape and its first rows, both from a single pass over it."""
+    counted = Observation()
+    first = preview(games.observe(counted, F.count("*").alias("row_count"))).collect()
+    row_count = counted.get["row_count"] if first else 0
+    _log_rows(f"Shape of {title}", [Row(row_count=row_count, column_count=len(games.columns))])
+    _log_rows(f"First rows of {title}", first)
+
+
+def _log_rows(title: str, rows: Sequence[Row]) -> None:
+    lines = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in rows)
+    log.info("%s:\n  %s", title, "\n  ".join(lines))

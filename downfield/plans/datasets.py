@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.operators.careers import DEFAULT_MIN_GAMES
-from downfield.operators.inspection import report, report_overview, shape
+from downfield.operators.inspection import reading_order, report, report_overview, shape
 from downfield.operators.joins import union_all
 from downfield.operators.lines import RECEIVER
-from downfield.plans.recipes import PASS_CATCHERS, STANDARD, STANDARD_SETS, Build, ExportSets, Study
+from downfield.plans.recipes import (
+    PASS_CATCHERS,
+    STANDARD,
+    STANDARD_SETS,
+    TRAINING,
+    Build,
+    ExportSets,
+    Study,
+)
 from downfield.runtime import files
 from downfield.runtime.session import map_in_parallel
 from downfield.runtime.workspace import job_folder, materialize
-from downfield.sources.csv_files import write_csv
+from downfield.sources.csv_files import number_records, write_csv
 from downfield.sources.tables import Seasons, Sources
 
 
@@ -87,6 +95,18 @@ def train_eval_export(
     )
 
 
+def ordered_csv_export(
+    spark: SparkSession, data_dir: str, *, build: Build = TRAINING, output_path: str | None = None
+) -> DataFrame:
+    """Export the training table as CSV parts that, in order of name, run by player and week.
+
+    The result is the export as it reads back, led by each record's place in that order.
+    """
+    features = build.features(Sources(spark, data_dir))
+    folder = job_folder(spark, "ordered_csv_export", data_dir, output_path, build)
+    return number_records(write_csv(features, folder, reading_order(features)))
+
+
 def position_training_datasets(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

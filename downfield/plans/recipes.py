@@ -16,6 +16,7 @@ from downfield.operators.feature_table import (
     offensive_games,
     with_history,
 )
+from downfield.operators.inspection import reading_order
 from downfield.operators.lines import RECEIVER
 from downfield.operators.model_rows import DISPLAY_COLUMNS, to_model_rows
 from downfield.operators.sequences import Sequences
@@ -154,10 +155,14 @@ class Study:
 
 @dataclass(frozen=True)
 class ExportSets:
-    """The seasons of the two feature tables that are handed out as CSV."""
+    """The seasons of the two feature tables that are handed out as CSV.
+
+    If they are `ordered`, the parts of each, taken in order of name, run by player and week.
+    """
 
     training_seasons: Sequence[int] = (2021, 2022, 2023, 2024)
     evaluation_seasons: Sequence[int] = (2025,)
+    ordered: bool = False
 
     @property
     def seasons(self) -> dict[str, Sequence[int]]:
@@ -169,7 +174,8 @@ class ExportSets:
 
         def export_one(name: str) -> DataFrame:
             features = Build(self.seasons[name], min_games=0).features(sources)
-            return write_csv(features, files.join(folder, name))
+            order = reading_order(features) if self.ordered else ()
+            return write_csv(features, files.join(folder, name), order)
 
         exports = map_in_parallel(sources.spark, export_one, self.seasons)
         return dict(zip(self.seasons, exports, strict=True))

@@ -7,10 +7,14 @@ and empty text is a pair of quotes.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downfield.columns import keep
 from downfield.runtime import files
+from downfield.runtime.sizing import shuffle_partitions
+from downfield.runtime.workspace import materialize
 
 _DIALECT = {
     "header": True,
@@ -21,14 +25,21 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark pads the number in a part's name to five digits. Beyond that, names would sort wrongly.
+_MAX_ORDERED_PARTS = 100_000
+
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Export rows in place of earlier output, and return the export with its declared types.
 
     With `order_by`, the parts hold the rows in that order when taken in order of their names.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    files.replacing_writer(ordered, path).format("csv").options(**_DIALECT).save()
+    if order_by and shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_PARTS:
+        ranged = rows.repartitionByRange(_MAX_ORDERED_PARTS, *order_by)
+        rows = ranged.sortWithinPartitions(*order_by)
+    elif order_by:
+        rows = rows.orderBy(*order_by)
+    files.replacing_writer(rows, path).format("csv").options(**_DIALECT).save()
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -43,3 +54,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         .options(multiLine=True, nullValue=null_marker, mode="FAILFAST", enforceSchema=False)
         .csv(str(path))
     )
+
+
+def number_records(export: DataFrame) -> DataFrame:
+    """Lead an export, as it was read, by each record's place in the parts taken in order of name.
+
+    A part is always read whole and in order. Only one row per part goes through a single task.
+    """
+    read = {"_part": F.col("_metadata.file_name"), "_read": F.monotonically_increasing_id()}
+    records = materialize(export.withColumns(read))
+    parts = records.groupBy("_part").agg(F.count("*").alias("size"), F.max("_read").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_part")) - F.col("last")
+    placed = records.join(parts.select("_part", shift.alias("_shift")), "_part")
+    numbered = placed.withColumn("record_number", F.col("_read") + F.col("_shift"))
+    return keep(numbered, ["record_number", *export.columns])
