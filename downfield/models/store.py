@@ -2,7 +2,8 @@
 
 import dataclasses
 import json
-from typing import TypeVar
+from types import UnionType
+from typing import TypeVar, get_args
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -20,14 +21,15 @@ def save_model(spark: SparkSession, model: object, path: str) -> None:
     files.replacing_writer(text, path).format("text").save()
 
 
-def load_model(spark: SparkSession, kind: type[Fitted], path: str) -> Fitted:
-    """The stored model of the given class, equal to the saved one to the last bit."""
+def load_model(spark: SparkSession, kind: type[Fitted] | UnionType, path: str) -> Fitted:
+    """The stored model of a class, or of any in a union, equal to the saved one to the last bit."""
     if not files.is_finished(spark, path):
         raise FileNotFoundError(f"There is no finished model at {path}")
     document = json.loads(spark.read.text(str(path)).first().value)
-    if document["kind"] != kind.__name__:
-        raise TypeError(f"{path} holds a {document['kind']}, not a {kind.__name__}")
-    return _restore(kind, document["fields"])
+    kinds = {option.__name__: option for option in get_args(kind) or [kind]}
+    if document["kind"] not in kinds:
+        raise TypeError(f"{path} holds a {document['kind']}, not a {' or '.join(kinds)}")
+    return _restore(kinds[document["kind"]], document["fields"])
 
 
 def _restore(kind: type, stored: object) -> object:

@@ -31,6 +31,12 @@ def chosen_ridge(rows: DataFrame, model_path: str | None) -> Ridge:
     return load_model(rows.sparkSession, Ridge, model_path) if model_path else tune_ridge(rows)
 
 
+def chosen_model(rows: DataFrame, model_path: str | None) -> Ridge | Network:
+    """Like `chosen_ridge`, but the stored model may also be a network."""
+    spark = rows.sparkSession
+    return load_model(spark, Ridge | Network, model_path) if model_path else tune_ridge(rows)
+
+
 def _ridge_predictions(rows: DataFrame, model_path: str | None) -> DataFrame:
     return predictions(rows, chosen_ridge(rows, model_path))
 

@@ -1,10 +1,11 @@
 """Projecting receivers' next games from their latest regular-season game.
 
 There is no recency limit, so a long-inactive player can rank. A player whose latest row lacks a
-feature is left out rather than projected from an older game. Jobs use the ridge model stored at
-`model_path`, and tune one if none is given.
+feature is left out rather than projected from an older game. Jobs use the ridge model or network
+stored at `model_path`, and tune a ridge model if none is given.
 """
 
+import warnings
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from downfield.operators.careers import latest_games, latest_games_as_of, regula
 from downfield.operators.lines import score
 from downfield.operators.model_rows import keep_with_history, to_model_rows
 from downfield.operators.ranking import last_per_key, top_k, top_per_key
-from downfield.plans.evaluation import chosen_ridge
+from downfield.plans.evaluation import chosen_model
 from downfield.plans.recipes import STANDARD, Build, Study
 from downfield.runtime.workspace import materialize
 from downfield.sources.tables import Sources
@@ -64,12 +65,21 @@ def weekly_projection(
     model_path: str | None = None,
 ) -> DataFrame:
     """The board for a target week: the receivers with the most projected points, best first."""
-    features = materialize(study.features(spark, data_dir))
-    model = chosen_ridge(to_model_rows(features, study.splits), model_path)
+    if season > (last_season := max(study.build.seasons)):
+        warnings.warn(
+            f"The study ends with {last_season}, so the board for {season} uses no later game. "
+            "Extend the study, or use current_projections",
+            stacklevel=2,
+        )
+    features = study.features(spark, data_dir)
+    if not model_path:
+        features = materialize(features)
+    model = chosen_model(to_model_rows(features, study.splits), model_path)
     projected = project(latest_games(regular_season_before(features, season, week)), model)
     shown = ["player_id", "player_display_name", "player_name", "team", "season", "week"]
     board = top_k(projected.select("stat_id", *shown, "prediction"), "prediction", top, "stat_id")
-    return board.select("rank", *shown, F.col("prediction").alias("pred_next_week_ppr_ridge"))
+    points = f"pred_next_week_ppr_{type(model).__name__.lower()}"
+    return board.select("rank", *shown, F.col("prediction").alias(points))
 
 
 def projection_boards(
@@ -83,7 +93,7 @@ def projection_boards(
     """Replay the board for every regular week of the test seasons, next to what was scored."""
     sources, seasons = study.sources(spark, data_dir), study.test_seasons
     features = materialize(study.build.features(sources))
-    model = chosen_ridge(to_model_rows(features, study.splits), model_path)
+    model = chosen_model(to_model_rows(features, study.splits), model_path)
     projected = project(features.where(is_regular_season()), model, keep_incomplete=True)
 
     target = ["target_season", "target_week"]
@@ -105,7 +115,7 @@ def current_projections(
 ) -> DataFrame:
     """Every receiver's next game, projected from the newest one, which has no label yet."""
     sources = study.sources(spark, data_dir)
-    model = chosen_ridge(study.rows(spark, data_dir), model_path)
+    model = chosen_model(study.rows(spark, data_dir), model_path)
     build = replace(study.build, seasons=None, keep_unlabelled=True)
     games = build.games(sources).where(F.col("player_id").isNotNull() & is_regular_season())
     return project(_latest_features(build, sources, games), model).select(
