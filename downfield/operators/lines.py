@@ -3,7 +3,7 @@
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.columns import LINE_ID_NAMES, POINTS, keep, present
@@ -26,20 +26,61 @@ RETURN_STATS = (
 )
 
 # The box-score columns that matter for a receiver, under the source's names, in display order.
-RECEIVER_COLUMNS = """
-    player_id player_name player_display_name position position_group headshot_url
-    season week season_type game_id team opponent_team
-    fantasy_points_ppr fantasy_points
-    targets receptions receiving_yards receiving_tds receiving_fumbles receiving_fumbles_lost
-    receiving_air_yards receiving_yards_after_catch receiving_first_downs receiving_epa
-    receiving_2pt_conversions
-    target_share air_yards_share wopr ryoe ryoe_perception adot ryoe_allowed ryoe_pass ryoe_run
-    pacr racr
-    carries rushing_yards rushing_tds rushing_fumbles rushing_fumbles_lost rushing_first_downs
-    rushing_epa rushing_2pt_conversions
-    lateral_receptions lateral_rush_yards lateral_rush_tds lateral_return_yards lateral_return_tds
-    kickoff_return_yards kickoff_return_tds punt_return_yards punt_return_tds
-""".split()
+RECEIVER_COLUMNS = (
+    "player_id",
+    "player_name",
+    "player_display_name",
+    "position",
+    "position_group",
+    "headshot_url",
+    "season",
+    "week",
+    "season_type",
+    "game_id",
+    "team",
+    "opponent_team",
+    "fantasy_points_ppr",
+    "fantasy_points",
+    "targets",
+    "receptions",
+    "receiving_yards",
+    "receiving_tds",
+    "receiving_fumbles",
+    "receiving_fumbles_lost",
+    "receiving_air_yards",
+    "receiving_yards_after_catch",
+    "receiving_first_downs",
+    "receiving_epa",
+    "receiving_2pt_conversions",
+    "target_share",
+    "air_yards_share",
+    "wopr",
+    "ryoe",
+    "ryoe_perception",
+    "adot",
+    "ryoe_allowed",
+    "ryoe_pass",
+    "ryoe_run",
+    "pacr",
+    "racr",
+    "carries",
+    "rushing_yards",
+    "rushing_tds",
+    "rushing_fumbles",
+    "rushing_fumbles_lost",
+    "rushing_first_downs",
+    "rushing_epa",
+    "rushing_2pt_conversions",
+    "lateral_receptions",
+    "lateral_rush_yards",
+    "lateral_rush_tds",
+    "lateral_return_yards",
+    "lateral_return_tds",
+    "kickoff_return_yards",
+    "kickoff_return_tds",
+    "punt_return_yards",
+    "punt_return_tds",
+)
 
 
 def shorten_stat_names(lines: DataFrame) -> DataFrame:
@@ -85,16 +126,21 @@ def add_activity_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_return_only(lines: DataFrame) -> DataFrame:
-    """Drop games in which a player gained on returns but had no role on offense.
+def is_active(lines: DataFrame) -> Column:
+    """False for games in which a player gained on returns but had no role on offense.
 
     Such a game says nothing about the player as a receiver, whereas a game without any activity
-    is a real zero and stays. So do all rows of a table that cannot tell the two apart.
+    is a real zero and counts. So do all rows of a table that cannot tell the two apart.
     """
     offense, returns = present(lines, OFFENSE_STATS), present(lines, RETURN_STATS)
     if not (offense and returns):
-        return lines
-    return lines.where((stat_total(offense) > 0) | (stat_total(returns) <= 0))
+        return F.lit(True)
+    return (stat_total(offense) > 0) | (stat_total(returns) <= 0)
+
+
+def drop_return_only(lines: DataFrame) -> DataFrame:
+    """Drop games in which a player only returned kicks."""
+    return lines.where(is_active(lines))
 
 
 def keep_receiver_columns(lines: DataFrame) -> DataFrame:

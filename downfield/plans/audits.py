@@ -15,7 +15,7 @@ from downfield.operators import quality
 from downfield.operators.careers import DEFAULT_MIN_GAMES
 from downfield.operators.feature_table import labelled_careers, offensive_games
 from downfield.operators.joins import union_all
-from downfield.operators.lines import keep_positions
+from downfield.operators.lines import RECEIVER, is_active
 from downfield.operators.model_rows import feature_names, in_split
 from downfield.plans.recipes import STANDARD, Study
 from downfield.runtime import files
@@ -67,24 +67,20 @@ def dataset_shape(
 ) -> DataFrame:
     """How many rows and identified players each stage of the training build keeps, per season."""
     lines = Sources(spark, data_dir).player_stats()
-    active = offensive_games(lines)
-    stages = {
-        "raw": lines,
-        "position": keep_positions(lines),
-        "active": active,
-        "labelled": labelled_careers(active).rows(),
-    }
-    survivors = union_all(
-        [
-            rows.select("season", "player_id", F.lit(stage).alias("stage"))
-            for stage, rows in stages.items()
-        ]
+    is_receiver = F.col("position") == RECEIVER if "position" in lines.columns else F.lit(True)
+    passes = {"raw": F.lit(True), "position": is_receiver, "active": is_receiver & is_active(lines)}
+    stages = [*passes, "labelled"]
+    games = labelled_careers(offensive_games(lines))
+    survivors = lines.select(
+        "season", "player_id", *(passed.alias(stage) for stage, passed in passes.items())
+    ).unionByName(
+        games.rows("season", "player_id", F.lit(True).alias("labelled")), allowMissingColumns=True
     )
     identified, labelled = F.col("player_id").isNotNull(), F.col("labelled")
     has_enough = identified & (labelled >= min_games) if min_games > 0 else F.lit(True)
     return (
         survivors.groupBy("season", "player_id")
-        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
+        .agg(*(F.count_if(stage).alias(stage) for stage in stages))
         .withColumn("min_games", F.when(has_enough, labelled).otherwise(0))
         .unpivot(["season", "player_id"], [*stages, "min_games"], "stage", "rows")
         .groupBy("stage", "season")
