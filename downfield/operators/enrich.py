@@ -102,11 +102,14 @@ def opportunity_metrics(opportunity: DataFrame) -> list[str]:
     return (telling or candidates)[:METRIC_COUNT]
 
 
-def add_opportunity(lines: DataFrame, opportunity: DataFrame | None) -> DataFrame:
+def add_opportunity(
+    lines: DataFrame, opportunity: DataFrame | None, origin: DataFrame | None = None
+) -> DataFrame:
     """Pair each line with every expected-production row of its player and week.
 
     A line without a match stays, with null metrics. Nothing is added if either side lacks a key
-    column, and a metric never replaces a column that the lines have already.
+    column, and a metric never replaces a column that the lines have already. If the lines are
+    costly to compute, their `origin` is searched for crowded player-weeks in their place.
     """
     if opportunity is None:
         return lines
@@ -117,5 +120,5 @@ def add_opportunity(lines: DataFrame, opportunity: DataFrame | None) -> DataFram
         return lines
     added = [*present(opportunity, ["opp_id"]), *metrics]
     keys = [F.col(key).try_cast(lines.schema[key].dataType).alias(key) for key in PLAYER_WEEK]
-    paired = left_join_many(lines, opportunity.select(*keys, *added), PLAYER_WEEK)
+    paired = left_join_many(lines, opportunity.select(*keys, *added), PLAYER_WEEK, origin)
     return keep(paired, [*lines.columns, *added])

@@ -135,8 +135,9 @@ def complete_features(
     schedules: DataFrame | None,
     opportunity: DataFrame | None = None,
     leading: Sequence[str] = (),
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Turn games with history into feature rows, adding game context and expected production."""
     in_context = add_game_context(games, schedules)
-    paired = add_opportunity(in_context, opportunity)
+    paired = add_opportunity(in_context, opportunity, origin)
     return keep_model_columns(paired, paired.columns[len(in_context.columns) :], leading)

@@ -8,10 +8,10 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.columns import keep
+from downfield.columns import ROW_IDS, keep, present, quoted
 from downfield.runtime.sizing import can_hold_hot_keys, min_slice_rows, shuffle_partitions
 
 _SAMPLED_ROWS_PER_SLICE = 64
@@ -36,23 +36,37 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left equi-join in which one key may hold much of the right side.
+def left_join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
+    """A left equi-join in which one key may hold much of either side.
 
-    Spark splits only the left side of a left join. So the rows of a hot right key are dealt into
-    salted groups, and its left rows are copied to each group that has any.
+    The rows of a hot key are dealt into salted groups, and those of the other side are copied to
+    each. Hot left keys are sought in `origin`, if given: a cheaper table with much the same keys.
     """
     keys, right = list(keys), right.dropna(subset=list(keys))
-    hot = _hot_key_hashes(right, keys)
-    if not hot:
+    hot_right = _hot_key_hashes(right, keys)
+    hot_left = sorted({*_hot_key_hashes(left if origin is None else origin, keys)} - {*hot_right})
+    if not (hot_left or hot_right):
         return left.join(right, keys, "left")
 
-    is_hot, groups = F.xxhash64(*keys).isin(hot), shuffle_partitions(right.sparkSession)
-    salt = F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(groups))).otherwise(0)
-    salted = right.withColumn("_salt", salt)
-    in_use = salted.where(is_hot).select(*keys, "_salt").distinct()
-    copied = left.join(splittable(in_use), keys, "left").fillna(0, subset="_salt")
-    return copied.join(salted, [*keys, "_salt"], "left").drop("_salt")
+    key, groups = F.xxhash64(*keys), shuffle_partitions(right.sparkSession)
+
+    def own_salt(rows: DataFrame, hot: list[int]) -> Column:
+        row = F.xxhash64(*(present(rows, ROW_IDS) or map(quoted, rows.columns)))
+        return F.when(key.isin(hot), F.pmod(row, F.lit(groups))).otherwise(0)
+
+    every_salt = F.sequence(F.lit(0), F.lit(groups - 1))
+    salts = F.when(key.isin(hot_left), every_salt).otherwise(F.array(own_salt(right, hot_right)))
+    right, salted_keys = right.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]
+    left = left.withColumn("_salt", own_salt(left, hot_left))
+    if hot_right:
+        # A copy in a group without right rows would come out as a row without a match.
+        in_use = right.where(key.isin(hot_right)).select(*keys, F.col("_salt").alias("_group"))
+        copies = splittable(in_use.distinct()).withColumn("_salt", F.lit(0).cast("bigint"))
+        copied = left.join(copies, salted_keys, "left")
+        left = copied.withColumn("_salt", F.coalesce("_group", "_salt")).drop("_group")
+    return left.join(right, salted_keys, "left").drop("_salt")
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

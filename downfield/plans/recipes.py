@@ -87,7 +87,8 @@ class Build:
             lambda: side_table("ff_opportunity", self.with_opportunity),
         )
         leading = [*self._grouping, *map(of_next_game, self.from_next_game)]
-        return complete_features(games, schedules, opportunity, leading)
+        lines = sources.table(self.lines_table, self.seasons) if self.with_opportunity else None
+        return complete_features(games, schedules, opportunity, leading, origin=lines)
 
     @property
     def _grouping(self) -> list[str]:
