@@ -1,6 +1,6 @@
 """Packing documents into shards that are even in bytes, tokens and rows at once.
 
-A group of documents is a vector of the three, each as a share of the corpus. Largest first, every
+A group of documents is a vector of the three, each as a share of the corpus. One by one, every
 group goes to the shard whose residual capacity has the highest dot product with it (Panigrahy et
 al., "Heuristics for Vector Bin Packing", 2011). Bytes are the hard limit: only shards with room for
 them are considered, or else the one that lacks least.
@@ -26,6 +26,8 @@ _PLACEMENTS = "group bigint, shard int"
 
 # A heavy group holds more than this share of some load, so there are under 100,000 of them.
 _MIN_HEAVY_SHARE = 2**-15
+_BULKY_SHARE = 0.05
+_SWEEP_GROUPS_PER_SHARD = 6
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ def _pack(groups: pa.Table, capacity: np.ndarray) -> tuple[pa.Table, np.ndarray]
     groups = groups.sort_by("group")
     loads, residual = to_matrix(groups, _LOADS), capacity.copy()
     shards = np.empty(len(loads), np.int32)
-    for at in np.argsort(-loads.sum(axis=1), kind="stable"):
+    for at in _packing_order(loads[:, 0], len(capacity)):
         load, free_bytes = loads[at], residual[:, 0]
         fits = free_bytes >= min(load[0], free_bytes.max())
         shards[at] = np.where(fits, (residual * load).sum(axis=1), -np.inf).argmax()
@@ -132,6 +134,17 @@ def _pack(groups: pa.Table, capacity: np.ndarray) -> tuple[pa.Table, np.ndarray]
     return pa.table({"group": groups["group"], "shard": shards}), residual
 
 
+def _packing_order(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The bulky groups first, and then all others in many short sweeps from large to small.
+
+    In a single sweep, the tiny groups would all go to whichever shard has bytes left at the end.
+    """
+    largest_first = np.argsort(-sizes, kind="stable")
+    is_bulky = sizes[largest_first] > _BULKY_SHARE * sizes.sum() / shards
+    sweep = np.arange(len(sizes)) % pieces(len(sizes), _SWEEP_GROUPS_PER_SHARD * shards)
+    return largest_first[np.argsort(np.where(is_bulky, 0, sweep), kind="stable")]
+
+
 def _levelled(residual: np.ndarray) -> np.ndarray:
     """Each shard's share of the load to come, so that all that are not overfull end up level."""
     roomiest_first = -np.sort(-residual, axis=0)
