@@ -6,6 +6,7 @@ repeated, and each table is dealt at random into several files.
 """
 
 import random
+import shutil
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -72,6 +73,25 @@ def land_league(data_dir: Path, seed: int = 7) -> None:
             land(data_dir, table, rows[number::FILES_PER_TABLE], f"part-{number}")
 
 
+def land_first_part(league_dir: str, data_dir: Path, tables: list[str]) -> None:
+    """Copy the league, but of the given tables only the first file."""
+
+    def later_files(folder: str, names: list[str]) -> list[str]:
+        return sorted(names)[1:] if Path(folder).stem in tables else []
+
+    shutil.copytree(league_dir, data_dir, ignore=later_files)
+
+
+def land_the_rest(league_dir: str, data_dir: Path) -> None:
+    shutil.copytree(league_dir, data_dir, dirs_exist_ok=True)
+
+
+def game(stat_id: int, week: int, catches: int | None) -> dict:
+    """A bare line of receiver A in 2024, worth as many points as it has catches."""
+    whose = {"stat_id": stat_id, "player_id": "A", "position": "WR", "season": 2024, "week": week}
+    return whose | {"receptions": catches, "receiving_yards": 0, "receiving_tds": 0}
+
+
 class _League:
     def __init__(self, seed: int):
         self.random = random.Random(seed)

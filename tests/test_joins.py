@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from downfield.columns import PLAYER_WEEK
+from downfield.operators.enrich import add_opportunity
 from downfield.operators.joins import having_keys_of, left_join_many, null_safe_join
 from downfield.runtime.sizing import MIN_SLICE_ROWS_SETTING
 from tests.support.compare import assert_same_rows, values
@@ -25,3 +27,27 @@ def test_a_hot_right_key_is_spread_over_tasks_without_changing_the_join(spark, t
     assert_same_rows(joined, left.join(right, "key", "left"))
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert max(values(tasks, "count")) < joined.count() / 2
+
+
+def test_a_crowded_player_week_on_the_left_is_spread_without_adaptive_help(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    keys = ("string(if(id % 5 = 0, 0, id % 997)) AS player_id", "2024 AS season", "1 AS week")
+    lines = spark.range(1_200_000).selectExpr("id AS stat_id", *keys)
+    estimates = spark.range(8).selectExpr("id AS opp_id", *keys, "1e0 AS expected_yards")
+
+    joined = add_opportunity(lines, estimates)
+
+    plain = lines.join(estimates, list(PLAYER_WEEK), "left")
+    digest = (F.count("*"), F.bit_xor(F.xxhash64(*joined.columns)))
+    assert joined.agg(*digest).first() == plain.agg(*digest).first()
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(values(tasks, "count")) < 2 * joined.count() / tasks.count()
+
+
+def test_hot_keys_on_both_sides_do_not_change_the_join(spark, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 20)
+    left = spark.range(900).selectExpr("id AS line", "if(id < 600, nullif(id % 4, 3), id) AS key")
+    right = spark.range(900).selectExpr("id", "if(id < 200, id % 2 * 700, id % 698 + 2) AS key")
+
+    assert_same_rows(left_join_many(left, right, ["key"]), left.join(right, "key", "left"))

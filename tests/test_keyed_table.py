@@ -86,3 +86,30 @@ def test_a_stored_table_opens_without_its_initial_rows(spark, table, tmp_path, c
     again = KeyedTable.open(spark, str(tmp_path), ["id"], lambda: pytest.fail("Built again"))
 
     assert contents(again.read()) == {1: "initial"}
+
+
+def test_tidying_removes_only_superseded_versions_of_its_own(spark, table, stored, tmp_path):
+    stored.upsert(table(SCHEMA, (0, "from an earlier run")))
+    tidy = KeyedTable(spark, stored.path, stored.schema, ["id"], compact_after=2, tidy=True)
+
+    for version in range(1, 9):
+        tidy.upsert(table(SCHEMA, (version, "new")), version)
+
+    assert [path.rpartition("/")[2] for path in tidy.superseded()] == ["0000000000-full"]
+    assert len(list(tmp_path.iterdir())) <= 5
+    assert [len(contents(tidy.read(before))) for before in (8, None)] == [8, 9]
+
+
+def test_reading_since_a_season_opens_no_earlier_file(spark, table, tmp_path):
+    layout = "id int, season int"
+    stored = KeyedTable(
+        spark, tmp_path, StructType.fromDDL(layout), ["id", "season"], season_key="season"
+    )
+    stored.upsert(table(layout, (1, 2020), (2, 2024), (3, None), (4, None)))
+    stored.replace(stored.read().where("id = 3"), table(layout, (3, 2020)))
+    assert contents(stored.read()) == {1: 2020, 2: 2024, 3: 2020, 4: None}
+
+    for file in tmp_path.glob("*/_season=2020/*.parquet"):
+        file.write_text("Damaged on purpose, so that reading it would fail.")
+
+    assert contents(stored.read(since=2024)) == {2: 2024, 4: None}

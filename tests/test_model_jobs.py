@@ -5,13 +5,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from downfield.columns import LABEL
+from downfield.columns import LABEL, MissingColumnError
 from downfield.definitions import sql_definition
 from downfield.models.network import Network
 from downfield.models.ridge import ALPHAS, Ridge
 from downfield.models.scaling import Scaler
 from downfield.models.store import load_model
-from downfield.plans import evaluation, projections, training
+from downfield.plans import evaluation, extra_features, projections, training
+from downfield.plans.recipes import Study
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, by_definition, run_sql
 
@@ -194,6 +195,78 @@ def test_network_is_about_as_accurate_as_ridge_and_is_kept(spark, held_out, netw
     np.testing.assert_allclose(kept.predict(inputs), result.prediction, atol=1e-9)
 
 
+def test_a_stored_network_scores_as_it_did_when_trained(spark, sample_dir, network_run):
+    path, trained = network_run
+    seasons = sql_definition("modelling_dataset").replace("BETWEEN 2015 AND 2024", ">= 2015")
+    table = run_sql(sample_dir, seasons).to_pandas()
+    complete = table[np.isfinite(table[brute_force.features_of(table)].astype(float)).all(axis=1)]
+
+    predicted = training.batch_predict(spark, sample_dir, model_path=path)
+    scores = training.stored_network_scores(spark, sample_dir, model_path=path)
+
+    for result in (predicted, scores.join(trained.select(*IDS), IDS)):
+        assert_same_rows(result.where("split = 'test'").select(*trained.columns), trained)
+    found = aligned(scores, complete)
+    assert (found.split == "new").any() and (found.split == "new").equals(complete.season > 2024)
+    inputs = complete[brute_force.features_of(table)].to_numpy(float)
+    np.testing.assert_allclose(found.prediction, load_model(spark, Network, path).predict(inputs))
+
+
+def test_a_stored_network_names_the_feature_that_rows_lack(spark, sample_dir, network_run):
+    study = Study(with_opportunity=False)
+
+    with pytest.raises(MissingColumnError, match="expected_yards"):
+        training.stored_network_scores(spark, sample_dir, study=study, model_path=network_run[0])
+
+
+def test_a_board_beyond_the_study_comes_with_a_warning(spark, sample_dir, network_run):
+    choices = {"season": 2025, "top": 3, "model_path": network_run[0]}
+
+    with pytest.warns(UserWarning, match="current_projections"):
+        board = projections.weekly_projection(spark, sample_dir, **choices)
+
+    assert board.dropna(subset="pred_next_week_ppr_network").count() == 3
+
+
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_each_pregame_family_is_tuned_on_the_same_rows(
+    spark, sample_dir, tmp_path, request, is_sliced
+):
+    if is_sliced:
+        request.getfixturevalue("as_on_a_cluster")
+    families = {
+        "team": ("team_offense_context", "team_targets"),
+        "defense": ("opponent_defense_context", "points_allowed"),
+        "upcoming": ("upcoming_game_context", "next_is_home"),
+        "volatility": ("player_volatility", "points_min_5"),
+        "trends": ("usage_trends", "targets_slope_5"),
+    }
+
+    def defined(name: str) -> pd.DataFrame:
+        return by_definition(sample_dir, name).to_pandas().set_index("stat_id")
+
+    base, status = defined("training_dataset"), defined("injury_filtered_dataset").injury_status
+    parts = {name: defined(job).loc[:, first:] for name, (job, first) in families.items()}
+    parts["injury"] = (status == "questionable").to_frame()
+    parts |= {"all": pd.concat(parts.values(), axis=1, join="inner"), "base": base[[]]}
+    features = brute_force.features_of(base)
+    frame = base.join(parts["all"], how="inner").query("2015 <= season <= 2024")
+    frame = frame[np.isfinite(frame[[*features, *parts["all"]]].astype(float)).all(axis=1)]
+    splits = pd.cut(frame.season, [2014, 2021, 2022, 2024], labels=["train", "validation", "test"])
+
+    result = extra_features.pregame_feature_model(spark, sample_dir, output_path=str(tmp_path))
+
+    assert result.count() == len(parts)
+    for name, *figures in result.collect():
+        used = [*features, *parts[name]]
+        alpha, model = brute_force.tuned_ridge(frame.assign(split=splits), used)
+        held = (frame[splits == split] for split in ("validation", "test"))
+        misses = [brute_force.errors(rows, model)["rmse"] for rows in held]
+        assert figures == pytest.approx([len(used), (splits == "train").sum(), alpha, *misses])
+    stored = pd.read_parquet(tmp_path).set_index("stat_id")
+    assert stored.shape == (len(frame), 4 + 52 + 1) and stored.split.to_dict() == splits.to_dict()
+
+
 def test_training_stops_ten_epochs_after_the_last_real_gain(spark, sample_dir, network_run):
     curve = training.mlp_learning_curve(spark, sample_dir).orderBy("epoch").toPandas()
 

@@ -161,6 +161,29 @@ def test_training_does_not_depend_on_the_order_of_the_rows(rows):
     np.testing.assert_allclose(first.parameters, second.parameters, atol=1e-6)
 
 
+def test_the_network_does_not_depend_on_the_settings_of_the_cluster(rows, configure):
+    training = Training(batch_rows=32, max_epochs=8, shard_rows=500)
+    inputs, outputs = rows.select(FEATURES).toPandas().to_numpy(), []
+
+    for partitions, batch_rows in ((2, 10_000), (8, 70)):
+        configure("spark.sql.shuffle.partitions", partitions)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        outputs.append(train_network(rows, training).predict(inputs))
+
+    np.testing.assert_allclose(*outputs, atol=1e-6)
+
+
+def test_importance_is_not_biased_even_by_tiny_blocks(rows):
+    model, frame = tune_ridge(rows), rows.toPandas()
+    share = frame.a * model.weights[0]
+    miss = frame[LABEL] - model.predict(frame[FEATURES].to_numpy())
+    expected = 2 * np.cov(share, share + miss, ddof=0)[0, 1] / frame[LABEL].var(ddof=0)
+
+    result = permutation_importance(rows, model, repeats=20, block_rows=10)
+
+    assert result.where("feature = 'a'").first().importance == pytest.approx(expected, rel=0.03)
+
+
 def test_importance_singles_out_the_signal_and_is_repeatable(rows):
     model = tune_ridge(rows.drop("a_minus_b"))
 
