@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from downfield.columns import POINTS
 from downfield.operators.joins import splittable
-from downfield.runtime.workspace import materialize
+from downfield.runtime.workspace import Iterations, materialize
 
 _PLAYER, _DEFENSE = ["season", "player_id"], ["season", "opponent_team"]
 _MAX_ITERATIONS = 200
@@ -112,7 +112,7 @@ def _defense_effects(matchups: DataFrame, penalty: float, tolerance: float) -> D
         .withColumnRenamed("rest", "residual")
         .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     )
-    previous_energy = None
+    previous_energy, iterations = None, Iterations()
     for _ in range(_MAX_ITERATIONS):
         energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()
         if worst is None or worst <= tolerance * penalty:
@@ -120,7 +120,7 @@ def _defense_effects(matchups: DataFrame, penalty: float, tolerance: float) -> D
 
         memory = energy / previous_energy if previous_energy else 0.0
         state = state.withColumn("direction", scaled + memory * direction)
-        state = materialize(_with_response(state, matchups, penalty))
+        state = iterations.materialize(_with_response(state, matchups, penalty))
 
         step = energy / state.agg(F.sum(direction * response)).first()[0]
         state = state.withColumns(

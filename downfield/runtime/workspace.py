@@ -66,9 +66,7 @@ def _plain(choice: object) -> object:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until the application ends."""
-    folder = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
-    files.OwnFolder(spark, folder).remove_at_exit()
-    return folder
+    return _new_scratch_folder(spark)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,3 +76,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets every reader skip the columns and row groups it does not need.
     """
     return files.write_table(rows, scratch_folder(rows.sparkSession))
+
+
+class Iterations:
+    """Storage for a state that each step of an iteration computes from the one before alone."""
+
+    def __init__(self) -> None:
+        self._previous: files.OwnFolder | None = None
+
+    def materialize(self, state: DataFrame) -> DataFrame:
+        """Store the new state, and remove the one that this stored before."""
+        path, folder = _new_scratch_folder(state.sparkSession)
+        stored = files.write_table(state, path)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return stored
+
+
+def _new_scratch_folder(spark: SparkSession) -> tuple[str, files.OwnFolder]:
+    path = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
+    folder = files.OwnFolder(spark, path)
+    folder.remove_at_exit()
+    return path, folder

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from downfield.plans import scans
-from downfield.runtime import workspace
+from downfield.runtime import files, workspace
 from downfield.sources.csv_files import write_csv
 from downfield.sources.snapshots import read_through, snapshot_name
 from downfield.sources.tables import Sources
@@ -137,3 +137,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iterations = workspace.Iterations()
+    first = iterations.materialize(spark.range(1))
+    first_files = first.inputFiles()
+
+    second = iterations.materialize(first.selectExpr("id + 1 AS id"))
+
+    assert values(second, "id") == [1]
+    assert first_files and not any(files.exists(spark, file) for file in first_files)
