@@ -39,7 +39,8 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -50,4 +51,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

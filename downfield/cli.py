@@ -10,23 +10,23 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from downfield.catalog import JOBS
+from downfield.catalog import JOBS, Job
 from downfield.runtime.files import write_table
 from downfield.runtime.session import get_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and show or store its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, show, save = options["job"], options["show"], options["save"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("downfield").setLevel(logging.INFO)
 
-    job, data_dir = JOBS[name], options["data_dir"]
+    job, data_dir = jobs[name], options["data_dir"]
     spark = get_session(SparkSession.builder.appName(f"downfield {name}"))
     result = job(spark, data_dir, **_arguments_for(job, options))
     if save:
@@ -35,10 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="downfield", description="Run a job on landed tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
