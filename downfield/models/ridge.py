@@ -120,7 +120,7 @@ def tune_ridge(rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> Ridge:
 
 
 def compare_feature_sets(rows: DataFrame, sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The errors of a model tuned on each named set of features, all from one pass over the rows."""
+    """The errors of a model tuned on each named set of features, from one pass over the rows."""
     splits, results = split_moments(rows), []
     for name, features in sets.items():
         model, validation_rmse = search_penalties(splits, features)[0]

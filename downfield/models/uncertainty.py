@@ -89,7 +89,7 @@ class QuantileCurves:
 
     @classmethod
     def fit(cls, scored: DataFrame, levels: Mapping[str, float], bins: int) -> "QuantileCurves":
-        """Cut rows into equal bins by `prediction`. The quantiles of `actual` in each are a knot."""
+        """Cut rows into equal bins by `prediction`. The quantiles of `actual` in one are a knot."""
         if bins < 2:
             raise ValueError("A curve needs at least two knots")
         names = sorted(levels, key=levels.get)

@@ -57,7 +57,7 @@ def merge_stat_corrections(
 def snapshot_drift(
     spark: SparkSession, data_dir: str, *, snapshot_dir: str | None = None
 ) -> DataFrame:
-    """The lines that a corrected pull has added, removed or changed, with their points on each side.
+    """The lines that a corrected pull adds, removes or changes, with their points on each side.
 
     The old side is the snapshot in `snapshot_dir`, all of which is compared. Without one it is the
     landed box scores, of which only lines that have a correction can differ.

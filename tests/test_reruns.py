@@ -113,7 +113,8 @@ def test_a_week_after_a_backfill_reads_its_rows_once_and_no_closed_season(
     def note_seasons(table, before=None, since=None):
         rows = read(table, before, since)
         if spark.streams.active:
-            assert "PartitionFilters: []" not in rows._jdf.queryExecution().executedPlan().toString()
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "PartitionFilters: []" not in plan
             seasons.update(values(rows, table.season_key))
         return rows
 
@@ -131,7 +132,7 @@ def test_a_week_after_a_backfill_reads_its_rows_once_and_no_closed_season(
 @pytest.mark.parametrize(
     "name", ["merge_stat_corrections", "refresh_training_dataset", "append_new_season"]
 )
-def test_a_kept_table_equals_a_fresh_one_as_files_land_and_change(spark, league_dir, tmp_path, name):
+def test_a_kept_table_stays_fresh_as_files_land_and_change(spark, league_dir, tmp_path, name):
     def assert_is_fresh() -> None:
         assert_same_rows(JOBS[name](spark, str(data_dir)), by_definition(str(data_dir), name))
 
