@@ -5,7 +5,7 @@ import re
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
-_SYLLABLES = [first + second for first in "bdfgklmnprstvz" for second in ("a", "e", "i", "or", "un")]
+_SYLLABLES = [onset + rest for onset in "bdfgklmnprstvz" for rest in ("a", "e", "i", "or", "un")]
 _COMMON_WORDS = "the of and to in is that it was for on with as by".split()
 
 

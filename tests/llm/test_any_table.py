@@ -30,9 +30,9 @@ REPORTS = [
 
 # Names that the operators use for their results or while they work, and some that need quoting.
 CLASHING = """
-    fingerprint component component_id identity copies doc text_hash offset start n_words Kept reason
-    host path rule verdict key group size tokens rows shard slot lane vector score rank window part
-    weight target earlier token_ids _0 a.b c`d
+    fingerprint component component_id identity copies doc text_hash offset start n_words Kept
+    reason host path rule verdict key group size tokens rows shard slot lane vector score rank
+    window part weight target earlier ids decoded token_ids _0 a.b c`d
 """.split()
 
 

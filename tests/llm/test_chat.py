@@ -26,9 +26,8 @@ TALK = [
     Turn("assistant", "<think>so</think>A"),
 ]
 
-awkward_text = st.lists(
-    st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", ">", "\\", "n", "\n", "A", "B", "\xe9"])
-).map("".join)
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", ">", "\\", "n", "\n", "A", "B", "\xe9"]
+awkward_text = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def cut(text: str, span) -> str | None:

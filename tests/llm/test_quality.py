@@ -85,9 +85,9 @@ def test_the_report_keeps_the_sample_documents_that_are_labelled_good(spark, sam
         spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")
     )
 
-    report = quality_verdicts(spark, sample_dir).join(texts, "doc_id").join(labels, "doc_id", "left")
+    report = quality_verdicts(spark, sample_dir)
 
-    rows = report.collect()
+    rows = report.join(texts, "doc_id").join(labels, "doc_id", "left").collect()
     assert len(rows) == texts.count()
     assert all(tuple(row[name] for name in COUNTS) == by_brute_force(row.text) for row in rows)
     assert all(row.kept != row.base_failed for row in rows if row.quality == 1 or row.base_failed)

@@ -98,7 +98,7 @@ def test_the_report_on_the_sample_documents(spark, sample_dir, request):
     request.getfixturevalue("in_many_tasks")
 
     assert report == sorted(document_shards(spark, sample_dir).collect())
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items()]
     assert [row[:4] for row in report] == sorted(expected)
     assert len({(texts[row.doc_id], row.shard) for row in report}) == len(set(texts.values()))
     assert spread(report, lambda row: row.size) < 0.005

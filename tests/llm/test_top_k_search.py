@@ -55,7 +55,8 @@ def test_fewer_documents_than_asked_for(table):
 def test_blocks_are_pruned_where_neighbours_are_alike(table):
     chance = np.random.default_rng(0)
     topics = chance.integers(-100, 100, (50, 16))
-    rows = list(enumerate((topics.repeat(32, axis=0) + chance.integers(-5, 5, (1600, 16))).tolist()))
+    vectors = topics.repeat(32, axis=0) + chance.integers(-5, 5, (1600, 16))
+    rows = list(enumerate(vectors.tolist()))
     blocks = build_index(table(VECTORS, *rows), shards=1, block_rows=16).toArrow()
     index = BlockIndex(blocks, largest_weight=100)
 
