@@ -8,6 +8,7 @@ when there is none. It gives up each position at most once, which makes it linea
 
 import base64
 import math
+from array import array
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
@@ -24,14 +25,15 @@ from downfield.llm.workers import per_row, per_slice, per_worker
 # The pattern by which the published 50k vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 250_000
-_MEMO_KEY_LENGTH = 64
+_MEMO_ENTRIES = 650_000
+_MEMO_PIECE_CHARS = 64
 
 
 class Tokenizer:
     """Columns that encode and decode by one vocabulary, which is broadcast to the executors.
 
-    Each row is coded on its own, so ids, other columns and repeated rows play no part.
+    Each row is coded on its own, so ids, other columns and repeated rows play no part. What the
+    pattern takes for a letter or a digit follows the Unicode version of the `regex` package.
     """
 
     def __init__(
@@ -106,75 +108,94 @@ def last_merges(ranks: Mapping[str, int]) -> dict[int, tuple[int, int]]:
     return merges
 
 
-class _Memo(dict):
-    """The results of a function by argument, in bounded memory."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key: str | tuple):
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
-
 class Encoder:
     """The backtracking encoder that each Python worker builds."""
 
     def __init__(self, ranks: dict[str, int], merges: dict[int, tuple[int, int]], pattern: str):
-        self._ranks, self._merges, self._pattern = ranks, merges, regex.compile(pattern)
+        self._ranks, self._pattern = ranks, regex.compile(pattern)
         usable = {token: rank for token, rank in ranks.items() if rank in merges or len(token) == 1}
-        self._spelling = {rank: token for token, rank in usable.items()}
-        self._shorter = {}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, rank in usable.items():
-            self._automaton.add_word(token, rank)
-            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            self._shorter[rank] = next((usable[part] for part in prefixes if part in usable), None)
+        ids = range(max(ranks.values()) + 1)
+        self._spellings = list(map({rank: token for token, rank in usable.items()}.get, ids))
+        self._merges = list(map(merges.get, ids))
+        self._reach = max(map(len, usable))
+
+        # For each state of the automaton, the tokens on the way there as a linked list, longest
+        # first: a token, its length, and the shorter ones.
+        self._automaton, self._matches = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {"": None}
+        for token in usable:
+            self._automaton.add_word(token)
+            for end in range(1, len(token) + 1):
+                if (state := token[:end]) not in self._matches:
+                    passed, own = self._matches[state[:-1]], usable.get(state)
+                    self._matches[state] = passed if own is None else (own, end, passed)
         self._automaton.make_automaton()
-        self._compatible = _Memo(self._stay_apart)
-        self._pieces = _Memo(lambda piece: np.array(self._backtrack(piece), np.int32).tobytes())
+        self._compatible: dict[int, bool] = {}
+        self._pieces = _KnownPieces(self._backtrack)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of all pieces of a text."""
-        encoded = map(self._pieces.__getitem__, self._pattern.findall(text))
-        return np.frombuffer(b"".join(encoded), np.int32)
+        pieces = self._pattern.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def _backtrack(self, piece: str) -> list[int]:
         spelled = piece.encode().decode("latin-1")
         if spelled in self._ranks:
             return [self._ranks[spelled]]
-        longest = [None] * (len(spelled) + 1)
-        for last, token in self._automaton.iter(spelled):
-            longest[last + 1 - len(self._spelling[token])] = token
-
-        ids, at, token, dead_ends = [], 0, longest[0], set()
-        while at < len(spelled):
-            if token is None:
-                dead_ends.add(at)
-                at -= len(self._spelling[ids[-1]])
-                token = self._shorter[ids.pop()]
-                continue
-            end = at + len(self._spelling[token])
-            if end not in dead_ends and (not ids or self._compatible[ids[-1], token]):
-                ids.append(token)
-                at, token = end, longest[end]
-            else:
-                token = self._shorter[token]
+        walk, matches, compatible = self._automaton.longest_prefix, self._matches, self._compatible
+        size, stride = len(spelled), len(self._spellings)
+        ids, taken, dead_ends, at = [], [], set(), 0
+        while at < size:
+            ahead = spelled[at : at + self._reach]
+            match = matches[ahead[: walk(ahead)]]
+            while True:
+                while match is None:
+                    dead_ends.add(at)
+                    ids.pop()
+                    _, length, match = taken.pop()
+                    at -= length
+                token, length, shorter = match
+                if at + length not in dead_ends:
+                    fits = compatible.get(ids[-1] * stride + token) if ids else True
+                    if fits or (fits is None and self._learn_pair(ids[-1], token)):
+                        break
+                match = shorter
+            ids.append(token)
+            taken.append(match)
+            at += length
         return ids
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _learn_pair(self, left: int, right: int) -> bool:
+        if len(self._compatible) >= _MEMO_ENTRIES:
+            self._compatible.clear()
+        fits = self._compatible[left * len(self._spellings) + right] = self._stay_apart(left, right)
+        return fits
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two neighbours, latest first, and look for one across their seam."""
-        (left, right), deadline = pair, math.inf
-        while self._ranks.get(self._spelling[left] + self._spelling[right], math.inf) >= deadline:
-            if left in self._merges and (right not in self._merges or left > right):
-                deadline, left = left, self._merges[left][1]
-            elif right in self._merges:
+        spellings, merges, deadline = self._spellings, self._merges, len(self._spellings)
+        while self._ranks.get(spellings[left] + spellings[right], deadline) >= deadline:
+            if merges[left] and (left > right or not merges[right]):
+                deadline, left = left, merges[left][1]
+            elif merges[right]:
                 # Of two merges of equal rank the left one goes first.
-                deadline, right = right + 1, self._merges[right][0]
+                deadline, right = right + 1, merges[right][0]
             else:
                 return True
         return False
+
+
+class _KnownPieces(dict):
+    """The packed ids of short pieces that were encoded before."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("i", self._encode(piece)).tobytes()
+        if len(self) >= _MEMO_ENTRIES:
+            # The pieces that came first are mostly the frequent ones, so the later half goes.
+            for _ in range(_MEMO_ENTRIES // 2):
+                self.popitem()
+        if len(piece) <= _MEMO_PIECE_CHARS:
+            self[piece] = packed
+        return packed
