@@ -14,7 +14,7 @@ from downfield.llm.quality import keep_good_documents
 from downfield.llm.queries import MIXTURE, standard_tokenizer
 from downfield.llm.secret_scan import redacted
 from downfield.llm.simhash import drop_near_duplicates
-from downfield.llm.tables import private_name, staged
+from downfield.llm.tables import private_name, staged, with_fields
 from downfield.llm.words import utf8
 from downfield.sources.tables import Sources
 
@@ -46,14 +46,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again."""
-    tokenizer = standard_tokenizer(spark)
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    return with_fields(docs, standard_tokenizer(spark).round_trip("text")).select(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == utf8("text")).alias("decodes_to_text"),
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == utf8("text")).alias("decodes_to_text"),
     )
 
 

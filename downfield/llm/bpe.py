@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from downfield.llm.words import or_empty
-from downfield.llm.workers import per_row, per_slice, per_worker
+from downfield.llm.workers import per_slice, per_worker
 
 # The pattern by which the published 50k vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,24 +55,42 @@ class Tokenizer:
         """The token ids of a text; none for null. No string in a text is a special token."""
         encoder = self._encoder
 
-        def bpe_encode(content: str) -> np.ndarray:
-            return encoder().encode(content)
+        def bpe_encode(texts: pa.Array) -> pa.Array:
+            return _encoded(encoder(), texts)
 
-        return per_row(bpe_encode, "array<int>", or_empty(text))
+        return per_slice(bpe_encode, "array<int>", or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if they are null, or any is null or unknown."""
-        vocabulary = self._tokens
+        tokens = self._tokens
 
-        def bpe_decode(rows: pa.ListArray) -> pa.Array:
-            tokens, flat = vocabulary(), rows.flatten()
-            is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-            edges = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum())
-            parts = tokens.take(pc.if_else(is_known, flat, None))
-            return pc.binary_join(pa.ListArray.from_arrays(edges, parts, mask=rows.is_null()), b"")
+        def bpe_decode(rows: pa.Array) -> pa.Array:
+            return _decoded(tokens(), rows)
 
         return per_slice(bpe_decode, "binary", ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids`, and the bytes `decoded` from them, from one Python worker, not two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = _encoded(encoder(), texts)
+            return pa.StructArray.from_arrays([ids, _decoded(tokens(), ids)], ["ids", "decoded"])
+
+        return per_slice(bpe_round_trip, "ids array<int>, decoded binary", or_empty(text))
+
+
+def _encoded(encoder: "Encoder", texts: pa.Array) -> pa.ListArray:
+    return pa.array(list(map(encoder.encode, texts.to_pylist())), pa.list_(pa.int32()))
+
+
+def _decoded(tokens: pa.Array, rows: pa.ListArray) -> pa.Array:
+    ids = rows.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    edges = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum())
+    parts = tokens.take(pc.if_else(is_known, ids, None))
+    return pc.binary_join(pa.ListArray.from_arrays(edges, parts, mask=rows.is_null()), b"")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token in a vocabulary file on the machine that submits the job."""

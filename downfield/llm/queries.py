@@ -24,6 +24,7 @@ from downfield.llm.quality import judge_quality
 from downfield.llm.secret_scan import RULES, find_secrets
 from downfield.llm.simhash import near_duplicate_groups
 from downfield.llm.substrings import remove_repeats
+from downfield.llm.tables import with_fields
 from downfield.llm.words import single_spaced, utf8
 from downfield.llm.workers import batch_of, slices
 from downfield.runtime.literals import small_table
@@ -97,13 +98,12 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what these decode to."""
-    tokenizer = standard_tokenizer(spark, tokenizer_dir)
-    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    round_trip = standard_tokenizer(spark, tokenizer_dir).round_trip("text")
+    return with_fields(_documents(spark, data_dir), round_trip).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,6 +17,8 @@ Tool = TypeVar("Tool")
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A task carries the few functions it needs, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(downfield)
 
@@ -43,7 +45,14 @@ def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def per_slice(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
-    """A column made by a function from Arrow arrays of the given columns to one Arrow array."""
+    """A column made by a function from Arrow arrays of the given columns to one Arrow array.
+
+    By default Spark sends 64 MB of texts at a time, of which each task then holds several copies
+    outside the heap. So unless the session has a batch size of its own, this gives it a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in slices(map(pa.RecordBatch.from_struct_array, batches)):
