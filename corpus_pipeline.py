@@ -9,6 +9,7 @@ along up to the last stage. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.cli import main
 from downfield.llm.mixing import mix_sources
 from downfield.llm.quality import keep_good_documents
 from downfield.llm.queries import MIXTURE, standard_tokenizer
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
