@@ -50,7 +50,9 @@ def select_by_identity(rows: DataFrame, key: Column, chosen: DataFrame) -> DataF
     """
     name, copies = private_name("identity"), private_name("copies")
     wanted = chosen.where(F.col("copies") > 0).select("identity", "copies").toDF(name, copies)
-    joined = rows.withColumn(name, key).dropDuplicates([name]).join(wanted, name)
+    # With keys of the very same type, the join reuses the shuffle that merged the rows.
+    keyed = rows.withColumn(name, key.cast(wanted.schema[name].dataType))
+    joined = keyed.dropDuplicates([name]).join(wanted, name)
     return keep(joined.withColumn(copies, each_below(F.col(copies))), rows.columns)
 
 
