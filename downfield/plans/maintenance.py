@@ -38,16 +38,19 @@ def merge_stat_corrections(
 ) -> DataFrame:
     """Apply all corrections to a stored copy of the box scores, and return its lines.
 
-    Lines landed since the last run are added. If a file was replaced, all lines are compared.
+    A rerun reads only the files landed since. If one was replaced, all lines are compared.
     """
     sources = Sources(spark, data_dir)
     folder = job_folder(spark, "merge_stat_corrections", data_dir, table_dir)
     intake = Intake(sources, folder, ["player_stats", "stat_corrections"])
     table = BoxScoreTable(folder, sources.player_stats())
-    if table.is_new or intake.has_only_grown():
+    if table.is_new:
         table.apply(sources.corrections())
-        if not table.is_new and (landed := intake.new_rows("player_stats")) is not None:
-            table.add(landed)
+    elif intake.has_only_grown():
+        if (corrections := intake.new_rows("stat_corrections")) is not None:
+            table.apply(corrections)
+        if (lines := intake.new_rows("player_stats")) is not None:
+            table.add(lines)
     else:
         table.restate(sources.player_stats(), sources.corrections())
     intake.record()
@@ -118,19 +121,30 @@ def refresh_training_dataset(
     intake = Intake(sources, folder, ["player_stats", "stat_corrections", "schedules"])
     table = KeyedTable.open(spark, folder, ["stat_id"], lambda: TRAINING.features(sources))
 
-    outdated, lines, corrections = table.read(), sources.player_stats(), sources.corrections()
+    lines, corrections = sources.player_stats(), sources.corrections()
+    outdated, current = table.read(), corrected_lines(lines, corrections)
     if table.is_new or (intake.has_only_grown() and intake.new_rows("schedules") is None):
-        players = affected_players(lines, corrections)
-        if not table.is_new and (landed := intake.new_rows("player_stats")) is not None:
-            players = players.union(landed.select("player_id")).distinct()
-        players = materialize(players)
-        outdated, lines = (having_keys_of(rows, players, _PLAYER) for rows in (outdated, lines))
-    rebuilt = TRAINING.features(sources.with_box_scores(corrected_lines(lines, corrections)))
-    table.replace(outdated, rebuilt)
+        players = materialize(
+            affected_players(lines, corrections) if table.is_new else _in_new_files(sources, intake)
+        )
+        outdated, current = (having_keys_of(rows, players, _PLAYER) for rows in (outdated, current))
+    table.replace(outdated, TRAINING.features(sources.with_box_scores(current)))
     intake.record()
     return table.read()
 
 
+def _in_new_files(sources: Sources, intake: Intake) -> DataFrame:
+    """The players of newly landed lines, and all who ever held a newly corrected one."""
+    lines = sources.player_stats()
+    players = [lines.limit(0)]
+    if (landed := intake.new_rows("player_stats")) is not None:
+        players.append(landed)
+    if (issued := intake.new_rows("stat_corrections")) is not None:
+        of_same_lines = having_keys_of(sources.corrections(), issued, ["stat_id"])
+        players.append(affected_players(lines, of_same_lines))
+    return union_all([rows.select(*_PLAYER) for rows in players]).distinct()
+
+
 def append_new_season(
     spark: SparkSession, data_dir: str, *, closed_season: int = 2024, table_dir: str | None = None
 ) -> DataFrame:

@@ -148,6 +148,24 @@ def test_a_kept_table_stays_fresh_as_files_land_and_change(spark, league_dir, tm
     assert_is_fresh()
 
 
+def test_a_refresh_follows_a_line_that_moves_twice(spark, tmp_path):
+    lines = [
+        game(10 * number + week, week, week) | {"player_id": player}
+        for number, player in enumerate("ABC")
+        for week in range(1, 8)
+    ]
+    land(tmp_path, "player_stats", lines)
+    land(tmp_path, "schedules", [{"schedule_id": 1, "game_id": "G", "season": 2024}])
+
+    for number, player in enumerate("BC"):
+        moved = lines[3] | {"player_id": player, "correction_id": number, "is_void": False}
+        land(tmp_path, "stat_corrections", [moved], f"part-{number}")
+
+        result = maintenance.refresh_training_dataset(spark, str(tmp_path))
+
+        assert_same_rows(result, by_definition(str(tmp_path), "refresh_training_dataset"))
+
+
 def test_drift_from_a_snapshot_includes_lines_without_a_correction(spark, tmp_path):
     snapshots = str(tmp_path / "snapshots")
     land(tmp_path, "stat_corrections", [])
