@@ -1,6 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
-They share these rules. A null text counts as empty. A column that an operator adds replaces any
-input column of that name, and all other columns pass through. An empty table gives an empty result
-with the usual columns. Nothing else in the library depends on this package.
+They share these rules. A null text counts as empty. Where an operator returns its input rows, a
+column that it adds replaces any of that name, and all others pass through. An empty table gives an
+empty result with the usual columns. Nothing else in the library depends on this package.
 """

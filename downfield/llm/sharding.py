@@ -36,6 +36,7 @@ class Packing:
 
     A group always stays together, even if it alone overfills a shard. With `split_oversized`, a
     group with more bytes than a shard should have is spread out instead, by the ids of its rows.
+    Every group is weighed against every shard, which suits up to some thousands of them.
     """
 
     shards: int
