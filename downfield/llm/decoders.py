@@ -29,7 +29,7 @@ class Decoded(NamedTuple):
     locate: Callable[[int, int], Span]
 
 
-# Full-width forms of ASCII, and characters that take no room at all.
+# Full-width forms of ASCII, and characters that take no room at all; then the same in UTF-8.
 _DISGUISES = (
     "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}"
     "\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -38,7 +38,7 @@ _DISGUISES_AS_BYTES = r"\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\x
 _PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _UNICODE_ESCAPE = re.compile(
     r"[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}|\\x[0-9A-Fa-f]{2}"
-    r"|\\[\\\"'/]|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
+    r"|\\[\\\"'/nrt]|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
     f"|[{_DISGUISES}]|{_DISGUISES_AS_BYTES}"
 )
 _MAY_OPEN_UNICODE_ESCAPE = re.compile(rf"[\\%&\xe2\xef{_DISGUISES}]")
@@ -85,7 +85,9 @@ def _unicode_character(escape: str) -> str:
         return escape.encode("latin-1").decode()
     if len(escape) == 1:
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
-    return escape[1] if len(escape) == 2 else chr(int(escape[2:].strip("{}"), 16))
+    if len(escape) == 2:
+        return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
+    return chr(int(escape[2:].strip("{}"), 16))
 
 
 def _unescaped(
@@ -99,9 +101,8 @@ def _unescaped(
         # Each part of the decoded line, where it begins there, and where it began in the text.
         parts, written, origins = [], [0], [start]
         for escape in escapes.finditer(text, start, end):
-            for part, read in zip(
-                (text[origins[-1] : escape.start()], character(escape[0])), escape.span()
-            ):
+            plain = text[origins[-1] : escape.start()]
+            for part, read in ((plain, escape.start()), (character(escape[0]), escape.end())):
                 parts.append(part)
                 written.append(written[-1] + len(part))
                 origins.append(read)

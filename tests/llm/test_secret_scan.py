@@ -2,6 +2,7 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import re
 import zlib
@@ -93,6 +94,7 @@ def test_base64_wrapped_into_lines():
     wrapped = base64.encodebytes(f"{'.' * 48}{KEY}{'.' * 80}".encode()).decode()
 
     assert scan(wrapped) == [("access", 64, 92, ["base64"])]
+    assert scan(json.dumps(wrapped)) == [("access", 65, 94, ["unicode", "base64"])]
 
 
 def test_unwrapping_goes_on_to_any_depth():
