@@ -156,6 +156,7 @@ class Encoder:
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def _backtrack(self, piece: str) -> list[int]:
+        """The ids of one piece. A piece that is a token stays whole, whatever the merges."""
         spelled = piece.encode().decode("latin-1")
         if spelled in self._ranks:
             return [self._ranks[spelled]]
@@ -167,6 +168,7 @@ class Encoder:
             match = matches[ahead[: walk(ahead)]]
             while True:
                 while match is None:
+                    # No token fits here, so the one before gives way to its shorter matches.
                     dead_ends.add(at)
                     ids.pop()
                     _, length, match = taken.pop()

@@ -9,9 +9,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from downfield.llm import bpe
 from downfield.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, last_merges, read_ranks
 from downfield.llm.queries import VOCABULARY_FILE, standard_tokenizer, token_round_trip
-from tests.llm.corpus import ODD_DOCUMENTS
+from tests.llm.corpus import ODD_DOCUMENTS, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -80,6 +81,14 @@ def test_one_very_long_piece_takes_linear_time(standard, unit):
     assert time.process_time() - start < 10
 
 
+def test_full_memos_stay_bounded_and_change_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 50)
+    encoders = published(VOCABULARY_FILE)
+
+    assert_same_ids(encoders, prose(1, 5000))
+    assert max(len(encoders[0]._pieces), len(encoders[0]._compatible)) <= 50
+
+
 def test_unusable_vocabularies_and_patterns_are_refused(spark):
     with pytest.raises(ValueError, match="no token for the byte 0"):
         Tokenizer(spark, {b"a": 0})

@@ -46,3 +46,17 @@ def test_a_whole_run_gives_the_tokens_of_the_cleaned_texts(spark, planted, tmp_p
     texts = dict(result.select("doc_id", decoded).collect())
     assert texts[32] == f"{prose(32, 80)} [SECRET]" and texts[4] == prose(4, 80)
     assert not {30, 31} & texts.keys()
+
+
+@pytest.mark.usefixtures("in_many_tasks")
+@pytest.mark.parametrize(("place", "shuffles"), list(enumerate([0, 1, 0, 1, 0])))
+def test_a_stage_shuffles_the_texts_once_at_most(spark, sample_dir, place, shuffles):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+
+    result = corpus_pipeline.STAGES[place][1](spark, docs, sample_dir)
+
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    above_the_texts, _, scan = plan.partition("FileScan")
+    assert "text#" in scan.splitlines()[0]
+    assert above_the_texts.count("Exchange") == shuffles
+    assert above_the_texts.count("Python") == 1 - shuffles
