@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.columns import keep
+from downfield.llm.workers import use_small_batches
 from downfield.runtime.session import setting
 from downfield.runtime.workspace import materialize
 
@@ -20,6 +21,7 @@ def staged(rows: DataFrame) -> DataFrame:
     Later steps start from the table, so they survive lost executors, and a retried task sees the
     same rows in the same order.
     """
+    use_small_batches(rows.sparkSession)
     with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows)
 

@@ -23,6 +23,15 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 cloudpickle.register_pickle_by_value(downfield)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session a small Arrow batch size, unless it has one of its own.
+
+    By default Spark sends 64 MB at a time, of which each task holds several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `limit` bytes. A larger row is a batch of its own."""
     for batch in batches:
@@ -45,14 +54,8 @@ def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def per_slice(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
-    """A column made by a function from Arrow arrays of the given columns to one Arrow array.
-
-    By default Spark sends 64 MB of texts at a time, of which each task then holds several copies
-    outside the heap. So unless the session has a batch size of its own, this gives it a small one.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    """A column made by a function from Arrow arrays of the given columns to one Arrow array."""
+    use_small_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in slices(map(pa.RecordBatch.from_struct_array, batches)):
