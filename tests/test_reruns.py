@@ -214,17 +214,32 @@ def test_an_ordered_export_has_sorted_parts_and_leaves_no_old_ones(
         assert_same_rows(result, expected)
 
 
-def test_a_second_process_finds_the_snapshot_without_a_shared_folder(tmp_path):
-    def scan() -> str:
-        command = [sys.executable, "-m", "downfield", "scan_injuries", "."]
+SCAN_AND_SCORE = """
+import logging, sys
+from downfield.catalog import JOBS
+from downfield.models.network_training import Training
+from downfield.runtime.session import get_session
+
+logging.basicConfig(stream=sys.stdout, level=logging.INFO)
+JOBS["scan_injuries"](get_session(), ".").where("report_id = -1").select("note").show()
+JOBS["stored_network_scores"](get_session(), ".", training=Training(max_epochs=1))
+"""
+
+
+def test_a_second_process_finds_snapshot_and_model_without_a_shared_folder(league_dir, tmp_path):
+    def run_with(note: str) -> str:
+        land(tmp_path, "injuries", [{"report_id": -1, "season": 2021, "note": note}])
+        session = "--master local[2] --conf spark.sql.shuffle.partitions=2"
         settings = {
             "PYTHONPATH": str(Path(downfield.__file__).parents[1]),
-            "PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell",
+            "PYSPARK_SUBMIT_ARGS": f"{session} --conf spark.ui.enabled=false pyspark-shell",
         }
+        command = [sys.executable, "-c", SCAN_AND_SCORE]
         return subprocess.check_output(command, cwd=tmp_path, env=os.environ | settings, text=True)
 
-    land(tmp_path, "injuries", [{"report_id": 1, "season": 2021, "note": "as first pulled"}])
-    assert "as first pulled" in scan()
-    land(tmp_path, "injuries", [{"report_id": 1, "season": 2021, "note": "as pulled later"}])
+    land_the_rest(league_dir, tmp_path)
+
+    first, second = run_with("as first pulled"), run_with("as pulled later")
 
-    assert "as first pulled" in scan()
+    assert "as first pulled" in first and "as first pulled" in second
+    assert "Trained the network" in first and "Trained the network" not in second
