@@ -19,12 +19,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
+from downfield.llm.splitting import SPLIT_PATTERN, split_text
 from downfield.llm.words import or_empty
 from downfield.llm.workers import per_slice, per_worker
 
-# The pattern by which the published 50k vocabularies cut a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _MEMO_ENTRIES = 650_000
 _MEMO_PIECE_CHARS = 64
 
@@ -33,7 +31,7 @@ class Tokenizer:
     """Columns that encode and decode by one vocabulary, which is broadcast to the executors.
 
     Each row is coded on its own, so ids, other columns and repeated rows play no part. What the
-    pattern takes for a letter or a digit follows the Unicode version of the `regex` package.
+    pattern takes for a letter or a number follows Unicode 16.
     """
 
     def __init__(
@@ -152,7 +150,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of all pieces of a text."""
-        pieces = self._pattern.findall(text, concurrent=False)
+        pieces = split_text(self._pattern, text)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def _backtrack(self, piece: str) -> list[int]:

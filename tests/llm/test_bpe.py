@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from downfield.llm import bpe
-from downfield.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, last_merges, read_ranks
+from downfield.llm.bpe import Encoder, Tokenizer, last_merges, read_ranks
 from downfield.llm.queries import VOCABULARY_FILE, standard_tokenizer, token_round_trip
+from downfield.llm.splitting import SPLIT_PATTERN
 from tests.llm.corpus import ODD_DOCUMENTS, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -43,10 +44,11 @@ def test_backtracking_gives_what_merging_gives(standard, text):
     assert_same_ids(standard, text)
 
 
-def test_every_established_character_is_split_and_encoded_alike(standard):
-    # The two libraries come with different Unicode versions, and so differ on the newest letters.
-    every = map(chr, range(0x32400))
-    characters = (one for one in every if unicodedata.category(one) not in ("Cn", "Cs"))
+@pytest.mark.parametrize("plane", range(17))
+def test_every_character_is_split_and_encoded_alike(standard, plane):
+    every = map(chr, range(plane << 16, (plane + 1) << 16))
+    # Surrogates cannot occur in UTF-8.
+    characters = (one for one in every if unicodedata.category(one) != "Cs")
 
     assert_same_ids(standard, "".join(f"a{character}'s {character} " for character in characters))
 
