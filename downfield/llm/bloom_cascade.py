@@ -25,6 +25,10 @@ from downfield.llm.workers import per_slice, per_worker
 _LATER_ERROR_RATE = 1 / 16
 
 
+class CascadeTooLargeError(ValueError):
+    """The list has more keys than a cascade of the allowed size can tell apart."""
+
+
 class _Level(NamedTuple):
     depth: int
     probes: int
@@ -73,7 +77,9 @@ class BloomCascade:
 
         Keys may repeat, and nulls are ignored. The universe is streamed past level 0, and only the
         few keys that pass are shuffled. By default they are about as many as the listed ones.
-        Stops before building a level that would take the cascade beyond `max_bytes`.
+
+        Raises:
+            CascadeTooLargeError: Before building a level that would take it beyond `max_bytes`.
         """
         spark = listed.sparkSession
         listed, universe = (keys.toDF("key").dropna() for keys in (listed, universe))
@@ -125,7 +131,7 @@ def _fill_level(keys: DataFrame, count: int, depth: int, error_rate: float, room
     probes = math.ceil(-math.log2(error_rate))
     size = pieces(count * probes / math.log(2), 64)
     if 8 * size > room:
-        raise ValueError(f"A filter of {count} keys takes {8 * size} bytes, and {room} are left")
+        raise CascadeTooLargeError(f"{count} keys take {8 * size} bytes, and {room} are left")
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

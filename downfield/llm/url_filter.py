@@ -1,13 +1,17 @@
 """Allowing and blocking pages by host and path, without joining them to the rules."""
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.llm.bloom_cascade import BloomCascade
-from downfield.llm.tables import private_name
+from downfield.llm.bloom_cascade import BloomCascade, CascadeTooLargeError
+from downfield.llm.tables import private_name, staged
 from downfield.llm.words import ascii_lower, or_empty
+from downfield.operators.joins import having_keys_of
+
+log = logging.getLogger(__name__)
 
 RULES = "verdict string, host string, path string"
 ALLOW, BLOCK = "allow", "block"
@@ -31,7 +35,8 @@ def judge_urls(
     and path. A rule without a path fits all paths; one without a host or a verdict fits nothing.
 
     Each URL is spelled out into the rules that could fit it. Those of all pages are the universe
-    of a Bloom cascade, which then tells exactly which are listed. Pages are never shuffled.
+    of a Bloom cascade, which then tells exactly which are listed, so pages are not shuffled. Only
+    if the cascade would exceed `max_filter_bytes`, joins give the same verdicts instead.
     """
     usable = _usable(rules)
     address = or_empty(url)
@@ -43,17 +48,37 @@ def judge_urls(
     )
     possible = _possible_rules(usable)
     listed = usable.select(_key(F.col("verdict"), F.col("host"), F.col("path")))
-    cascade = BloomCascade.build(listed, parsed.select(F.explode(possible)), max_filter_bytes)
+    fitting = private_name("fitting")
+    try:
+        cascade = BloomCascade.build(listed, parsed.select(F.explode(possible)), max_filter_bytes)
+    except CascadeTooLargeError as reason:
+        log.warning("The rules are joined to the pages, as they are too many to send: %s", reason)
+        matched = _with_listed(parsed, fitting, possible, listed)
+    else:
+        matched = parsed.withColumn(fitting, cascade.listed(possible))
 
     def standing(key: Column) -> Column:
         verdict, rule = (F.split(key, " ", 2)[part] for part in range(2))
         named = (rule.alias("rule"), verdict.alias("verdict"))
         return F.struct(F.length(rule), verdict == BLOCK, *named)
 
-    fitting = private_name("fitting")
     winner = F.array_max(F.transform(fitting, standing))
     decision = {"rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))}
-    return parsed.withColumn(fitting, cascade.listed(possible)).withColumns(decision).drop(fitting)
+    return matched.withColumns(decision).drop(fitting)
+
+
+def _with_listed(pages: DataFrame, name: str, keys: Column, listed: DataFrame) -> DataFrame:
+    """Add, as `name`, those of each page's `keys` that are listed; null if there are none.
+
+    Pages with the same keys are looked up once. Nothing relies on how either join partitions its
+    result, so adaptive execution is free to split a rule or a host that most pages share.
+    """
+    asked = private_name("keys")
+    keyed = pages.withColumn(asked, keys)
+    questions = keyed.select(asked).distinct().withColumn("key", F.explode(asked))
+    found = staged(having_keys_of(questions, listed.toDF("key"), ["key"]))
+    answers = staged(found.groupBy(asked).agg(F.collect_list("key").alias(name)))
+    return keyed.join(answers, asked, "left").drop(asked)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from downfield.llm.bloom_cascade import BloomCascade
+from downfield.llm.bloom_cascade import BloomCascade, CascadeTooLargeError
 from downfield.llm.queries import URL_RULES
 from downfield.llm.url_filter import RULES, judge_urls
 
+by_cascade_and_by_join = pytest.mark.parametrize("limit", [{}, {"max_filter_bytes": 0}])
+
 
 def judged(table, urls, rules, **choices) -> list[tuple]:
     pages = table("page_id bigint, url string", *enumerate(urls))
@@ -32,11 +35,12 @@ def test_a_cascade_of_many_levels_is_exact_for_its_universe(spark):
 def test_a_cascade_too_large_to_broadcast_is_refused(spark):
     keys = spark.range(1000).select(F.col("id").cast("string"))
 
-    with pytest.raises(ValueError, match="1000 keys"):
+    with pytest.raises(CascadeTooLargeError, match="1000 keys"):
         BloomCascade.build(keys, keys, max_bytes=100)
 
 
-def test_the_standard_rules_on_odd_urls(table):
+@by_cascade_and_by_join
+def test_the_standard_rules_on_odd_urls(table, limit):
     cases = {
         "https://Example.COM/en/a?b#c": ("example.com", "/en/a", "example.com/en/", "block"),
         "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -53,14 +57,16 @@ def test_the_standard_rules_on_odd_urls(table):
         None: ("", "", None, "allow"),
     }
 
-    assert judged(table, [*cases, *cases], URL_RULES) == [*cases.values()] * 2
+    assert judged(table, [*cases, *cases], URL_RULES, **limit) == [*cases.values()] * 2
 
 
-def test_ties_and_odd_rules(table):
+@by_cascade_and_by_join
+def test_ties_and_odd_rules(table, limit):
     rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("block", "b.org", None)]
     rules += [(None, "c.org", "/"), ("allow", None, "/"), ("allow", "c.or", "g/"), rules[0]]
+    urls = ["x://a.org/", "x://b.org", "x://c.org/"]
 
-    result = judged(table, ["x://a.org/", "x://b.org", "x://c.org/"], rules, default="block")
+    result = judged(table, urls, rules, default="block", **limit)
 
     assert [row[2:] for row in result] == [("a.org/", "block"), ("b.org", "block"), (None, "block")]
 
@@ -71,7 +77,8 @@ def test_no_rules_and_unknown_verdicts(table):
         judged(table, ["x://a.org/"], [("deny", "org", "/")])
 
 
-def test_many_rules_against_trying_each(table):
+@by_cascade_and_by_join
+def test_many_rules_against_trying_each(table, limit):
     chance = random.Random(0)
 
     def place(depth: int) -> tuple[str, str]:
@@ -81,7 +88,7 @@ def test_many_rules_against_trying_each(table):
     rules = [(chance.choice(["allow", "block"]), *place(3)) for _ in range(60)]
     places = [place(5) for _ in range(2000)]
 
-    result = judged(table, (f"https://{host}{path}" for host, path in places), rules)
+    result = judged(table, (f"https://{host}{path}" for host, path in places), rules, **limit)
 
     for (host, path), found in itertools.zip_longest(places, result):
         fitting = [
@@ -93,6 +100,22 @@ def test_many_rules_against_trying_each(table):
         assert found == (host, path, rule, verdict)
 
 
+def test_a_host_with_most_pages_is_split_when_the_rules_are_joined(spark, table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    site = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    pages = spark.range(0, 40_000, 1, 8).withColumn("url", F.format_string("x://%d.net/es/", site))
+    rules = table(RULES, *URL_RULES)
+
+    joined = judge_urls(pages, rules, max_filter_bytes=0)
+    rows = joined.select("*", F.spark_partition_id()).collect()
+
+    assert sorted(row[:-1] for row in rows) == sorted(judge_urls(pages, rules).collect())
+    assert max(Counter(row[-1] for row in rows).values()) < 10_000
+
+
 def test_pages_are_neither_joined_nor_shuffled_and_their_html_is_not_read(spark, table, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
 
