@@ -12,13 +12,15 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from downfield.llm.tables import staged
 from downfield.llm.words import or_empty
 from downfield.llm.workers import SLICE_BYTES, batch_of, rows_of
+from downfield.operators.joins import null_safe_join
 
 Span = tuple[int, int]
 
@@ -75,15 +77,17 @@ def format_conversations(
     template `rewrites_history`, there are no whole spans, and what is said is located in the final
     text; it has no span where the template left it out.
 
-    A long conversation is rendered in windows of `window_turns` turn numbers, spread over tasks.
-    Each is a row and a complete rendering. `first_turn`, nulls last, then `part` give their order.
+    A conversation of up to `window_turns` turns `is_whole`, however they are numbered. A longer one
+    is rendered in windows of that many turn numbers, spread over tasks. Each is a row and a
+    complete rendering. `first_turn`, nulls last, then `part` give their order.
 
     Turns without a number come last. Those with equal numbers go by role, then text, and all stay.
     A null role or text is empty, and the rows without a `conv_id` are one conversation.
     """
+    if window_turns < 1:
+        raise ValueError("A window must hold at least one turn")
     turns = conversations.select(
         "conv_id",
-        F.expr(f"CAST(turn AS bigint) div {window_turns}").alias("window"),
         F.col("turn").cast("bigint"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
@@ -104,8 +108,18 @@ def format_conversations(
                 done, chars = [], 0
         yield batch_of(done, layout)
 
-    ordered = turns.repartition("conv_id", "window").sortWithinPartitions(*turns.columns)
-    return ordered.mapInArrow(render, schema)
+    def in_windows(rows: DataFrame, window: Column) -> DataFrame:
+        keys, said = ("conv_id", "window"), ("role", "text")
+        spread = rows.withColumn("window", window).select(*keys, "turn", *said).repartition(*keys)
+        ordered = spread.sortWithinPartitions(*keys, F.asc_nulls_last("turn"), *said)
+        return ordered.mapInArrow(render, schema)
+
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = staged(lengths.where(F.col("count") > window_turns).select("conv_id"))
+    short, long = (null_safe_join(turns, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+    whole = in_windows(short, F.lit(0)).withColumn("is_whole", F.lit(True))
+    cut = in_windows(long, F.expr(f"turn div {window_turns}")).withColumn("is_whole", F.lit(False))
+    return whole.unionByName(cut)
 
 
 def _windows(rows: Iterator[tuple], size: int) -> Iterator[tuple]:

@@ -105,6 +105,30 @@ def test_nulls_ties_and_repeated_rows(table):
     }
 
 
+@pytest.mark.parametrize(
+    "numbers", [(126, 127, 128, 129), (-500, 0, 1000, 2**40), (0, 1, 2, None)], ids=str
+)
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(table, numbers):
+    rows = table(TURNS, *((1, number, *turn) for number, turn in zip(numbers, TALK)))
+
+    (row,) = format_conversations(rows).collect()
+
+    assert row.is_whole and row.text == chat_markup(TALK)
+
+
+def test_only_conversations_longer_than_a_window_are_cut(table):
+    lengths = {1: 4, 2: 5, None: 5}
+    rows = [(key, place, "user", "hi") for key, size in lengths.items() for place in range(size)]
+
+    windows = format_conversations(table(TURNS, *rows), window_turns=4)
+
+    sizes = windows.orderBy("conv_id", "first_turn").select("conv_id", F.size("turns"), "is_whole")
+    cut = [(None, 4, False), (None, 1, False), (2, 4, False), (2, 1, False)]
+    assert sizes.collect() == [*cut[:2], (1, 4, True), *cut[2:]]
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_conversations(table(TURNS, *rows), window_turns=0)
+
+
 @pytest.mark.usefixtures("in_many_tasks")
 def test_a_very_long_conversation_is_spread_over_tasks_and_stays_whole(table):
     turns = [Turn(("user", "assistant")[place % 2], f"line {place}") for place in range(3000)]
