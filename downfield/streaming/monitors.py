@@ -14,8 +14,9 @@ from downfield.functions.calendar import (
     utc_date,
 )
 from downfield.operators.enrich import add_game_context, add_kickoff
+from downfield.operators.joins import having_keys_of
 from downfield.sources.tables import Sources
-from downfield.streaming.runner import CATCH_UP, StreamOptions, StreamRun
+from downfield.streaming.runner import CATCH_UP, StreamOptions, StreamRun, first_season
 
 GAME_STATS = ("targets", "receptions", "receiving_yards", "receiving_tds")
 LATE_AFTER_HOURS = 48
@@ -29,31 +30,34 @@ _LATENESS = """
 def stream_game_totals(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep each team's receiving totals per game current, next to the game's betting total."""
+    """Keep each team's receiving totals per game current, next to the game's betting total.
+
+    The published table is the job's only memory. It is split by the season of the lines, so a batch
+    reads no season before its own. Should a game's lines disagree on it, the result adds them up.
+    """
     sources = Sources(spark, data_dir)
     run = StreamRun("stream_game_totals", sources, options, ["player_stats"], static=["schedules"])
-    team_game = ["game_id", "team"]
-    running = (
-        run.feed("player_stats")
-        .dropna(subset=team_game)
-        .groupBy(*team_game)
-        .agg(
-            F.count("*").alias("line_count"),
-            *(F.sum(F.zeroifnull(stat)).alias(stat) for stat in GAME_STATS),
-        )
-    )
+    team_game, context = ["game_id", "team"], ["is_home", "total_line"]
+    keys, totals = [*team_game, "season"], ["line_count", *GAME_STATS]
+    sums = [F.sum(F.zeroifnull(name)).alias(name) for name in totals]
+    lines = run.feed("player_stats").dropna(subset=team_game)
+    lines = lines.select(*keys, F.lit(1).cast("bigint").alias("line_count"), *GAME_STATS)
 
-    def in_context(totals: DataFrame) -> DataFrame:
-        joined = add_game_context(totals, sources.schedules(), ("home_team", "total_line"))
-        return joined.select(*team_game, "is_home", "total_line", "line_count", *GAME_STATS)
+    def in_context(games: DataFrame) -> DataFrame:
+        joined = add_game_context(games, sources.schedules(), ("home_team", "total_line"))
+        return joined.select(*keys, *context, *totals)
 
-    published = run.table("totals", in_context(running).schema, team_game)
+    published = run.table("totals", in_context(lines).schema, keys, "season")
 
-    def publish(updated: DataFrame, version: int) -> None:
+    def take_in(batch: DataFrame, version: int) -> None:
+        recent = published.read(before=version, since=first_season(batch))
+        standing = having_keys_of(recent.select(*batch.columns), batch, team_game)
+        updated = batch.unionByName(standing).groupBy(*keys).agg(*sums)
         published.upsert(in_context(updated), version)
 
-    run.for_each_batch(running, publish)
-    return published.read()
+    run.for_each_batch(lines, take_in)
+    latest = (F.max_by(name, "season").alias(name) for name in context)
+    return published.read().groupBy(*team_game).agg(*latest, *sums)
 
 
 def stream_feed_lateness(

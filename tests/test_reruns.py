@@ -92,6 +92,34 @@ def test_a_plain_stream_starts_over_when_a_table_it_looks_up_changes(spark, tmp_
     assert values(monitors.stream_game_totals(spark, str(tmp_path)), "total_line") == [40]
 
 
+def test_game_totals_need_neither_a_state_store_nor_closed_seasons(spark, tmp_path):
+    work_dir = tmp_path / "work"
+
+    def totals_after(*lines: tuple[int, str, int]):
+        rows = [
+            game(stat_id, 1, stat_id) | {"game_id": game_id, "team": "X", "season": season}
+            for stat_id, game_id, season in lines
+        ]
+        land(tmp_path, "player_stats", rows, f"from-{lines[0][0]}")
+        options = StreamOptions(str(work_dir))
+        return monitors.stream_game_totals(spark, str(tmp_path), options=options)
+
+    land(tmp_path, "schedules", [])
+    totals_after((1, "old", 2023), (2, "new", 2024))
+    closed = {file: file.read_bytes() for file in work_dir.glob("totals/*/*=2023/*.parquet")}
+    for file in closed:
+        # Corrupted on purpose, so that a batch would fail if it read this season.
+        file.write_bytes(b"not parquet")
+    totals_after((4, "new", 2024))
+    for file, content in closed.items():
+        file.write_bytes(content)
+    totals = totals_after((8, "old", 2023), (16, "new", 2023))
+
+    assert closed and not list(work_dir.glob("checkpoints/*/state"))
+    assert values(totals, "receptions", "game_id") == [2 + 4 + 16, 1 + 8]
+    assert values(totals, "line_count", "game_id") == [3, 2]
+
+
 @pytest.mark.parametrize(
     "name", ["stream_next_game_labels", "stream_opportunity_join", "stream_injury_status"]
 )
