@@ -125,7 +125,8 @@ def nearest_embeddings(
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as they read back.
 
-    A digest runs through its conversation in order, holding one window of it at a time.
+    A whole conversation is digested where it was rendered. Only the windows of a long one are
+    shuffled again, and its digest runs through them in order, holding one at a time.
     """
     windows = format_conversations(conversations).drop("turns")
     schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
@@ -139,7 +140,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
             yield batch_of(some, layout)
 
     order = ("conv_id", F.asc_nulls_last("first_turn"), "part")
-    return windows.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(digest, schema)
+    whole = windows.where("is_whole")
+    rejoined = windows.where("NOT is_whole").repartition("conv_id").sortWithinPartitions(*order)
+    return whole.mapInArrow(digest, schema).unionByName(rejoined.mapInArrow(digest, schema))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
