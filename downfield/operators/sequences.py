@@ -14,6 +14,7 @@ completed with the totals of the earlier slices. Results are exact wherever the
 chain of windows and filters still takes a single shuffle.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +28,7 @@ from downfield.runtime.sizing import can_hold_hot_keys, min_slice_rows, shuffle_
 _SLICES_PER_PARTITION = 4
 _LANDMARKS_PER_SLICE = 256
 _MAX_SLICES_WITHOUT_CUT = 4
+_CUTS_PER_RANGE = 256
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SLICE = "_slice"
@@ -34,6 +36,7 @@ _BORROWED = "_borrowed"
 _PASSED = "_marks_passed"
 _TIE_BREAK = "_tie_break"
 _COUNTS = "_counts"
+_RANGE = "_range"
 _UNCUT = -1
 
 
@@ -168,7 +171,8 @@ def _choose_cuts(
     """Sample positions as landmarks and cut each sequence once per `spacing` of them.
 
     The sample is thinned until it yields a few cuts per shuffle partition. So the number of cuts
-    follows from the size of the cluster, not of the data, and slices grow instead.
+    follows from the size of the cluster, not of the data, and slices grow instead. Landmarks are
+    searched range by range, so that not even those of one key meet in a single task.
     """
     spark = whole.frame.sparkSession
     slice_rows, max_cuts = min_slice_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark)
@@ -180,7 +184,10 @@ def _choose_cuts(
         if sampled < 2 * spacing:
             return []
         share = min(max_cuts * spacing / sampled, 1.0)
-        landmarks = replace(whole, frame=sample.sample(share, seed=2**20).distinct())
+        thinned = sample.sample(share, seed=2**20).distinct()
+        ranges = math.ceil(sampled * share / (_CUTS_PER_RANGE * spacing))
+        ranged = thinned.repartitionByRange(ranges, *whole.keys, *whole.order)
+        landmarks = replace(whole, frame=ranged.withColumn(_RANGE, F.spark_partition_id()))
         max_gap = _MAX_SLICES_WITHOUT_CUT * spacing
         if (sampled - counted) * share > max_gap and _longest_gap(landmarks) > max_gap:
             raise NoPlaceToCutError
@@ -191,9 +198,10 @@ def _choose_cuts(
 
 
 def _longest_gap(landmarks: Sequences) -> int:
-    """The most landmarks from one that counts up to the next."""
-    numbered = landmarks.with_columns({"_gap": F.count_if(_COUNTS).over(landmarks.window())})
-    return numbered.frame.groupBy(*landmarks.keys, "_gap").count().agg(F.max("count")).first()[0]
+    """The most landmarks of a range from one that counts up to the next."""
+    numbered = landmarks.with_columns({"_gap": F.count_if(_COUNTS).over(landmarks.window(_RANGE))})
+    gaps = numbered.frame.groupBy(*landmarks.keys, _RANGE, "_gap").count()
+    return gaps.agg(F.max("count")).first()[0]
 
 
 def _cuts_among(
@@ -203,7 +211,7 @@ def _cuts_among(
 
     Landmarks are real rows, so going `reach` landmarks from a cut passes at least as many rows.
     """
-    position, window = F.struct(*landmarks.keys, *landmarks.order), landmarks.window()
+    position, window = F.struct(*landmarks.keys, *landmarks.order), landmarks.window(_RANGE)
     number, start, end = F.col("_number"), F.col("_start"), F.col("_end")
     usable = (number >= spacing) & (number % spacing < spacing - 2 * reach) & end.isNotNull()
     if cut_inside:
@@ -216,7 +224,7 @@ def _cuts_among(
         }
     ).where(usable)
     return (
-        candidates.frame.groupBy(*landmarks.keys, F.floor(number / spacing))
+        candidates.frame.groupBy(*landmarks.keys, _RANGE, F.floor(number / spacing))
         .agg(F.min(F.array(start, position, end)).alias("marks"))
         .withColumn("key_hash", F.xxhash64(*landmarks.keys))
         .withColumn("marks_json", F.transform("marks", lambda mark: F.to_json(mark, _EXACT_JSON)))

@@ -97,6 +97,22 @@ def test_history_reaches_across_a_long_run_of_unscored_games(table):
     assert features_of(rows, min_games=4) == features_by_hand(games, min_games=4)
 
 
+def test_cuts_that_were_chosen_in_several_ranges_fit_together(spark, configure, monkeypatch):
+    monkeypatch.setattr("downfield.operators.sequences._CUTS_PER_RANGE", 4)
+    configure(MIN_SLICE_ROWS_SETTING, 1_000)
+    rows = spark.range(90_000).withColumn("key", F.lit("HOT"))
+
+    arranged = sequences(rows, ["key"], ["id"], reach=5)
+
+    window = arranged.window()
+    span = F.lead("id", 5).over(window) - F.lag("id", 5).over(window)
+    result = arranged.with_columns({"span": span, "size": F.count("*").over(arranged.group())})
+    figures = F.count("*"), F.count_if(F.col("span") == 10), F.max("size")
+    total, with_right_neighbours, largest = result.rows().agg(*figures).first()
+    assert (total, with_right_neighbours) == (90_000, 90_000 - 10)
+    assert largest < 8_000
+
+
 def test_short_sequences_are_not_cut(spark, configure):
     configure(MIN_SLICE_ROWS_SETTING, 1_000)
     rows = spark.range(90_000).withColumn("key", F.col("id") % 900)
