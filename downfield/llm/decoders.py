@@ -45,6 +45,8 @@ _MAY_OPEN_UNICODE_ESCAPE = re.compile(rf"[\\%&\xe2\xef{_DISGUISES}]")
 # Either alphabet, in one run or wrapped into long lines.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n")
+# ASCII in UTF-16 of either byte order, where every other byte is zero.
+_UTF16 = re.compile(r"[\t-~](?:\x00[\t-~]){7,}")
 
 # The bytes that open a stream of each format, and how to start reading one.
 _COMPRESSIONS = {
@@ -66,6 +68,9 @@ def decodings(text: str, limit: int) -> Iterator[Decoded]:
     yield from _unescaped(text, "url", _PERCENT_ESCAPE, _percent_character)
     if _MAY_OPEN_UNICODE_ESCAPE.search(text):
         yield from _unescaped(text, "unicode", _UNICODE_ESCAPE, _unicode_character)
+    if "\0" in text:
+        for run in _UTF16.finditer(text):
+            yield Decoded("utf-16", run[0][::2], functools.partial(_through_utf16, run.start()))
     yield from _from_base64(text)
     for encoding, (magic, new_reader) in _COMPRESSIONS.items():
         for header in re.finditer(magic, text):
@@ -117,6 +122,10 @@ def _through_escapes(written: list[int], origins: list[int], start: int, end: in
     return origins[first] + start - written[first], origins[last] + end - written[last]
 
 
+def _through_utf16(origin: int, start: int, end: int) -> Span:
+    return origin + 2 * start, origin + 2 * end - 1
+
+
 def _from_base64(text: str) -> Iterator[Decoded]:
     """Each run in all four alignments, since a path or a prefix may be stuck to its front."""
     for run in _BASE64.finditer(text):

@@ -97,6 +97,17 @@ def test_base64_wrapped_into_lines():
     assert scan(json.dumps(wrapped)) == [("access", 65, 94, ["unicode", "base64"])]
 
 
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_a_secret_in_utf16_as_in_an_encoded_shell_command(codec):
+    command = base64.b64encode(f"\xe9 {ENCODINGS['url'](KEY)}".encode(codec)).decode()
+    misread = f"id {KEY} end".encode(codec).decode("latin-1")
+
+    ((_, start, end, _),) = scan(misread)
+
+    assert misread[start:end] == "\0".join(KEY)
+    assert ("access", ["base64", "utf-16", "url"]) in [(at[0], at[3]) for at in scan(command)]
+
+
 def test_unwrapping_goes_on_to_any_depth():
     text = ASSIGNMENT
     for _ in range(12):
