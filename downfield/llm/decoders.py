@@ -20,6 +20,9 @@ import zstandard
 
 Span = tuple[int, int]
 
+# An escape is decoded with enough of its line to hold any secret of so many words that it is in.
+MAX_SECRET_WORDS = 16
+
 
 class Decoded(NamedTuple):
     """An unwrapped text, and the way back from a range in it to the range that encoded it."""
@@ -42,6 +45,8 @@ _UNICODE_ESCAPE = re.compile(
     f"|[{_DISGUISES}]|{_DISGUISES_AS_BYTES}"
 )
 _MAY_OPEN_UNICODE_ESCAPE = re.compile(rf"[\\%&\xe2\xef{_DISGUISES}]")
+_REST_OF_WORD = re.compile(r"[^ \n]*")
+_CONTEXT = re.compile(rf"[^ \n]*(?: +[^ \n]*){{0,{MAX_SECRET_WORDS - 1}}}")
 # Either alphabet, in one run or wrapped into long lines.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n")
@@ -98,12 +103,9 @@ def _unicode_character(escape: str) -> str:
 def _unescaped(
     text: str, encoding: str, escapes: re.Pattern, character: Callable[[str], str]
 ) -> Iterator[Decoded]:
-    """Each line that has escapes, with all of them replaced."""
-    end = 0
-    while first := escapes.search(text, end):
-        start = text.rfind("\n", 0, first.start()) + 1
-        end = line_break if (line_break := text.find("\n", first.end())) >= 0 else len(text)
-        # Each part of the decoded line, where it begins there, and where it began in the text.
+    """Each stretch that has escapes, with all of them replaced."""
+    for start, end in _around_escapes(text, escapes):
+        # Each part of the decoded stretch, where it begins there, and where it began in the text.
         parts, written, origins = [], [0], [start]
         for escape in escapes.finditer(text, start, end):
             plain = text[origins[-1] : escape.start()]
@@ -111,8 +113,21 @@ def _unescaped(
                 parts.append(part)
                 written.append(written[-1] + len(part))
                 origins.append(read)
-        line = "".join([*parts, text[origins[-1] : end]])
-        yield Decoded(encoding, line, functools.partial(_through_escapes, written, origins))
+        stretch = "".join([*parts, text[origins[-1] : end]])
+        yield Decoded(encoding, stretch, functools.partial(_through_escapes, written, origins))
+
+
+def _around_escapes(text: str, escapes: re.Pattern) -> list[Span]:
+    """The words with escapes and their neighbours in the line. Stretches that touch are merged."""
+    stretches, searched, end = [], 0, 0
+    while escape := escapes.search(text, searched):
+        start = escape.start() - _CONTEXT.match(text[end : escape.start()][::-1]).end()
+        if stretches and start <= end:
+            start = stretches.pop()[0]
+        searched = _REST_OF_WORD.match(text, escape.end()).end()
+        end = _CONTEXT.match(text, searched).end()
+        stretches.append((start, end))
+    return stretches
 
 
 def _through_escapes(written: list[int], origins: list[int], start: int, end: int) -> Span:

@@ -21,7 +21,11 @@ UNREADABLE = "unreadable"
 
 
 class Rule(NamedTuple):
-    """A kind of secret. A match counts if its last group, or else all of it, is long enough."""
+    """A kind of secret. A match counts if its last group, or else all of it, is long enough.
+
+    Escapes cannot hide a match of up to `decoders.MAX_SECRET_WORDS` words in one line. Those of the
+    standard rules have three at most.
+    """
 
     kind: str
     pattern: re.Pattern

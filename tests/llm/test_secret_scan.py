@@ -118,6 +118,29 @@ def test_unwrapping_goes_on_to_any_depth():
     ]
 
 
+def test_deep_escapes_leave_the_rest_of_a_long_line_alone():
+    hidden, words = f"&{'amp;' * 100}#65;{KEY[1:]}", prose(1, 20_000)
+
+    findings = Scanner(spare_chars=0).scan(f"{words} {hidden} {words}")
+
+    start = len(words) + 1
+    assert findings == [("access", start, start + len(hidden), ["unicode"] * 101)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 40), st.integers(0, 40), st.sampled_from([1, 50]), st.data())
+def test_a_secret_of_several_words_is_found_whichever_parts_are_escaped(before, after, gap, data):
+    characters = list((" " * gap).join(["token", "=", "made-up-for-a-test"]))
+    for at in data.draw(st.sets(st.integers(0, len(characters) - 1), max_size=3)):
+        encoding = data.draw(st.sampled_from(["url", "backslashes", "references"]))
+        characters[at] = ENCODINGS[encoding](characters[at])
+    head, hidden = "%21 " + "word " * before, "".join(characters)
+
+    findings = scan(head + hidden + " word" * after + " &#33;")
+
+    assert ("assign", len(head), len(head + hidden)) in [finding[:3] for finding in findings]
+
+
 def test_decodings_that_lead_back_to_each_other_come_to_an_end(monkeypatch):
     def backwards(text, limit):
         return [Decoded("mirror", text[::-1], lambda start, end: (0, len(text)))]
