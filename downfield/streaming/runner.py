@@ -6,6 +6,7 @@ updated by ordinary joins and aggregates, which spread a hot key over many tasks
 """
 
 import contextlib
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from downfield.runtime import files
-from downfield.sources.intake import resumable_folder
+from downfield.sources.intake import Intake, resumable_folder
 from downfield.sources.keyed_table import KeyedTable
 from downfield.sources.schemas import SCHEMAS
 from downfield.sources.tables import Sources, landed_path
 
+log = logging.getLogger(__name__)
+
 # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
@@ -80,6 +83,21 @@ class StreamRun:
         self.folder = resumable_folder(
             sources, job, options.work_dir, choices, may_add=may_add, start_over=options.start_over
         )
+        if options.work_dir:
+            self._warn_if_stale(Intake(sources, self.folder, may_add))
+
+    def _warn_if_stale(self, intake: Intake) -> None:
+        """Stored rows never follow a replaced file, so its old record stays and every run warns."""
+        if replaced := intake.replaced():
+            log.warning(
+                "%s may hold stale rows, as %d landed file(s) were replaced, such as %s. "
+                "Choose a new work_dir to take them in.",
+                self.folder,
+                len(replaced),
+                replaced[0],
+            )
+        else:
+            intake.record()
 
     def path(self, *names: str) -> str:
         """A place in the job's folder."""

@@ -81,6 +81,24 @@ def test_a_plain_stream_resumes_unless_a_file_was_replaced(spark, tmp_path, rows
     assert rows_read == [2, 0, 1, 3, 3]
 
 
+def test_a_stream_in_a_chosen_folder_warns_of_replaced_files_only(spark, tmp_path, caplog):
+    def games_and_warning() -> tuple[list, bool]:
+        caplog.clear()
+        options = StreamOptions(str(tmp_path / "work"))
+        form = players.stream_player_form(spark, str(tmp_path), options=options)
+        return values(form, "games"), "stale rows" in caplog.text
+
+    land(tmp_path, "player_stats", [game(1, 1, 1)], "first")
+    assert games_and_warning() == ([1], False)
+    (tmp_path / "player_stats.parquet" / "first.parquet").unlink()
+    land(tmp_path, "player_stats", [game(2, 2, 2)], "later")
+    assert games_and_warning() == ([2], False)
+    land(tmp_path, "player_stats", [game(2, 2, 9), game(3, 3, 3)], "later")
+
+    assert games_and_warning() == games_and_warning() == ([2], True)
+    assert "later.parquet" in caplog.text
+
+
 def test_a_plain_stream_starts_over_when_a_table_it_looks_up_changes(spark, tmp_path):
     listing = {"schedule_id": 1, "game_id": "G", "season": 2024, "total_line": 40.0}
     land(tmp_path, "player_stats", [game(1, 1, 1) | {"game_id": "G", "team": "X"}])
