@@ -1,6 +1,7 @@
 """Finding the rows of raw tables that break what the feature build assumes about them.
 
-Each check returns the failing rows whole, once for every `rule` that they break.
+Each check returns the failing rows whole, once for every `rule` that they break. Offending
+keys are found from the key columns alone, so that sound rows need not be shuffled whole.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,27 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.columns import PLAYER_WEEK, require
-from downfield.operators.joins import splittable
+from downfield.operators.joins import join_few, union_all
 from downfield.operators.lines import SHORT_NAMES
+from downfield.runtime.session import in_parallel
 from downfield.runtime.workspace import materialize
 
 REPEATED_KEY = "repeated_key"
 
+_UNKNOWN_GAME, _UNKNOWN_PLAYER = "unknown_game", "unknown_player"
 _SHARES = ("target_share", "air_yards_share", "wopr")
 
 
-def box_score_rules() -> dict[str, Column]:
-    """Each rule for box scores, with the condition under which a line breaks it."""
-    unidentified = F.col("player_id").isNull()
-    return {
-        "null_player": unidentified,
-        "unscorable": F.greatest(*map(F.isnull, SHORT_NAMES)),
-        "excess_catches": F.col("receptions") > F.col("targets"),
-        "nan_share": F.greatest(*map(F.isnan, _SHARES)),
-        "unknown_game": F.col("_listed").isNull(),
-        "unknown_player": ~unidentified & F.col("_registered").isNull(),
-        REPEATED_KEY: F.col("_repeated"),
-    }
+def box_score_rules() -> list[str]:
+    """The rules that box scores are checked against."""
+    return [*_line_rules(), _UNKNOWN_PLAYER, REPEATED_KEY]
 
 
 def failing_box_scores(lines: DataFrame, schedules: DataFrame, players: DataFrame) -> DataFrame:
@@ -39,11 +33,13 @@ def failing_box_scores(lines: DataFrame, schedules: DataFrame, players: DataFram
     require(schedules, ["game_id"], "Checking box scores against the schedule")
     require(players, ["gsis_id"], "Checking box scores against the register")
 
-    # Only the checked columns go through the lookups; the few failing lines are then made whole.
-    marked = _mark_repeats(lines.select(*checked), PLAYER_WEEK, "stat_id")
-    marked = _mark_found(marked, "game_id", schedules.select("game_id"), "_listed")
-    marked = _mark_found(marked, "player_id", players.select("gsis_id"), "_registered")
-    return lines.join(_broken_rules(marked, box_score_rules(), ["stat_id"]), "stat_id")
+    by_key = in_parallel(
+        lines.sparkSession,
+        lambda: _unknown_rows(lines, "game_id", schedules.select("game_id"), _UNKNOWN_GAME),
+        lambda: _unknown_rows(lines, "player_id", players.select("gsis_id"), _UNKNOWN_PLAYER),
+        lambda: repeated_rows(lines, PLAYER_WEEK, "stat_id"),
+    )
+    return union_all([_broken_rules(lines, _line_rules(), lines.columns), *by_key])
 
 
 def repeated_rows(table: DataFrame, keys: Sequence[str], row_id: str | None = None) -> DataFrame:
@@ -56,23 +52,30 @@ def repeated_rows(table: DataFrame, keys: Sequence[str], row_id: str | None = No
     if row_id is None:
         row_id = "_row_id"
         numbered = materialize(table.withColumn(row_id, F.monotonically_increasing_id()))
-    marked = _mark_repeats(numbered, keys, row_id)
-    return _broken_rules(marked, {REPEATED_KEY: F.col("_repeated")}, table.columns)
-
-
-def _mark_repeats(table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     firsts = (
-        table.groupBy(*keys)
+        numbered.groupBy(*keys)
         .agg(F.min(row_id).alias("_first"), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
     )
-    joined = table.join(splittable(firsts), list(keys), "left")
-    return joined.withColumn("_repeated", F.col(row_id) > F.col("_first"))
+    is_repeat = F.col(row_id) > F.col("_first")
+    return _broken_rules(join_few(numbered, firsts, keys), {REPEATED_KEY: is_repeat}, table.columns)
+
+
+def _line_rules() -> dict[str, Column]:
+    """The rules that a line can break whatever other rows there are, and when it does."""
+    return {
+        "null_player": F.col("player_id").isNull(),
+        "unscorable": F.greatest(*map(F.isnull, SHORT_NAMES)),
+        "excess_catches": F.col("receptions") > F.col("targets"),
+        "nan_share": F.greatest(*map(F.isnan, _SHARES)),
+        _UNKNOWN_GAME: F.col("game_id").isNull(),
+    }
 
 
-def _mark_found(table: DataFrame, key: str, known: DataFrame, mark: str) -> DataFrame:
-    values = known.toDF(key).distinct().withColumn(mark, F.lit(True))
-    return table.join(splittable(values), key, "left")
+def _unknown_rows(table: DataFrame, key: str, known: DataFrame, rule: str) -> DataFrame:
+    """The rows whose key is not null and is none of the `known` ones."""
+    unknown = table.select(key).distinct().join(known.toDF(key).distinct(), key, "left_anti")
+    return join_few(table, unknown, [key]).withColumn("rule", F.lit(rule))
 
 
 def _broken_rules(table: DataFrame, rules: Mapping[str, Column], kept: Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def source_quality_report(
             rules = [quality.REPEATED_KEY]
             failing = quality.repeated_rows(table, *_SIDE_TABLE_KEYS[name])
         else:
-            rules = list(quality.box_score_rules())
+            rules = quality.box_score_rules()
             failing = quality.failing_box_scores(table, tables["schedules"], tables["players"])
         return (
             files.write_table(failing, files.join(folder, name))
