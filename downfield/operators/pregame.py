@@ -3,17 +3,17 @@
 Rows carry the columns `OF_NEXT_GAME` of that game as `next_<name>`, as far as a step needs them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.columns import POINTS
+from downfield.columns import LINE_KEYS, POINTS, keep
 from downfield.functions.calendar import utc_date
 from downfield.functions.history import of_next_game
 from downfield.functions.situation import dome_flag, home_flag, injury_status
 from downfield.operators.as_of import add_last_known
-from downfield.operators.enrich import add_kickoff, first_listings
+from downfield.operators.enrich import SCHEDULE_FIELDS, add_kickoff, first_listings
 from downfield.operators.lines import scored_receiver_lines
 from downfield.operators.teams import trailing_weekly_means
 from downfield.runtime.workspace import materialize
@@ -32,6 +32,21 @@ UPCOMING_FEATURES = (
 
 UNLIKELY_TO_PLAY = ("out", "doubtful")
 
+LOOKUP_INPUTS = (*LINE_KEYS, "game_id", "team", *map(of_next_game, OF_NEXT_GAME), *SCHEDULE_FIELDS)
+ROW_NUMBER = "_row"
+
+
+def with_lookups(games: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of lookups, which may add columns and drop rows, to games with many features.
+
+    Every lookup shuffles by a key of its own. So only the `LOOKUP_INPUTS` go through the chain,
+    with a `ROW_NUMBER` that it must keep. The other columns are shuffled once, to rejoin them.
+    """
+    numbered = materialize(games.withColumn(ROW_NUMBER, F.monotonically_increasing_id()))
+    found = look_up(keep(numbered, [ROW_NUMBER, *LOOKUP_INPUTS]))
+    others = numbered.drop(*(name for name in found.columns if name != ROW_NUMBER))
+    return found.join(others, ROW_NUMBER).drop(ROW_NUMBER)
+
 
 def add_team_offense(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the `TEAM_FEATURES` over the `team_games` of up to five weeks before the row's own."""

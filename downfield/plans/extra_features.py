@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.columns import LABEL, LINE_KEYS, POINTS, keep
+from downfield.columns import LABEL, LINE_KEYS, POINTS, keep, present
 from downfield.functions.history import LONG_SPAN, SPANS
+from downfield.functions.numeric import all_finite
 from downfield.models.ridge import compare_feature_sets
 from downfield.operators import form, pregame
 from downfield.operators.enrich import add_game_context
-from downfield.operators.feature_table import USAGE_FEATURES, offensive_games, with_history
+from downfield.operators.feature_table import (
+    CONTEXT_FEATURES,
+    USAGE_FEATURES,
+    offensive_games,
+    with_history,
+)
 from downfield.operators.joins import splittable
-from downfield.operators.model_rows import to_model_rows
+from downfield.operators.model_rows import add_split, to_model_rows
 from downfield.operators.point_in_time import QUESTION, known_games, line_versions
 from downfield.plans.recipes import TRAINING, Build
 from downfield.runtime import files
@@ -28,6 +34,11 @@ FEATURE_FAMILIES = {
 
 _WITH_NEXT_GAME = Build(from_next_game=pregame.OF_NEXT_GAME)
 _NEXT_KICKOFF = ("next_season", "next_week", "next_kickoff_at")
+_CAREER_FEATURES = (
+    *(name for name in USAGE_FEATURES if name not in CONTEXT_FEATURES),
+    *form.VOLATILITY_FEATURES,
+    *form.TREND_FEATURES,
+)
 
 
 def player_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +136,26 @@ def pregame_feature_model(
     further = [name for family in FEATURE_FAMILIES.values() for name in family]
     columns = [*LINE_KEYS, *USAGE_FEATURES, *further, LABEL]
     is_questionable = F.col("injury_status").eqNullSafe("questionable").cast("byte")
+
+    def look_up(games: DataFrame) -> DataFrame:
+        found = (
+            games.transform(add_game_context, schedules)
+            .transform(pregame.add_upcoming_game, schedules)
+            .transform(pregame.add_team_offense, lines)
+            .transform(pregame.add_opponent_defense, lines)
+            .transform(keep, [pregame.ROW_NUMBER, *columns, *_NEXT_KICKOFF])
+        )
+        # Spark moves each part of this filter up to the lookup that supplies its column.
+        complete = found.where(all_finite(present(found, [*CONTEXT_FEATURES, *further])))
+        playing = pregame.keep_likely_to_play(complete, sources.injuries())
+        return playing.withColumn("is_questionable", is_questionable)
+
     games = (
         with_history(form.add_usage_trends(form.add_volatility(_WITH_NEXT_GAME.careers(sources))))
-        .transform(add_game_context, schedules)
-        .transform(pregame.add_upcoming_game, schedules)
-        .transform(pregame.add_team_offense, lines)
-        .transform(pregame.add_opponent_defense, lines)
-        .transform(keep, [*columns, *_NEXT_KICKOFF])
-        .transform(pregame.keep_likely_to_play, sources.injuries())
-        .withColumn("is_questionable", is_questionable)
+        .transform(add_split)
+        .where(all_finite([*_CAREER_FEATURES, LABEL]))
+        .transform(keep, [*pregame.LOOKUP_INPUTS, *_CAREER_FEATURES, LABEL])
+        .transform(pregame.with_lookups, look_up)
     )
     folder = job_folder(spark, "pregame_feature_model", data_dir, output_path)
     rows = files.write_table(to_model_rows(games.select(*columns)), folder)
