@@ -25,22 +25,34 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Spark pads the number in a part's name to five digits. Beyond that, names would sort wrongly.
+# Values may hold line breaks, so a part cannot be split and one task has to read all of it.
+_PART_ROWS = 200_000
+
+# A part's name holds the number of its task, padded to five digits, and its number within that
+# task, padded to three. Beyond those, names would sort wrongly.
 _MAX_ORDERED_PARTS = 100_000
+_FIRST_UNORDERED_PART = "-c1000."
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Export rows in place of earlier output, and return the export with its declared types.
 
     With `order_by`, the parts hold the rows in that order when taken in order of their names.
+    A part has at most 200,000 rows, unless the session sets `spark.sql.files.maxRecordsPerFile`.
     """
-    if order_by and shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_PARTS:
+    spark = rows.sparkSession
+    part_rows = max(int(spark.conf.get("spark.sql.files.maxRecordsPerFile")), 0) or _PART_ROWS
+    if order_by and shuffle_partitions(spark) > _MAX_ORDERED_PARTS:
         ranged = rows.repartitionByRange(_MAX_ORDERED_PARTS, *order_by)
         rows = ranged.sortWithinPartitions(*order_by)
     elif order_by:
         rows = rows.orderBy(*order_by)
-    files.replacing_writer(rows, path).format("csv").options(**_DIALECT).save()
-    return read_csv(rows.sparkSession, path, rows.schema)
+    writer = files.replacing_writer(rows, path).format("csv").options(**_DIALECT)
+    writer.save(maxRecordsPerFile=part_rows)
+    while order_by and any(_FIRST_UNORDERED_PART in name for name in files.entries(spark, path)):
+        part_rows *= 10
+        writer.save(maxRecordsPerFile=part_rows)
+    return read_csv(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

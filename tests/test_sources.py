@@ -148,3 +148,24 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
 
     assert values(second, "id") == [1]
     assert first_files and not any(files.exists(spark, file) for file in first_files)
+
+
+def test_a_task_with_many_rows_exports_them_in_parts_of_bounded_size(spark, tmp_path):
+    export = write_csv(spark.range(450_000, numPartitions=1), str(tmp_path))
+
+    parts = [part.read_text().split() for part in sorted(tmp_path.glob("*.csv"))]
+    assert [len(lines) - 1 for lines in parts] == [200_000, 200_000, 50_000]
+    assert [int(line) for lines in parts for line in lines[1:]] == list(range(450_000))
+    assert export.count() == 450_000
+
+
+@pytest.mark.parametrize("count", [30, 1_005])
+def test_the_parts_of_one_task_are_in_order_by_name(spark, configure, tmp_path, count):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    configure("spark.sql.shuffle.partitions", 1)
+
+    write_csv(spark.range(count).selectExpr("-id AS id"), str(tmp_path), order_by=["id"])
+
+    parts = [part.read_text().split()[1:] for part in sorted(tmp_path.glob("*.csv"))]
+    assert len(parts) > 1
+    assert [int(line) for lines in parts for line in lines] == list(range(1 - count, 1))
