@@ -1,6 +1,7 @@
 """Permutation importance: how much worse a model does when one feature is shuffled."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downfield.columns import LABEL
+from downfield.models.network import Network, Passes
 from downfield.models.scoring import Model
 from downfield.operators.model_rows import random_draw
 from downfield.runtime.sizing import shuffle_partitions
-from downfield.runtime.tasks import to_matrix
+from downfield.runtime.tasks import as_vector, from_vectors
 
 
 def permutation_importance(
@@ -31,14 +33,15 @@ def permutation_importance(
     def shuffle_block(key: tuple, block: pa.Table) -> pa.Table:
         ordered = block.sort_by("_place")
         random = np.random.default_rng([seed, key[0].as_py()])
-        matrix, labels = to_matrix(ordered, model.features), ordered[LABEL].to_numpy()
-        return _error_increases(model, matrix, labels, repeats, random)
+        matrix = from_vectors(ordered["_values"], len(model.features))
+        return _error_increases(model, matrix, ordered[LABEL].to_numpy(), repeats, random)
 
     label_scatter = F.lit(variance and variance * count).cast("double")
     blocks = max(math.ceil(count / block_rows), 1)
     moved_share = 1 - 1 / max(count, 1)
+    values = as_vector(model.features)
     return (
-        rows.select(*model.features, LABEL, random_draw(rows, "block", seed).alias("_place"))
+        rows.select(values.alias("_values"), LABEL, random_draw(rows, "block", seed).alias("_place"))
         .withColumn("_block", F.floor(F.col("_place") * blocks))
         # Blocks take long for their size, so Spark must not merge their partitions by size.
         .repartition(min(blocks, shuffle_partitions(rows.sparkSession)), "_block")
@@ -56,9 +59,10 @@ def _error_increases(
     model: Model, matrix: np.ndarray, labels: np.ndarray, repeats: int, random: np.random.Generator
 ) -> pa.Table:
     """A block's summed squared error, and its mean increase from shuffling each feature."""
+    matrix, predict = _rescoring(model, matrix)
 
     def squared_error() -> float:
-        return float(np.square(model.predict(matrix) - labels).sum())
+        return float(np.square(predict() - labels).sum())
 
     baseline, increases = squared_error(), np.zeros(len(model.features))
     for place, values in enumerate(matrix.T.copy()):
@@ -70,3 +74,15 @@ def _error_increases(
     return pa.table(
         {"feature": model.features, "baseline": [baseline] * len(increases), "increase": increases}
     )
+
+
+def _rescoring(model: Model, matrix: np.ndarray) -> tuple[np.ndarray, Callable[[], np.ndarray]]:
+    """A block's inputs, to be shuffled in place, and a function that scores them as they stand.
+
+    Scaling a column commutes with shuffling it, so a network's inputs are standardised only once.
+    """
+    if not isinstance(model, Network):
+        return matrix, lambda: model.predict(matrix)
+    passes, label = Passes(model, len(matrix)), model.label_scaler
+    passes.inputs[:] = model.scaler.apply(matrix)
+    return passes.inputs, lambda: passes.output() * label.scale + label.mean
